@@ -146,3 +146,55 @@ def user_leaderboard_history(statuses: DataFrame, k: int = TOP_K, pane_seconds:
     return ranked.select(
         F.timestamp_micros(F.col("we") * F.lit(pane_seconds * MICROS_PER_SECOND)).alias("window_end"),
         "rank", "user", F.col("tweet_count").cast("long").alias("tweet_count"))
+
+
+# DuckDB statements stating what the leaderboards compute (independent checks),
+# for the window ending 2025-11-02 22:00 UTC. The histories expand every row
+# into its 360 windows directly, which is the definition the pane plan must match.
+AS_OF_SQL = "TIMESTAMPTZ '2025-11-02 22:00:00+00'"
+
+_RESOLVED_SQL = (
+    "SELECT created_at, "
+    "CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.status_id ELSE status_id END AS sid, "
+    "CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.user_name ELSE user_name END AS uname, "
+    "CASE WHEN retweeted_status IS NOT NULL THEN CAST(retweeted_status.favorite_count AS BIGINT) "
+    "+ retweeted_status.retweet_count ELSE CAST(favorite_count AS BIGINT) + retweet_count END AS pop "
+    "FROM statuses")
+
+_IN_WINDOW_SQL = ("(" + _RESOLVED_SQL + ") WHERE created_at >= " + AS_OF_SQL
+                  + " - INTERVAL 60 MINUTE AND created_at < " + AS_OF_SQL)
+
+WINDOW_POPULARITY_SQL = ("SELECT CAST(sid AS VARCHAR) AS tweet_id, max(pop) AS popularity FROM "
+                         + _IN_WINDOW_SQL + " GROUP BY sid")
+
+WINDOW_USER_COUNTS_SQL = ("SELECT uname AS user, count(*)::BIGINT AS tweet_count FROM "
+                          + _IN_WINDOW_SQL + " GROUP BY uname")
+
+WINDOW_ACTIVE_USERS_SQL = "SELECT count(*)::BIGINT AS all_users FROM (" + WINDOW_USER_COUNTS_SQL + ")"
+
+TOP_TWEETS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY popularity DESC, tweet_id ASC NULLS FIRST) AS INTEGER) AS rank, "
+    "tweet_id, popularity FROM (" + WINDOW_POPULARITY_SQL + ") "
+    "ORDER BY popularity DESC, tweet_id ASC NULLS FIRST LIMIT 20")
+
+TOP_USERS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY tweet_count DESC, user ASC NULLS FIRST) AS INTEGER) AS rank, "
+    "user, tweet_count FROM (" + WINDOW_USER_COUNTS_SQL + ") "
+    "ORDER BY tweet_count DESC, user ASC NULLS FIRST LIMIT 20")
+
+_EXPANDED_SQL = ("SELECT unnest(range(floor(epoch(created_at) / 10)::BIGINT + 1, "
+                 "floor(epoch(created_at) / 10)::BIGINT + 361)) AS we, sid, uname, pop FROM ("
+                 + _RESOLVED_SQL + ")")
+
+POPULARITY_HISTORY_SQL = (
+    "WITH w AS (SELECT we, CAST(sid AS VARCHAR) AS tweet_id, max(pop) AS popularity FROM ("
+    + _EXPANDED_SQL + ") GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY we ORDER BY popularity DESC, tweet_id ASC NULLS FIRST) AS rk FROM w) "
+    "SELECT to_timestamp(we * 10) AT TIME ZONE 'UTC' AS window_end, CAST(rk AS INTEGER) AS rank, tweet_id, popularity "
+    "FROM r WHERE rk <= 20")
+
+USER_LEADERBOARD_HISTORY_SQL = (
+    "WITH w AS (SELECT we, uname AS user, count(*) AS tweet_count FROM (" + _EXPANDED_SQL + ") GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY we ORDER BY tweet_count DESC, user ASC NULLS FIRST) AS rk FROM w) "
+    "SELECT to_timestamp(we * 10) AT TIME ZONE 'UTC' AS window_end, CAST(rk AS INTEGER) AS rank, user, "
+    "tweet_count::BIGINT AS tweet_count FROM r WHERE rk <= 20")

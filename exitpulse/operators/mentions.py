@@ -127,3 +127,49 @@ def traffic_stats(statuses: DataFrame, keywords: DataFrame, pane_seconds: int =
     return (stats.select("key", panes.alias("count"),
                     (F.col("__total") / panes).cast("double").alias("avg"),
                     F.col("max").cast("long").alias("max")))
+
+
+# DuckDB statements stating what the counts compute (independent checks).
+def _tagged_originals_sql() -> str:
+    from .tagging import FOLD_SQL, KEYWORDS_CTE_SQL
+    return (
+        "s AS (SELECT row_number() OVER () AS rid, created_at, "
+        + FOLD_SQL.format(x="text") + " AS t, "
+        + FOLD_SQL.format(x="array_to_string(hashtags, ',')") + " AS h "
+        "FROM statuses WHERE retweeted_status IS NULL), " + KEYWORDS_CTE_SQL + ", "
+        "m AS (SELECT DISTINCT s.rid, s.created_at, kw.country FROM s JOIN kw "
+        "ON contains(s.t, kw.k) OR contains(s.h, kw.k))")
+
+
+_PANE_SQL = "to_timestamp(floor(epoch({x}) / 10) * 10) AT TIME ZONE 'UTC'"
+
+COUNTRY_MENTIONS_SQL = (
+    "WITH " + _tagged_originals_sql() + " SELECT " + _PANE_SQL.format(x="created_at")
+    + " AS window_start, country, count(*)::BIGINT AS count FROM m GROUP BY ALL")
+
+EU_TOTAL_SQL = (
+    "WITH " + _tagged_originals_sql() + ", "
+    "cm AS (SELECT " + _PANE_SQL.format(x="created_at") + " AS window_start, country, count(*) AS n "
+    "FROM m GROUP BY ALL), "
+    "o AS (SELECT " + _PANE_SQL.format(x="created_at") + " AS window_start, 'EU' AS country, count(*) AS n "
+    "FROM statuses WHERE retweeted_status IS NULL GROUP BY ALL) "
+    "SELECT window_start, country, sum(n)::BIGINT AS count FROM "
+    "(SELECT * FROM cm UNION ALL SELECT * FROM o) GROUP BY ALL")
+
+HOURLY_MENTIONS_SQL = (
+    "WITH " + _tagged_originals_sql() + " SELECT country, date_trunc('hour', created_at AT TIME ZONE 'UTC') "
+    "AS hour, count(*)::BIGINT AS mentions FROM m WHERE country <> 'EU' GROUP BY ALL")
+
+BATCH_COUNTS_SQL = (
+    "WITH c AS (SELECT " + _PANE_SQL.format(x="created_at") + " AS ws, count(*) AS n FROM statuses GROUP BY 1), "
+    "b AS (SELECT min(ws) AS lo, max(ws) AS hi FROM c), "
+    "sp AS (SELECT unnest(generate_series(lo, hi, INTERVAL 10 SECOND)) AS window_start FROM b) "
+    "SELECT sp.window_start, coalesce(c.n, 0)::BIGINT AS statuses FROM sp LEFT JOIN c ON sp.window_start = c.ws")
+
+TRAFFIC_STATS_SQL = (
+    "WITH " + _tagged_originals_sql() + ", "
+    "p AS (SELECT floor(epoch(created_at) / 10)::BIGINT AS pane, country, count(*) AS c FROM m GROUP BY ALL), "
+    "last AS (SELECT max(floor(epoch(created_at) / 10))::BIGINT AS lp FROM statuses), "
+    "k AS (SELECT country, min(pane) AS fp, sum(c) AS tot, max(c) AS mx FROM p GROUP BY country) "
+    "SELECT country AS key, (lp - fp + 1)::BIGINT AS count, tot / (lp - fp + 1) AS avg, mx::BIGINT AS max "
+    "FROM k, last")

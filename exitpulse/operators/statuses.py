@@ -73,3 +73,28 @@ def build_tweet(statuses: DataFrame, keywords: DataFrame,
 def tweet_documents(built: DataFrame) -> DataFrame:
     """Stored form of built records: an empty country set becomes NULL."""
     return built.withColumn("countries", empty_to_null(F.array_sort(F.array_distinct("countries"))))
+
+
+# DuckDB statements stating what the projections compute (independent checks).
+_POST_COLS_SQL = ("status_id, created_at AT TIME ZONE 'UTC' AS created_at, text, hashtags, user_name, "
+                  "favorite_count, retweet_count, is_favorited, is_retweeted")
+
+STATUS_SOURCE_SQL = ("SELECT " + _POST_COLS_SQL + ", retweeted_status FROM statuses")
+
+ORIGINALS_ONLY_SQL = "SELECT " + _POST_COLS_SQL + " FROM statuses WHERE retweeted_status IS NULL"
+
+
+def _pick_sql(f: str) -> str:
+    return f"CASE WHEN retweeted_status IS NOT NULL THEN retweeted_status.{f} ELSE {f} END AS {f}"
+
+
+RESOLVE_RETWEETS_SQL = (
+    "SELECT status_id AS delivered_id, " + _pick_sql("status_id") + ", "
+    "created_at AT TIME ZONE 'UTC' AS created_at, "
+    + ", ".join(_pick_sql(f) for f in ("text", "hashtags", "user_name", "favorite_count",
+                                          "retweet_count", "is_favorited", "is_retweeted"))
+    + " FROM statuses")
+
+POPULARITY_SQL = (
+    "SELECT delivered_id, status_id, CAST(favorite_count AS BIGINT) + retweet_count AS popularity "
+    "FROM (" + RESOLVE_RETWEETS_SQL + ")")

@@ -147,3 +147,30 @@ def track_filter(statuses: DataFrame, keywords: DataFrame,
         return statuses.limit(0)
     lit_arr = F.array(*[F.lit(k) for k in kws])
     return statuses.where(F.coalesce(F.arrays_overlap(terms, lit_arr), F.lit(False)))
+
+
+# DuckDB statements stating what tagging computes, used as independent checks.
+# FOLD_SQL folds case the way the matcher does for the characters that occur
+# in practice (dotted capital I and dotless small i fold to i).
+FOLD_SQL = "lower(replace(replace({x}, 'İ', 'i'), 'ı', 'i'))"
+
+KEYWORDS_CTE_SQL = (
+    "kw AS (SELECT DISTINCT country, " + FOLD_SQL.format(x="keyword") + " AS k "
+    "FROM country_keywords WHERE keyword IS NOT NULL AND keyword <> '' AND country IS NOT NULL)")
+
+TAG_COUNTRIES_SQL = (
+    "WITH s AS (SELECT row_number() OVER () AS rid, status_id, "
+    + FOLD_SQL.format(x="text") + " AS t, "
+    + FOLD_SQL.format(x="array_to_string(hashtags, ',')") + " AS h FROM statuses), "
+    + KEYWORDS_CTE_SQL + ", "
+    "m AS (SELECT s.rid, list_sort(list_distinct(list(kw.country))) AS countries "
+    "FROM s JOIN kw ON contains(s.t, kw.k) OR contains(s.h, kw.k) GROUP BY s.rid) "
+    "SELECT s.status_id, m.countries FROM s LEFT JOIN m USING (rid)")
+
+TRACK_FILTER_SQL = (
+    "WITH " + KEYWORDS_CTE_SQL + ", ks AS (SELECT list(DISTINCT k) AS ks FROM kw) "
+    "SELECT status_id, created_at AT TIME ZONE 'UTC' AS created_at, text, hashtags, user_name, "
+    "favorite_count, retweet_count, is_favorited, is_retweeted, retweeted_status "
+    "FROM statuses, ks WHERE coalesce(list_has_any(list_concat("
+    "coalesce(regexp_split_to_array(" + FOLD_SQL.format(x="text") + ", '[^\\p{L}\\p{N}]+'), []), "
+    "coalesce(list_transform(hashtags, lambda x: " + FOLD_SQL.format(x="x") + "), [])), ks.ks), false)")
