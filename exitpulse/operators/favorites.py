@@ -84,3 +84,24 @@ def refreshed_records(changes: DataFrame) -> DataFrame:
     return changes.select("doc_id", "status_id", "received_at",
                           F.col("new_count").cast("int").alias("favorite_count"),
                           "favorite_count_lambda", "countries")
+
+
+# DuckDB statements stating what the refresh steps compute (independent checks).
+FAVORITE_LOOKUP_SQL = (
+    "SELECT t.doc_id, t.status_id, t.favorite_count AS old_count, f.favorite_count AS new_count, "
+    "t.countries FROM tweet_store t JOIN favorite_snapshot f ON t.status_id = f.status_id")
+
+FAVORITE_DELTAS_SQL = (
+    "SELECT *, CAST(new_count AS BIGINT) - old_count AS delta FROM (" + FAVORITE_LOOKUP_SQL
+    + ") WHERE new_count > 0 AND new_count > old_count")
+
+FAVORITE_VOTES_SQL = (
+    "WITH d AS (SELECT unnest(list_distinct(countries)) AS country, delta FROM ("
+    + FAVORITE_DELTAS_SQL + ") WHERE countries IS NOT NULL) "
+    "SELECT country, sum(delta)::BIGINT AS votes FROM d "
+    "WHERE country IN (SELECT country FROM country_keywords) GROUP BY country")
+
+COUNTRY_ZERO_FILL_SQL = (
+    "SELECT l.country, coalesce(v.votes, 0)::BIGINT AS votes FROM "
+    "(SELECT DISTINCT country FROM country_keywords WHERE country IS NOT NULL) l "
+    "LEFT JOIN (" + FAVORITE_VOTES_SQL + ") v USING (country)")

@@ -123,3 +123,51 @@ def store_totals(report: DataFrame, store: DataFrame) -> DataFrame:
         store.select(F.lit(0).alias("r"), F.lit(1).alias("t")))
     return ones.agg(F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("report_rows"),
                     F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("tweet_rows"))
+
+
+# DuckDB statements stating what the reports compute (independent checks), at
+# their default parameters (POLAND; report time 2025-11-02 22:00 UTC).
+_REPORT_COLS_SQL = "id, country, ts AT TIME ZONE 'UTC' AS ts, count, granularity"
+_BETWEEN_SQL = ("FROM report_data WHERE country = 'POLAND' AND granularity = 'MILLISECOND' "
+                "AND ts BETWEEN TIMESTAMPTZ '2025-10-25 00:00:00+00' AND TIMESTAMPTZ '2025-10-28 00:00:00+00'")
+
+REPORT_SERIES_SQL = ("SELECT " + _REPORT_COLS_SQL
+                     + " FROM report_data WHERE country = 'POLAND' AND granularity = 'HOUR'")
+
+REPORT_SINCE_SQL = ("SELECT " + _REPORT_COLS_SQL + " FROM report_data WHERE country = 'POLAND' "
+                    "AND granularity = 'MILLISECOND' AND ts >= TIMESTAMPTZ '2025-11-01 22:00:00+00'")
+
+REPORT_BETWEEN_SQL = "SELECT " + _REPORT_COLS_SQL + " " + _BETWEEN_SQL
+
+REPORT_PAGE_SQL = ("SELECT * FROM (SELECT (row_number() OVER (ORDER BY ts, id) - 1)::BIGINT AS pos, "
+                   + _REPORT_COLS_SQL + " " + _BETWEEN_SQL + ") WHERE pos < 100")
+
+FULL_REPORT_SQL = ("SELECT CAST(row_number() OVER (ORDER BY ts, id) AS INTEGER) AS pos, "
+                   "ts AT TIME ZONE 'UTC' AS ts, count FROM report_data "
+                   "WHERE country = 'POLAND' AND granularity = 'HOUR'")
+
+REPORT_PAIRS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY ts, id) AS INTEGER) AS pos, "
+                    "CAST(epoch_us(ts) // 1000 AS DOUBLE) AS epoch_ms, CAST(count AS DOUBLE) AS value "
+                    "FROM report_data WHERE country = 'POLAND' AND granularity = 'HOUR'")
+
+REPORT_24H_SQL = ("SELECT CAST(row_number() OVER (ORDER BY ts, id) AS INTEGER) AS pos, "
+                  "ts AT TIME ZONE 'UTC' AS ts, count FROM report_data WHERE country = 'POLAND' "
+                  "AND granularity = 'MILLISECOND' AND ts >= TIMESTAMPTZ '2025-11-01 22:00:00+00'")
+
+DASHBOARD_SERIES_SQL = ("SELECT country, ts AT TIME ZONE 'UTC' AS ts, count FROM report_data "
+                        "WHERE granularity = 'HOUR' AND country <> 'EU' "
+                        "AND country IN (SELECT country FROM country_keywords)")
+
+STACKED_SERIES_SQL = (
+    "WITH p AS (SELECT country, ts, sum(count) AS count FROM (" + DASHBOARD_SERIES_SQL + ") GROUP BY ALL) "
+    "SELECT country, ts, count::BIGINT AS count, sum(count) OVER (PARTITION BY ts ORDER BY country "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS stacked FROM p")
+
+REPORT_CENSUS_SQL = (
+    "SELECT l.country, coalesce(c.n, 0)::BIGINT AS raw_rows FROM "
+    "(SELECT DISTINCT country FROM country_keywords WHERE country IS NOT NULL) l LEFT JOIN "
+    "(SELECT country, count(*) AS n FROM report_data WHERE granularity = 'MILLISECOND' GROUP BY country) c "
+    "USING (country)")
+
+STORE_TOTALS_SQL = ("SELECT (SELECT count(*) FROM report_data)::BIGINT AS report_rows, "
+                    "(SELECT count(*) FROM tweet_store)::BIGINT AS tweet_rows")

@@ -79,3 +79,57 @@ def rollup_merge(stored: DataFrame, fresh: DataFrame, granularity: str = "HOUR")
     kept = old.join(fresh.select("country", "ts"), ["country", "ts"], "left_anti")
     return kept.withColumn("granularity", F.lit(g)).unionByName(
         fresh.select("country", "ts", "count", F.lit(g).alias("granularity")))
+
+
+# DuckDB statements stating what the rollups compute (independent checks), in
+# UTC at the default report time 2025-11-02 22:00 UTC.
+_AS_OF_SQL = "TIMESTAMPTZ '2025-11-02 22:00:00+00'"
+
+
+def _rollup_sql(unit: str, g: str, as_of: str = _AS_OF_SQL) -> str:
+    return ("SELECT country, date_trunc('" + unit + "', ts AT TIME ZONE 'UTC') AS ts, sum(count)::BIGINT AS count, '"
+            + g + "' AS granularity FROM report_data WHERE granularity = 'MILLISECOND' AND ts <= "
+            + as_of + " GROUP BY ALL")
+
+
+ROLLUP_HOURLY_SQL = _rollup_sql("hour", "HOUR")
+
+ROLLUP_DAILY_SQL = _rollup_sql("day", "DAY")
+
+ROLLUP_HIGH_WATER_SQL = (
+    "SELECT l.country, coalesce(m.hw, TIMESTAMP '1970-01-01 00:00:00') AS high_water FROM "
+    "(SELECT DISTINCT country FROM country_keywords WHERE country IS NOT NULL) l LEFT JOIN "
+    "(SELECT country, max(ts) AT TIME ZONE 'UTC' AS hw FROM report_data WHERE granularity = 'HOUR' "
+    "GROUP BY country) m USING (country)")
+
+
+def _incremental_sql(unit: str, g: str, as_of: str = _AS_OF_SQL) -> str:
+    return (
+        "WITH hw AS (SELECT country, date_trunc('" + unit + "', max(ts) AT TIME ZONE 'UTC') AS st "
+        "FROM report_data WHERE granularity = '" + g + "' GROUP BY country), "
+        "f AS (" + _rollup_sql(unit, g, as_of) + ") "
+        "SELECT f.* FROM f LEFT JOIN hw USING (country) "
+        "WHERE f.ts >= coalesce(hw.st, TIMESTAMP '1970-01-01 00:00:00')")
+
+
+ROLLUP_INCREMENTAL_SQL = _incremental_sql("hour", "HOUR")
+
+
+def _merge_sql(fresh: str, g: str) -> str:
+    return (
+        "WITH f AS (" + fresh + "), o AS (SELECT country, ts AT TIME ZONE 'UTC' AS ts, count "
+        "FROM report_data WHERE granularity = '" + g + "') "
+        "SELECT o.country, o.ts, o.count, '" + g + "' AS granularity FROM o "
+        "WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.country = o.country AND f.ts = o.ts) "
+        "UNION ALL SELECT country, ts, count, granularity FROM f")
+
+
+ROLLUP_MERGE_SQL = _merge_sql(ROLLUP_HOURLY_SQL, "HOUR")
+
+HOURLY_ROLLUP_JOB_SQL = _merge_sql(ROLLUP_INCREMENTAL_SQL, "HOUR")
+
+DAILY_ROLLUP_JOB_SQL = _merge_sql(_incremental_sql("day", "DAY", "TIMESTAMPTZ '2025-11-02 00:00:00+00'"), "DAY")
+
+REPORT_UPSERT_SQL = (
+    "SELECT country, ts AT TIME ZONE 'UTC' AS ts, count, granularity FROM report_data "
+    "WHERE granularity <> 'DAY' UNION ALL SELECT * FROM (" + _merge_sql(ROLLUP_DAILY_SQL, "DAY") + ")")

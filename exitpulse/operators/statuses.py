@@ -98,3 +98,23 @@ RESOLVE_RETWEETS_SQL = (
 POPULARITY_SQL = (
     "SELECT delivered_id, status_id, CAST(favorite_count AS BIGINT) + retweet_count AS popularity "
     "FROM (" + RESOLVE_RETWEETS_SQL + ")")
+
+
+def _built_sql() -> str:
+    from .tagging import FOLD_SQL, KEYWORDS_CTE_SQL
+    return (
+        "WITH s AS (SELECT row_number() OVER () AS rid, status_id, created_at, favorite_count, "
+        "is_favorited, is_retweeted, " + FOLD_SQL.format(x="text") + " AS t, "
+        + FOLD_SQL.format(x="array_to_string(hashtags, ',')") + " AS h FROM statuses "
+        "WHERE retweeted_status IS NULL), " + KEYWORDS_CTE_SQL + ", "
+        "m AS (SELECT s.rid, list_sort(list_distinct(list(kw.country))) AS c FROM s JOIN kw "
+        "ON contains(s.t, kw.k) OR contains(s.h, kw.k) GROUP BY s.rid) "
+        "SELECT s.status_id, s.created_at AT TIME ZONE 'UTC' AS received_at, "
+        "CASE WHEN coalesce(s.is_favorited, false) OR coalesce(s.is_retweeted, false) "
+        "THEN s.favorite_count ELSE 0 END AS favorite_count, 0 AS favorite_count_lambda, "
+        "{countries} AS countries FROM s LEFT JOIN m USING (rid)")
+
+
+BUILD_TWEET_SQL = _built_sql().format(countries="coalesce(m.c, [])")
+
+TWEET_DOCUMENTS_SQL = _built_sql().format(countries="m.c")

@@ -146,3 +146,63 @@ def lambda_increment(selection: DataFrame) -> DataFrame:
     """Add one to the auxiliary counter of the selected records."""
     return selection.withColumn("favorite_count_lambda",
                                 (F.col("favorite_count_lambda") + 1).cast("int"))
+
+
+# DuckDB statements stating what the store queries compute (independent checks),
+# at the default report time 2025-11-02 22:00 UTC.
+_TWEET_COLS_SQL = ("doc_id, status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, "
+                   "favorite_count_lambda, countries")
+_AS_OF_SQL = "TIMESTAMPTZ '2025-11-02 22:00:00+00'"
+
+TWEET_STORE_SCAN_SQL = "SELECT " + _TWEET_COLS_SQL + " FROM tweet_store"
+
+TWEETS_AFTER_SQL = ("SELECT " + _TWEET_COLS_SQL + " FROM tweet_store WHERE received_at > "
+                    + _AS_OF_SQL + " - INTERVAL 12 HOUR")
+
+TWEETS_BEFORE_SQL = ("SELECT " + _TWEET_COLS_SQL
+                     + " FROM tweet_store WHERE received_at < TIMESTAMPTZ '2025-10-21 00:00:00+00'")
+
+TWEETS_LAMBDA_ABOVE_SQL = "SELECT " + _TWEET_COLS_SQL + " FROM tweet_store WHERE favorite_count_lambda > 0"
+
+TWEETS_UNTAGGED_SQL = ("SELECT " + _TWEET_COLS_SQL + " FROM tweet_store WHERE countries IS NULL "
+                       "AND received_at > " + _AS_OF_SQL + " - INTERVAL 24 HOUR")
+
+TWEETS_BY_COUNTRIES_SQL = ("SELECT " + _TWEET_COLS_SQL + " FROM tweet_store WHERE countries IS NOT NULL "
+                           "AND list_sort(list_distinct(countries)) = ['HUNGARY', 'POLAND']")
+
+TWEET_BY_ID_SQL = ("SELECT " + _TWEET_COLS_SQL + " FROM tweet_store "
+                   "WHERE status_id = (SELECT min(status_id) FROM tweet_store)")
+
+TWEETS_REFRESHABLE_SQL = ("SELECT " + _TWEET_COLS_SQL
+                          + " FROM tweet_store WHERE countries IS NOT NULL AND status_id IS NOT NULL")
+
+DEDUPE_TWEETS_SQL = (
+    "SELECT " + _TWEET_COLS_SQL + " FROM (SELECT *, row_number() OVER (PARTITION BY status_id "
+    "ORDER BY received_at ASC NULLS LAST, favorite_count DESC, doc_id) AS rn FROM tweet_store "
+    "WHERE status_id IS NOT NULL) WHERE rn = 1")
+
+_RECENT_SQL = ("FROM tweet_store WHERE received_at > " + _AS_OF_SQL + " - INTERVAL 12 HOUR "
+               "AND received_at <= " + _AS_OF_SQL + " ORDER BY received_at, status_id, doc_id")
+
+REFRESH_CANDIDATES_SQL = "SELECT " + _TWEET_COLS_SQL + " " + _RECENT_SQL + " LIMIT 30000"
+
+LATEST_TWEETS_SQL = (
+    "(SELECT 'newest' AS kind, " + _TWEET_COLS_SQL + " FROM tweet_store WHERE received_at IS NOT NULL "
+    "ORDER BY received_at DESC, status_id ASC NULLS LAST, doc_id LIMIT 1) UNION ALL "
+    "(SELECT 'newest_untagged' AS kind, " + _TWEET_COLS_SQL + " FROM tweet_store "
+    "WHERE received_at IS NOT NULL AND countries IS NULL "
+    "ORDER BY received_at DESC, status_id ASC NULLS LAST, doc_id LIMIT 1)")
+
+TWEET_STORE_PAGE_SQL = (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY received_at ASC NULLS LAST, "
+    "status_id ASC NULLS LAST, doc_id) - 1)::BIGINT AS pos, " + _TWEET_COLS_SQL
+    + " FROM tweet_store) WHERE pos >= 300 AND pos < 400")
+
+STATUS_LOOKUP_SQL = (
+    "WITH ids AS (SELECT DISTINCT status_id FROM tweet_store WHERE status_id IS NOT NULL), "
+    "c AS (SELECT status_id, count(*) AS n FROM statuses GROUP BY status_id) "
+    "SELECT ids.status_id, coalesce(c.n, 0)::BIGINT AS matches, CASE WHEN coalesce(c.n, 0) = 0 "
+    "THEN 'missing' WHEN c.n = 1 THEN 'found' ELSE 'duplicate' END AS state "
+    "FROM ids LEFT JOIN c USING (status_id)")
+
+LAMBDA_SELECTION_SQL = "SELECT * " + _RECENT_SQL + " LIMIT 100"

@@ -226,3 +226,74 @@ def report_rows(ws: Workspace) -> DataFrame:
 
 def utc_day_col(col: str):
     return utc_day(F.col(col))
+
+
+# DuckDB statements stating what the writing jobs leave behind (independent
+# checks), at the default report time 2025-11-02 22:00 UTC and cap 30000.
+def _sqls():
+    from ..operators import mentions as m, statuses as s, tweets as t
+    store_no_doc = ("SELECT status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, "
+                    "favorite_count_lambda, countries FROM tweet_store")
+    built = "SELECT * FROM (" + s.TWEET_DOCUMENTS_SQL + ")"
+    append = store_no_doc + " UNION ALL " + built
+    upsert = (
+        "WITH b AS (" + s.TWEET_DOCUMENTS_SQL + "), n AS (SELECT * FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY status_id ORDER BY favorite_count DESC) AS rn FROM b) WHERE rn = 1) "
+        "SELECT status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, "
+        "favorite_count_lambda, countries FROM tweet_store "
+        "WHERE status_id IS NULL OR status_id NOT IN (SELECT status_id FROM n) "
+        "UNION ALL SELECT status_id, received_at, favorite_count, favorite_count_lambda, countries FROM n")
+    delete = ("SELECT doc_id, status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, "
+              "favorite_count_lambda, countries FROM tweet_store WHERE status_id IS NOT NULL")
+    sel = t.LAMBDA_SELECTION_SQL
+    increment = ("SELECT doc_id, status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, "
+                 "favorite_count_lambda + 1 AS favorite_count_lambda, countries FROM (" + sel + ")")
+    sweep = (
+        "WITH sel AS (" + sel + "), j AS (SELECT sel.doc_id, sel.status_id, f.favorite_count AS snapshot_count, "
+        "sel.favorite_count_lambda FROM sel LEFT JOIN favorite_snapshot f USING (status_id)), "
+        "found AS (SELECT count(snapshot_count) AS n FROM j) "
+        "SELECT doc_id, status_id, snapshot_count, CASE WHEN found.n = 0 THEN favorite_count_lambda + 1 "
+        "ELSE favorite_count_lambda END AS favorite_count_lambda FROM j, found")
+    refresh = (
+        "WITH c AS (" + t.REFRESH_CANDIDATES_SQL.replace("SELECT " + t._TWEET_COLS_SQL, "SELECT *") + "), "
+        "c2 AS (SELECT * FROM c WHERE countries IS NOT NULL), "
+        "r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY favorite_count DESC, "
+        "doc_id) AS rn FROM c2) WHERE rn = 1), "
+        "d AS (SELECT r.countries, CAST(f.favorite_count AS BIGINT) - r.favorite_count AS delta FROM r "
+        "JOIN favorite_snapshot f USING (status_id) WHERE f.favorite_count > 0 AND f.favorite_count > r.favorite_count), "
+        "e AS (SELECT unnest(list_distinct(countries)) AS country, delta FROM d), "
+        "l AS (SELECT DISTINCT country FROM country_keywords WHERE country IS NOT NULL) "
+        "SELECT l.country, TIMESTAMP '2025-11-02 22:00:00' AS ts, coalesce(sum(e.delta), 0)::BIGINT AS count, "
+        "'MILLISECOND' AS granularity FROM l LEFT JOIN e USING (country) GROUP BY l.country")
+    mention_votes = ("SELECT country, window_start AS ts, count, 'MILLISECOND' AS granularity FROM ("
+                     + m.COUNTRY_MENTIONS_SQL + ")")
+    report_append = ("SELECT country, ts AT TIME ZONE 'UTC' AS ts, count, granularity FROM report_data "
+                     "UNION ALL " + mention_votes)
+    vote_posts = (
+        "WITH p AS (SELECT DISTINCT ON (post_id) * FROM vote_posts), "
+        "l AS (SELECT DISTINCT country FROM country_keywords WHERE country IS NOT NULL), "
+        "e AS (SELECT post_id, posted_at, unnest(votes) AS v, generate_subscripts(votes, 1) AS i FROM p), "
+        "bad AS (SELECT DISTINCT post_id FROM e WHERE v.count IS NULL OR v.country IS NULL "
+        "OR v.country NOT IN (SELECT country FROM l)), "
+        "ok AS (SELECT * FROM e WHERE post_id NOT IN (SELECT post_id FROM bad)), "
+        "last AS (SELECT post_id, v.country AS country, arg_max(v.count, i) AS count, any_value(posted_at) AS posted_at "
+        "FROM ok GROUP BY ALL) "
+        "SELECT post_id, country, to_timestamp(floor(epoch(posted_at))) AT TIME ZONE 'UTC' AS ts, "
+        "count::BIGINT AS count, 'MILLISECOND' AS granularity FROM last")
+    live = (
+        "SELECT 'tweets' AS view, count(*)::BIGINT AS row_count FROM (" + _lb().WINDOW_POPULARITY_SQL + ") "
+        "UNION ALL SELECT 'users', count(*)::BIGINT FROM (" + _lb().WINDOW_USER_COUNTS_SQL + ")")
+    votes = ("SELECT 'mention' AS source, * FROM (" + mention_votes + ") UNION ALL "
+             "SELECT 'favorite' AS source, * FROM (" + refresh + ")")
+    return (append, upsert, delete, increment, sweep, refresh, mention_votes, report_append,
+            vote_posts, live, votes)
+
+
+def _lb():
+    from ..operators import leaderboards
+    return leaderboards
+
+
+(TWEET_STORE_APPEND_SQL, TWEET_STORE_UPSERT_SQL, TWEET_STORE_DELETE_SQL, LAMBDA_INCREMENT_SQL,
+ LAMBDA_SWEEP_SQL, FAVORITE_REFRESH_SQL, MENTION_VOTES_SQL, REPORT_APPEND_SQL,
+ VOTE_POST_INGEST_SQL, LIVE_VIEWS_SQL, VOTES_SQL) = _sqls()

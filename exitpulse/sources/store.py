@@ -85,9 +85,10 @@ class PartitionedTable:
         Returns the batch id of the consolidated partitions.
         """
         batch = "r" + uuid.uuid4().hex[:16]
-        old_parts = (self.spark.read.schema(self.full_schema).parquet(self.path)
-                     .select(*self.key_names, "batch").distinct()
-                     .join(touched.select(*self.key_names).distinct(), self.key_names, "left_semi"))
+        old_parts = semi_join_keys(
+            self.spark.read.schema(self.full_schema).parquet(self.path)
+            .select(*self.key_names, "batch").distinct(),
+            touched.select(*self.key_names).distinct(), self.key_names)
         null_data = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.data.fields]
         markers = old_parts.select(*null_data, *self.key_names, "batch")
         fresh = content.withColumn("batch", F.lit(batch))
@@ -95,6 +96,19 @@ class PartitionedTable:
         return batch
 
 
+def semi_join_keys(left: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of ``left`` whose ``names`` match a row of ``keys``; NULL matches NULL
+    (rows without a date live in the default partition)."""
+    if not names:
+        return left
+    k = keys.select(*[F.col(n).alias(f"__k_{n}") for n in names])
+    cond = None
+    for n in names:
+        c = left[n].eqNullSafe(k[f"__k_{n}"])
+        cond = c if cond is None else cond & c
+    return left.join(k, cond, "left_semi")
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: written to the session's checkpoint folder, lineage cut."""
     return df.checkpoint(eager=True)
@@ -149,7 +163,7 @@ class TweetStore:
             gone = gone.unionByName(removed_ids.select("doc_id"))
         touched_old = cur.join(gone, "doc_id", "left_semi").select("day")
         touched = touched_old.unionByName(upd.select("day")).distinct()
-        keep = cur.join(touched, "day", "left_semi").join(gone, "doc_id", "left_anti")
+        keep = semi_join_keys(cur, touched, ["day"]).join(gone, "doc_id", "left_anti")
         content = materialise(keep.unionByName(upd))
         self.table.rewrite(content, materialise(touched))
 
@@ -202,7 +216,7 @@ class VoteTable:
         cur = self.table.raw().where(F.col("granularity") == g) \
             .select(*schemas.REPORT_FIELDS, "day")
         touched = fresh.select("granularity", "day").distinct()
-        keep = cur.join(touched, ["granularity", "day"], "left_semi") \
+        keep = semi_join_keys(cur, touched, ["granularity", "day"]) \
             .join(fresh.select("country", "ts"), ["country", "ts"], "left_anti")
         # Existing rows keep their ids; fresh rows get new ones after the last id.
         new_rows = self._with_ids(fresh.select("country", "ts", "count", "granularity", "day"))
