@@ -110,19 +110,69 @@ def _pane_windows(pane: Column, panes_per_window: int) -> Column:
     return F.explode(F.sequence(pane + 1, pane + panes_per_window))
 
 
+def _piece_windows(level: int, block: Column, n: int, parent: int | None) -> Column:
+    """Window ends (in pane units) whose canonical cover uses this piece.
+
+    A window of ``n`` panes is covered by its whole blocks of the largest
+    size, then whole blocks of the next size not inside those, then single
+    panes. A piece of size ``level`` starting at pane ``s`` lies in the
+    windows ending in ``[s + level, s + n]``; it is used by those of them in
+    which its parent block (size ``parent``) is not whole.
+    """
+    s = block * F.lit(level)
+    lo, hi = s + F.lit(level), s + F.lit(n)
+    if parent is None:
+        return F.sequence(lo, hi)
+    ps = F.floor(s / F.lit(parent)).cast("long") * F.lit(parent)
+    left_hi = F.least(hi, ps + F.lit(parent - 1))
+    right_lo = F.greatest(lo, ps + F.lit(n + 1))
+    left = F.when(left_hi >= lo, F.sequence(lo, left_hi)).otherwise(F.array().cast("array<long>"))
+    right = F.when(hi >= right_lo, F.sequence(right_lo, hi)).otherwise(F.array().cast("array<long>"))
+    return F.concat(left, right)
+
+
+# Piece sizes (in panes) of the window cover: single panes, minutes, ten minutes.
+COVER_LEVELS = (1, 6, 60)
+
+
 def popularity_history(statuses: DataFrame, k: int = TOP_K, pane_seconds: int = PANE_SECONDS,
-                       window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Top-k posts at every pane-aligned window end over the whole stream."""
+                       window_seconds: int = WINDOW_SECONDS,
+                       levels: tuple[int, ...] = COVER_LEVELS) -> DataFrame:
+    """Top-k posts at every pane-aligned window end over the whole stream.
+
+    Each window is covered by whole aligned blocks (ten minutes, then one
+    minute, then single panes). Only a block's own top k can reach the top k
+    of a window the block lies in, and a maximum over overlapping-free
+    blocks equals the window maximum, so each window ranks at most
+    ``k * pieces`` candidates however dense the stream is: the work per
+    window is bounded, and only pane aggregation grows with the data.
+    """
     n = window_seconds // pane_seconds
     r = _resolved(statuses).select(pane_index(F.col("created_at"), pane_seconds).alias("pane"),
                                    F.col("status_id").cast("string").alias("tweet_id"),
                                    "popularity")
     pane_max = r.groupBy("pane", "tweet_id").agg(F.max("popularity").alias("popularity"))
-    # Exact pruning: only a pane's own top k can be some window's top k.
-    pruned = top_k_per_group(pane_max, "pane", "tweet_id", _tweet_order(), k).drop("rank")
-    per_window = (pruned.select(_pane_windows(F.col("pane"), n).alias("we"), "tweet_id", "popularity")
-                  .groupBy("we", "tweet_id").agg(F.max("popularity").alias("popularity")))
-    ranked = top_k_per_group(per_window, "we", "tweet_id", _tweet_order(), k)
+    sizes = [lv for lv in levels if lv <= n]
+    parts = []
+    for i, lv in enumerate(sizes):
+        parent = sizes[i + 1] if i + 1 < len(sizes) else None
+        blocks = pane_max if lv == 1 else (
+            pane_max.groupBy(F.floor(F.col("pane") / F.lit(lv)).cast("long").alias("pane"), "tweet_id")
+            .agg(F.max("popularity").alias("popularity")))
+        top = top_k_per_group(blocks, "pane", "tweet_id", _tweet_order(), k).drop("rank")
+        parts.append(top.select(F.explode(_piece_windows(lv, F.col("pane"), n, parent)).alias("we"),
+                                "tweet_id", "popularity"))
+    cands = parts[0]
+    for p in parts[1:]:
+        cands = cands.unionByName(p)
+    per_window = cands.groupBy("we", "tweet_id").agg(F.max("popularity").alias("popularity"))
+    # At most k * pieces candidates per window: rank them inside one hash
+    # aggregate instead of sorting all windows' candidates.
+    best = per_window.groupBy("we").agg(F.slice(F.array_sort(F.collect_list(F.struct(
+        (-F.col("popularity")).alias("neg"), F.col("tweet_id").alias("tweet_id")))), 1, k).alias("top"))
+    ranked = best.select("we", F.posexplode("top").alias("pos", "t")).select(
+        "we", (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.tweet_id").alias("tweet_id"),
+        (-F.col("t.neg")).alias("popularity"))
     return ranked.select(
         F.timestamp_micros(F.col("we") * F.lit(pane_seconds * MICROS_PER_SECOND)).alias("window_end"),
         "rank", "tweet_id", "popularity")

@@ -71,8 +71,11 @@ def upsert_tweets(ws: Workspace, statuses: DataFrame, keywords: DataFrame) -> No
     status_id collapse into the one new record (largest built favourite count)."""
     built = stored_records(statuses, keywords)
     cols = [c for c in TWEET_FIELDS if c not in ("doc_id", "status_id")]
-    new = built.groupBy("status_id").agg(F.max(F.struct(
-        F.col("favorite_count").alias("k"), *[F.col(c) for c in cols])).alias("__n")) \
+    # Largest built favourite count wins; ties go to the earliest received_at,
+    # then the smallest country list (so the choice never depends on order).
+    new = built.groupBy("status_id").agg(F.min(F.struct(
+        (-F.col("favorite_count").cast("long")).alias("k1"), F.col("received_at").alias("k2"),
+        F.array_join("countries", ",").alias("k3"), *[F.col(c) for c in cols])).alias("__n")) \
         .select("status_id", *[F.col("__n").getField(c).alias(c) for c in cols])
     stored = ws.tweet_store.read()
     old = stored.join(new.select("status_id"), "status_id", "left_semi").select("doc_id", "status_id")
@@ -238,7 +241,8 @@ def _sqls():
     append = store_no_doc + " UNION ALL " + built
     upsert = (
         "WITH b AS (" + s.TWEET_DOCUMENTS_SQL + "), n AS (SELECT * FROM (SELECT *, row_number() OVER "
-        "(PARTITION BY status_id ORDER BY favorite_count DESC) AS rn FROM b) WHERE rn = 1) "
+        "(PARTITION BY status_id ORDER BY favorite_count DESC, received_at, "
+        "array_to_string(countries, ',') ASC NULLS FIRST) AS rn FROM b) WHERE rn = 1) "
         "SELECT status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, "
         "favorite_count_lambda, countries FROM tweet_store "
         "WHERE status_id IS NULL OR status_id NOT IN (SELECT status_id FROM n) "
