@@ -54,18 +54,10 @@ class PartitionedTable:
         return (self.spark.read.schema(self.full_schema).parquet(self.path)
                 .where(F.col(self.marker).isNotNull()))
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self.full_schema).parquet(self.path).limit(0).collect()
-            return True
-        except Exception:  # path absent
-            return False
-
     def create(self) -> None:
-        """Create the table empty (idempotent)."""
-        if not self.exists():
-            empty = self.spark.createDataFrame([], self.full_schema)
-            empty.write.mode("append").partitionBy(*self.key_names, "batch").parquet(self.path)
+        """Create the table (idempotent: appending no rows only marks the folder)."""
+        empty = self.spark.createDataFrame([], self.full_schema)
+        empty.write.mode("append").partitionBy(*self.key_names, "batch").parquet(self.path)
 
     # -- writing ---------------------------------------------------------
     def _write(self, df: DataFrame) -> None:
@@ -110,8 +102,13 @@ def semi_join_keys(left: DataFrame, keys: DataFrame, names: list[str]) -> DataFr
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: written to the session's checkpoint folder, lineage cut."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet staging table under the session's checkpoint
+    folder and read it back: the lineage to the inputs is cut, the copy
+    survives the loss of executors, and later steps read it column-wise."""
+    from ..session import new_run_dir
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class TweetStore:
