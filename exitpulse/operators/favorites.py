@@ -37,7 +37,7 @@ def favorite_votes(deltas: DataFrame, keywords: DataFrame) -> DataFrame:
     credited = deltas.where(F.col("countries").isNotNull()).select(
         F.explode(F.array_distinct("countries")).alias("country"), "delta")
     sums = credited.groupBy("country").agg(F.sum("delta").cast("long").alias("votes"))
-    return sums.join(F.broadcast(labels(keywords)), "country", "left_semi")
+    return sums.join(labels(keywords), "country", "left_semi")
 
 
 def country_zero_fill(votes: DataFrame, keywords: DataFrame, value: str = "votes") -> DataFrame:

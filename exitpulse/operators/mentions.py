@@ -64,15 +64,14 @@ def hourly_mentions(statuses: DataFrame, keywords: DataFrame, tz: str = "UTC",
                     inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
     """Original posts mentioning each charted country per local hour (union left out).
 
-    The charted labels are a small bounded set (the dictionary's), so the
-    restriction is a broadcast semi-join.
+    The restriction to charted labels is a semi-join; adaptive execution
+    broadcasts the label side once its measured size is known to be small.
     """
     t = tagged_originals(statuses, keywords, inline_limit)
     counts = (explode_labels(t.withColumn("hour", hour_start(F.col("created_at"), tz)), "hour")
               .where(F.col("country") != F.lit(union_label))
               .groupBy("country", "hour").agg(F.count(F.lit(1)).alias("mentions")))
-    charted = F.broadcast(supported_countries(keywords, union_label))
-    return counts.join(charted, "country", "left_semi")
+    return counts.join(supported_countries(keywords, union_label), "country", "left_semi")
 
 
 def _pane_spine(lo_hi: DataFrame, pane_seconds: int) -> DataFrame:

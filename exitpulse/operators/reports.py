@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from ..functions.time import as_timestamp, epoch_millis
 from ..schemas import RAW, REPORT_FIELDS
 from .dictionary import UNION_LABEL, labels, supported_countries
+from .ordering import number_rows
 from .tweets import page
 
 REPORT_LOOKBACK_HOURS = 24
@@ -50,13 +51,8 @@ def report_between(report: DataFrame, country: str, granularity: str, begin, end
 
 
 def _positioned(df: DataFrame) -> DataFrame:
-    """1-based position by (ts, id).
-
-    A single series is one country at one granularity, bounded by its time
-    span; the global ordering runs as a range-partitioned sort.
-    """
-    w = Window.orderBy(F.col("ts").asc(), F.col("id").asc())
-    return df.withColumn("pos", F.row_number().over(w).cast("int"))
+    """1-based position by (ts, id), as column ``pos`` (see :mod:`.ordering`)."""
+    return number_rows(df, [F.col("ts").asc(), F.col("id").asc()], "pos", 1, "int")
 
 
 def full_report(report: DataFrame, country: str, granularity: str = "HOUR") -> DataFrame:
@@ -90,7 +86,7 @@ def report_page(report: DataFrame, country: str, granularity: str, begin, end,
 def dashboard_series(report: DataFrame, keywords: DataFrame,
                      union_label: str = UNION_LABEL) -> DataFrame:
     """Every charted country's stored hourly rows at once (stored repeats kept)."""
-    charted = F.broadcast(supported_countries(keywords, union_label))
+    charted = supported_countries(keywords, union_label)
     return report.where(F.col("granularity") == "HOUR") \
         .join(charted, "country", "left_semi").select("country", "ts", "count")
 

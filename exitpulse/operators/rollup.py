@@ -58,15 +58,15 @@ def rollup_incremental(report: DataFrame, keywords: DataFrame, granularity: str
                        as_of=None, tz: str = "UTC") -> DataFrame:
     """Buckets from each label's high-water bucket on, recomputed whole.
 
-    The high-water marks are one row per dictionary label (a small bounded
-    set), joined by broadcast; countries outside the dictionary start at the
-    epoch.
+    The high-water marks are one row per dictionary label; adaptive
+    execution broadcasts them once measured small. Countries outside the
+    dictionary start at the epoch.
     """
     g = granularity.upper()
     marks = rollup_high_water(report, keywords, g).select(
         "country", bucket_start(F.col("high_water"), g, tz).alias("__start"))
     fresh = rollup(report, g, as_of, tz)
-    j = fresh.join(F.broadcast(marks), "country", "left")
+    j = fresh.join(marks, "country", "left")
     start = F.coalesce(F.col("__start"), as_timestamp(EPOCH))
     return j.where(F.col("ts") >= start).select("country", "ts", "count", "granularity")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import PANE_SECONDS
 from ..operators import favorites, leaderboards, mentions, rollup, tweets
+from ..operators.ordering import number_rows
 from ..operators import statuses as st
 from ..schemas import RAW, REPORT_FIELDS, TWEET_FIELDS
 from ..sources.store import PartitionedTable, TweetStore, VoteTable, materialise, utc_day
@@ -202,15 +203,11 @@ def publish_views(statuses: DataFrame, as_of, global_views: bool = True) -> dict
 
 
 def sql_json(spark: SparkSession, query: str) -> DataFrame:
-    """Run SQL and return each result row as compact JSON, with its 1-based position.
-
-    Positions come from ``zipWithIndex``, which numbers rows in result order
-    without moving them to one task.
-    """
+    """Run SQL and return each result row as compact JSON, with its 1-based
+    position in the result order (numbered without gathering the rows)."""
     res = spark.sql(query)
     js = res.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in res.columns])).alias("json"))
-    indexed = js.rdd.zipWithIndex().map(lambda r: (int(r[1]) + 1, r[0][0]))
-    return spark.createDataFrame(indexed, "pos int, json string")
+    return number_rows(js, None, "pos", 1, "int").select("pos", "json")
 
 
 def view_counts(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:

@@ -54,6 +54,12 @@ class PartitionedTable:
         return (self.spark.read.schema(self.full_schema).parquet(self.path)
                 .where(F.col(self.marker).isNotNull()))
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """Rows of one batch, listing only that batch's folders."""
+        glob = "/".join(["*"] * len(self.key_names) + [f"batch={batch}"])
+        return (self.spark.read.schema(self.full_schema).option("basePath", self.path)
+                .parquet(f"{self.path}/{glob}").where(F.col(self.marker).isNotNull()))
+
     def create(self) -> None:
         """Create the table (idempotent: appending no rows only marks the folder)."""
         empty = self.spark.createDataFrame([], self.full_schema)
@@ -174,6 +180,7 @@ class VoteTable:
             [T.StructField("granularity", T.StringType()), T.StructField("day", T.DateType())],
             marker="id")
         self.spark = spark
+        self._next: int | None = None
 
     def read(self) -> DataFrame:
         return self.table.raw().select(*schemas.REPORT_FIELDS)
@@ -188,8 +195,12 @@ class VoteTable:
         self.table.write_batch(self._with_day(rows.select(*schemas.REPORT_FIELDS)), "seed")
 
     def next_id(self) -> int:
-        m = self.table.raw().agg(F.max("id")).first()[0]
-        return 0 if m is None else int(m) + 1
+        """The next free id: one scan of the id column on first use, then
+        advanced by each append from the batch it wrote."""
+        if self._next is None:
+            m = self.table.raw().agg(F.max("id")).first()[0]
+            self._next = 0 if m is None else int(m) + 1
+        return self._next
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         base = self.next_id()
@@ -203,6 +214,9 @@ class VoteTable:
         """
         data = self._with_ids(rows.select("country", "ts", "count", "granularity"))
         self.table.write_batch(self._with_day(data), str(batch))
+        m = self.table.read_batch(str(batch)).agg(F.max("id")).first()[0]
+        if m is not None:
+            self._next = max(self._next or 0, int(m) + 1)
 
     def replace_buckets(self, fresh: DataFrame, granularity: str) -> None:
         """Upsert rollup buckets: every stored row of a fresh (country, ts) at
@@ -219,3 +233,6 @@ class VoteTable:
         new_rows = self._with_ids(fresh.select("country", "ts", "count", "granularity", "day"))
         content = materialise(keep.unionByName(new_rows))
         self.table.rewrite(content, touched)
+        m = content.agg(F.max("id")).first()[0]
+        if m is not None:
+            self._next = max(self._next or 0, int(m) + 1)

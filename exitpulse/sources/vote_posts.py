@@ -30,8 +30,8 @@ def classify(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per distinct post with ``reason`` (NULL when accepted)."""
     one = _dedupe_posts(posts)
     entries = _entries(one)
-    known = F.broadcast(labels(keywords).withColumnRenamed("country", "__label")
-                        .withColumn("__known", F.lit(True)))
+    known = labels(keywords).withColumnRenamed("country", "__label") \
+        .withColumn("__known", F.lit(True))
     checked = entries.join(known, entries["v.country"] == known["__label"], "left")
     bad = checked.groupBy("post_id").agg(
         F.max(F.when(F.col("v").isNotNull() & (F.col("__known").isNull()), 1).otherwise(0)).alias("__unknown"),

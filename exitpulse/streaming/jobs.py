@@ -179,6 +179,10 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
     panes = LeaderboardPanes(spark, f"{ws.root}/panes")
     counts = BatchCounts(spark, f"{ws.root}/batch_counts")
 
+    # Newest pane seen so far: read from the pane table once (after a
+    # restart), then advanced from each batch without rescanning history.
+    newest: dict[str, int | None] = {"pane": panes.last_pane()}
+
     def each(batch_df: DataFrame, batch_id: int) -> None:
         b = batch_df.persist()
         try:
@@ -186,7 +190,10 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
             append_tweets(ws, b, kw, f"s{batch_id}")
             c = counts.write(b, batch_id)
             panes.write(b, batch_id)
-            last = panes.last_pane()
+            m = b.agg(F.max(pane_index(F.col("created_at")))).first()[0]
+            if m is not None and (newest["pane"] is None or m > newest["pane"]):
+                newest["pane"] = int(m)
+            last = newest["pane"]
             if last is not None:
                 views = panes.views(last + 1)
                 for name, df in views.items():
