@@ -58,9 +58,14 @@ def fold_py(s: str | None) -> str | None:
 
 
 def fold(col: Column) -> Column:
-    """Case-fold a string column for case-insensitive substring matching."""
+    """Case-fold a string column for case-insensitive substring matching.
+
+    Pure-ASCII values (as many characters as bytes) take Spark's fast ASCII
+    lower-casing; only the others pay for the two translations.
+    """
     src, dst = fold_table()
-    return F.translate(F.lower(F.translate(col, src, dst)), src, dst)
+    full = F.translate(F.lower(F.translate(col, src, dst)), src, dst)
+    return F.when(F.length(col) == F.octet_length(col), F.lower(col)).otherwise(full)
 
 
 def joined_hashtags(hashtags: Column) -> Column:

@@ -41,7 +41,9 @@ def countries_expr(d: Dictionary, text: Column, tags: Column) -> Column:
             whens.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(label)))
     if not whens:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*whens))
+    # Unmatched labels are NULL entries; array_except drops them (and keeps
+    # the sorted label order) without a lambda, so it stays in generated code.
+    return F.array_except(F.array(*whens), F.array(F.lit(None).cast("string")))
 
 
 def with_countries(statuses: DataFrame, keywords: DataFrame, out: str = "countries",
