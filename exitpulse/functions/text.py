@@ -12,7 +12,6 @@ sigma). Everything stays a JVM-side expression inside whole-stage codegen.
 
 from __future__ import annotations
 
-import sys
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -72,6 +71,3 @@ def joined_hashtags(hashtags: Column) -> Column:
     """Hashtag texts joined with ',' in list order (NULL list gives NULL)."""
     return F.when(hashtags.isNotNull(), F.concat_ws(",", hashtags))
 
-
-if sys.maxunicode < 0xFFFF:  # pragma: no cover - narrow builds no longer exist
-    raise RuntimeError("a wide Unicode build is required")

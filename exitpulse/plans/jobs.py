@@ -19,7 +19,7 @@ from ..operators import favorites, leaderboards, mentions, rollup, tweets
 from ..operators.ordering import number_rows
 from ..operators import statuses as st
 from ..schemas import RAW, REPORT_FIELDS, TWEET_FIELDS
-from ..sources.store import PartitionedTable, TweetStore, VoteTable, materialise, utc_day
+from ..sources.store import PartitionedTable, TweetStore, VoteTable, materialise
 from ..sources import vote_posts as vp
 from ..session import apply_job_conf
 from pyspark.sql import types as T
@@ -224,10 +224,6 @@ def report_rows(ws: Workspace) -> DataFrame:
     return ws.votes.read().select(*[c for c in REPORT_FIELDS if c != "id"])
 
 
-def utc_day_col(col: str):
-    return utc_day(F.col(col))
-
-
 # DuckDB statements stating what the writing jobs leave behind (independent
 # checks), at the default report time 2025-11-02 22:00 UTC and cap 30000.
 def _sqls():

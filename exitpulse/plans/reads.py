@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import dictionary, favorites, leaderboards, mentions, reports, rollup
 from ..operators import statuses as st
 from ..operators import tagging, tweets
-from ..functions.time import as_timestamp, day_start, hour_start
+from ..functions.time import day_start, hour_start
 from ..schemas import RAW
 from ..sources.tables import Tables
 from . import defaults as D

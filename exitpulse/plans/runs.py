@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import leaderboards, mentions
-from ..schemas import DAY, HOUR, RAW, REPORT_FIELDS, TWEET_FIELDS
+from ..schemas import DAY, HOUR, TWEET_FIELDS
 from ..session import new_run_dir
 from ..sources.tables import Tables
 from ..streaming import jobs as sj
@@ -193,5 +193,3 @@ def status_source_stream(spark: SparkSession, root: str) -> DataFrame:
     sj.run_to_end(q)
     return spark.read.schema(t.read("statuses").schema).parquet(f"{run}/statuses")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["REPORT_FIELDS", "RAW"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,7 +215,10 @@ class VoteTable:
         """
         data = self._with_ids(rows.select("country", "ts", "count", "granularity"))
         self.table.write_batch(self._with_day(data), str(batch))
-        m = self.table.read_batch(str(batch)).agg(F.max("id")).first()[0]
+        try:
+            m = self.table.read_batch(str(batch)).agg(F.max("id")).first()[0]
+        except AnalysisException:  # the batch wrote no rows, so it has no folder
+            m = None
         if m is not None:
             self._next = max(self._next or 0, int(m) + 1)
 
