@@ -147,11 +147,22 @@ def popularity_history(statuses: DataFrame, k: int = TOP_K, pane_seconds: int =
     ``k * pieces`` candidates however dense the stream is: the work per
     window is bounded, and only pane aggregation grows with the data.
     """
-    n = window_seconds // pane_seconds
     r = _resolved(statuses).select(pane_index(F.col("created_at"), pane_seconds).alias("pane"),
                                    F.col("status_id").cast("string").alias("tweet_id"),
                                    "popularity")
-    pane_max = r.groupBy("pane", "tweet_id").agg(F.max("popularity").alias("popularity"))
+    return popularity_history_from_panes(r, k, pane_seconds, window_seconds, levels)
+
+
+def popularity_history_from_panes(pane_rows: DataFrame, k: int = TOP_K, pane_seconds: int = PANE_SECONDS,
+                                  window_seconds: int = WINDOW_SECONDS,
+                                  levels: tuple[int, ...] = COVER_LEVELS) -> DataFrame:
+    """The popularity history from (pane, tweet_id, popularity) rows or partials.
+
+    Partials written per micro-batch by the streaming job can be passed as
+    they are (maxima combine), so a late row revises exactly its windows.
+    """
+    n = window_seconds // pane_seconds
+    pane_max = pane_rows.groupBy("pane", "tweet_id").agg(F.max("popularity").alias("popularity"))
     sizes = [lv for lv in levels if lv <= n]
     parts = []
     for i, lv in enumerate(sizes):
@@ -186,10 +197,17 @@ def user_leaderboard_history(statuses: DataFrame, k: int = TOP_K, pane_seconds:
     to the windows holding the pane and summed with map-side partial
     aggregation.
     """
-    n = window_seconds // pane_seconds
     r = resolve_retweets(statuses).select(
         pane_index(F.col("created_at"), pane_seconds).alias("pane"), F.col("user_name").alias("user"))
-    per_pane = r.groupBy("pane", "user").agg(F.count(F.lit(1)).alias("c"))
+    return user_history_from_panes(r.groupBy("pane", "user").agg(F.count(F.lit(1)).alias("c")),
+                                   k, pane_seconds, window_seconds)
+
+
+def user_history_from_panes(pane_counts: DataFrame, k: int = TOP_K, pane_seconds: int = PANE_SECONDS,
+                            window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The author history from (pane, user, c) counts or per-batch partials (counts add)."""
+    n = window_seconds // pane_seconds
+    per_pane = pane_counts.groupBy("pane", "user").agg(F.sum("c").alias("c"))
     per_window = (per_pane.select(_pane_windows(F.col("pane"), n).alias("we"), "user", "c")
                   .groupBy("we", "user").agg(F.sum("c").alias("tweet_count")))
     ranked = top_k_per_group(per_window, "we", "user", _user_order(), k)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,19 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..functions.time import PANE_SECONDS, WINDOW_SECONDS, pane_index, pane_start
-from ..operators import mentions
+from ..operators import leaderboards, mentions
 from ..operators.statuses import popularity_expr, resolve_retweets
 from ..plans.jobs import Workspace, append_tweets, mention_votes
 from ..sources import feed
 from ..session import is_local, local_path
 from ..sources.store import PartitionedTable, utc_day
+from ..sources.tables import check_schema
 
 _DAY = [T.StructField("day", T.DateType())]
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream (Parquet) with a declared schema.
+                max_files_per_trigger: int | None = None, strict: bool = True) -> DataFrame:
+    """A file stream (Parquet) with a declared schema; with ``strict`` the
+    files already present are checked against it first.
 
     ``path`` is a folder of files; a single file is streamed as its folder
     filtered to that file name.
@@ -32,6 +35,13 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if strict:
+        try:
+            stored = spark.read.parquet(path).schema
+        except AnalysisException:  # nothing has arrived yet
+            stored = None
+        if stored is not None:
+            check_schema(stored, schema, path)
     if is_local(path) and os.path.isfile(local_path(path)):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return r.option("pathGlobFilter", name).parquet(folder)
@@ -142,6 +152,15 @@ class LeaderboardPanes:
         users = rng(self.users.raw()).groupBy("user").agg(F.sum("c").cast("long").alias("tweet_count"))
         return {"tweets": tweets, "users": users}
 
+    def popularity_history(self, k: int = 20) -> DataFrame:
+        """Top-k posts at every window end, from the partials written so far."""
+        return leaderboards.popularity_history_from_panes(
+            self.posts.raw().select("pane", "tweet_id", "popularity"), k)
+
+    def user_history(self, k: int = 20) -> DataFrame:
+        """Top-k authors at every window end, from the partials written so far."""
+        return leaderboards.user_history_from_panes(self.users.raw().select("pane", "user", "c"), k)
+
     def last_pane(self) -> int | None:
         v = self.posts.raw().agg(F.max("pane")).first()[0]
         return None if v is None else int(v)

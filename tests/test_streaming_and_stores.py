@@ -173,3 +173,18 @@ def test_time_filter_reaches_scan(spark, sf001):
     from exitpulse.plans import reads
     plan = reads.top_tweets(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
+
+
+def test_stream_histories_equal_batch(spark, sf001):
+    from exitpulse.operators import leaderboards
+    t = Tables(spark, sf001)
+    run = new_run_dir(spark, "test-stream-history")
+    staged = f"{run}/staged"
+    _split_statuses(spark, sf001, staged, 3)
+    ws = jobs.Workspace(spark, run).seed()
+    q = sj.stream_fanout(spark, staged, t.country_keywords(), ws, f"{run}/_cp",
+                         trigger={"availableNow": True}, max_files_per_trigger=1)
+    sj.run_to_end(q)
+    panes = sj.LeaderboardPanes(spark, f"{ws.root}/panes")
+    assert spark_rows(panes.popularity_history()) == spark_rows(leaderboards.popularity_history(t.statuses()))
+    assert spark_rows(panes.user_history()) == spark_rows(leaderboards.user_leaderboard_history(t.statuses()))
