@@ -204,11 +204,51 @@ def user_leaderboard_history(statuses: DataFrame, k: int = TOP_K, pane_seconds:
 
 
 def user_history_from_panes(pane_counts: DataFrame, k: int = TOP_K, pane_seconds: int = PANE_SECONDS,
-                            window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The author history from (pane, user, c) counts or per-batch partials (counts add)."""
+                            window_seconds: int = WINDOW_SECONDS, block: int | None = None) -> DataFrame:
+    """The author history from (pane, user, c) counts or per-batch partials (counts add).
+
+    Exact pruning before the expensive step. Window ends are grouped into
+    blocks of ``block`` panes (default a sixth of the window). For every
+    window end in block E, an author's count lies between the sum of the
+    blocks wholly inside the window (E-w+1 .. E-1) and the sum of the blocks
+    it touches (E-w .. E), where w is window/block. The k-th largest lower
+    bound is a floor under every such window's k-th count, so authors whose
+    upper bound is below it can never rank there and are dropped. Only the
+    remaining (author, block) candidates are credited pane by pane to their
+    windows. Bounds cost a few rows per (author, block); the crediting step
+    shrinks with how concentrated activity is.
+    """
     n = window_seconds // pane_seconds
+    if block is None:
+        b = max(d for d in range(1, max(1, n // 6) + 1) if n % d == 0)
+    else:
+        b = block
+    if n % b:
+        raise ValueError("block must divide the panes per window")
+    w = n // b              # blocks a window spans
     per_pane = pane_counts.groupBy("pane", "user").agg(F.sum("c").alias("c"))
-    per_window = (per_pane.select(_pane_windows(F.col("pane"), n).alias("we"), "user", "c")
+    blocks = per_pane.groupBy(F.floor(F.col("pane") / F.lit(b)).cast("long").alias("blk"), "user") \
+        .agg(F.sum("c").alias("cb"))
+    # Each block contributes to the bounds of window-end blocks E in [blk, blk + w].
+    spread = blocks.select("user", "cb", "blk",
+                           F.explode(F.sequence(F.col("blk"), F.col("blk") + F.lit(w))).alias("E"))
+    inside = (F.col("blk") >= F.col("E") - F.lit(w - 1)) & (F.col("blk") <= F.col("E") - 1)
+    bounds = spread.groupBy("E", "user").agg(
+        F.sum(F.when(inside, F.col("cb")).otherwise(F.lit(0))).alias("lb"), F.sum("cb").alias("ub"))
+    kth = (top_k_per_group(bounds, "E", "user", [F.col("lb").desc(), F.col("user").asc_nulls_first()], k)
+           .where(F.col("rank") == k).select("E", F.col("lb").alias("floor")))
+    cands = (bounds.join(kth, "E", "left")
+             .where(F.col("ub") >= F.coalesce(F.col("floor"), F.lit(0)))
+             .select(F.col("E").alias("cE"), F.col("user").alias("cu")))
+    # A pane p lies in windows ending in [p + 1, p + n], i.e. in blocks E of those ends.
+    lo, hi = F.col("pane") + 1, F.col("pane") + F.lit(n)
+    staged = per_pane.select("pane", "user", "c", F.explode(F.sequence(
+        F.floor(lo / F.lit(b)).cast("long"), F.floor(hi / F.lit(b)).cast("long"))).alias("E"))
+    kept = staged.join(cands, (staged["E"] == cands["cE"]) & staged["user"].eqNullSafe(cands["cu"]),
+                       "left_semi")
+    ends = F.sequence(F.greatest(lo, F.col("E") * F.lit(b)),
+                      F.least(hi, F.col("E") * F.lit(b) + F.lit(b - 1)))
+    per_window = (kept.select(F.explode(ends).alias("we"), "user", "c")
                   .groupBy("we", "user").agg(F.sum("c").alias("tweet_count")))
     ranked = top_k_per_group(per_window, "we", "user", _user_order(), k)
     return ranked.select(
