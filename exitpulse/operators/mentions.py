@@ -35,6 +35,13 @@ def explode_labels(tagged: DataFrame, *keep: str) -> DataFrame:
         .where(F.col("country").isNotNull())
 
 
+def mentions_from_tagged(tagged: DataFrame, pane_seconds: int = PANE_SECONDS) -> DataFrame:
+    """Per-pane label counts from original posts that already carry ``countries``."""
+    t = tagged.withColumn("window_start", pane_start(F.col("created_at"), pane_seconds))
+    return (explode_labels(t, "window_start")
+            .groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("count")))
+
+
 def country_mentions(statuses: DataFrame, keywords: DataFrame,
                      pane_seconds: int = PANE_SECONDS, eu_total: bool = False,
                      union_label: str = UNION_LABEL,
@@ -47,8 +54,7 @@ def country_mentions(statuses: DataFrame, keywords: DataFrame,
     """
     t = tagged_originals(statuses, keywords, inline_limit) \
         .withColumn("window_start", pane_start(F.col("created_at"), pane_seconds))
-    mentions = (explode_labels(t, "window_start")
-                .groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("count")))
+    mentions = mentions_from_tagged(t, pane_seconds)
     if not eu_total:
         return mentions
     originals = t.groupBy("window_start").agg(F.count(F.lit(1)).alias("__n")) \

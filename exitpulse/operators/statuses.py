@@ -60,7 +60,11 @@ def build_tweet(statuses: DataFrame, keywords: DataFrame,
     originals = statuses.where(F.col("retweeted_status").isNull()).select(
         "status_id", "created_at", "text", "hashtags", "favorite_count",
         "is_favorited", "is_retweeted")
-    tagged = with_countries(originals, keywords, inline_limit=inline_limit)
+    return records_from_tagged(with_countries(originals, keywords, inline_limit=inline_limit))
+
+
+def records_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Store records from original posts that already carry ``countries``."""
     return tagged.select(
         "status_id",
         F.col("created_at").alias("received_at"),

@@ -15,7 +15,9 @@ from .. import schemas
 from ..functions.time import PANE_SECONDS, WINDOW_SECONDS, pane_index, pane_start
 from ..operators import leaderboards, mentions
 from ..operators.statuses import popularity_expr, resolve_retweets
-from ..plans.jobs import Workspace, append_tweets, mention_votes
+from ..operators.statuses import records_from_tagged, tweet_documents
+from ..operators.tagging import with_countries
+from ..plans.jobs import Workspace
 from ..sources import feed
 from ..session import is_local, local_path
 from ..sources.store import PartitionedTable, utc_day
@@ -204,9 +206,17 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
         b = batch_df.persist()
+        # Tag the batch's original posts once; votes and store records share it.
+        tagged = with_countries(
+            b.where(F.col("retweeted_status").isNull()).select(
+                "status_id", "created_at", "text", "hashtags", "favorite_count",
+                "is_favorited", "is_retweeted"), kw).drop("text", "hashtags").persist()
         try:
-            ws.votes.append(mention_votes(b, kw), f"m{batch_id}")
-            append_tweets(ws, b, kw, f"s{batch_id}")
+            votes = mentions.mentions_from_tagged(tagged).select(
+                "country", F.col("window_start").alias("ts"), "count",
+                F.lit(schemas.RAW).alias("granularity"))
+            ws.votes.append(votes, f"m{batch_id}")
+            ws.tweet_store.append(tweet_documents(records_from_tagged(tagged)), f"s{batch_id}")
             c = counts.write(b, batch_id)
             panes.write(b, batch_id)
             m = b.agg(F.max(pane_index(F.col("created_at")))).first()[0]
@@ -224,6 +234,7 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
                     views["users"].agg(F.count(F.lit(1)).alias("all_users")).show()
                     views["users"].orderBy(F.desc("tweet_count"), "user").show(20, truncate=False)
         finally:
+            tagged.unpersist()
             b.unpersist()
 
     src = read_stream(spark, source, schemas.STATUSES, max_files_per_trigger)
