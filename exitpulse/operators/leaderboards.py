@@ -110,7 +110,8 @@ def _pane_windows(pane: Column, panes_per_window: int) -> Column:
     return F.explode(F.sequence(pane + 1, pane + panes_per_window))
 
 
-def _piece_windows(level: int, block: Column, n: int, parent: int | None) -> Column:
+def _piece_windows(level: int, block: Column, n: int, parent: int | None,
+                   shared_parent: bool = False) -> Column:
     """Window ends (in pane units) whose canonical cover uses this piece.
 
     A window of ``n`` panes is covered by its whole blocks of the largest
@@ -125,12 +126,35 @@ def _piece_windows(level: int, block: Column, n: int, parent: int | None) -> Col
         return F.sequence(lo, hi)
     ps = F.floor(s / F.lit(parent)).cast("long") * F.lit(parent)
     left_hi = F.least(hi, ps + F.lit(parent - 1))
-    right_lo = F.greatest(lo, ps + F.lit(n + 1))
+    # A shared parent is counted whole only for the window ends whose own
+    # parent-sized block lies 1..(n/parent - 1) blocks after it.
+    right_lo = F.greatest(lo, ps + F.lit(n if shared_parent else n + 1))
     left = F.when(left_hi >= lo, F.sequence(lo, left_hi)).otherwise(F.array().cast("array<long>"))
     right = F.when(hi >= right_lo, F.sequence(right_lo, hi)).otherwise(F.array().cast("array<long>"))
     return F.concat(left, right)
 
 
+def _shared_top_blocks(top: DataFrame, size: int, n: int, k: int) -> DataFrame:
+    """Candidates from the largest blocks, shared by window ends of one block.
+
+    Every window ending in block E holds the blocks E-m+1 .. E-1 whole
+    (m = n / size). Their top k are merged once per E (at most k*(m-1)
+    candidates, ranked inside a hash aggregate) and the merged top k are
+    handed to the ``size`` window ends of E, instead of each block's list
+    going to every window that holds it.
+    """
+    m = n // size
+    per_end_block = (top.select(F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(m - 1)))
+                                .alias("E"), "tweet_id", "popularity")
+                     .groupBy("E", "tweet_id").agg(F.max("popularity").alias("popularity")))
+    best = per_end_block.groupBy("E").agg(F.slice(F.array_sort(F.collect_list(F.struct(
+        (-F.col("popularity")).alias("neg"), F.col("tweet_id").alias("tweet_id")))), 1, k).alias("top"))
+    rows = best.select("E", F.explode("top").alias("t"))
+    return rows.select(F.explode(F.sequence(F.col("E") * F.lit(size),
+                                            F.col("E") * F.lit(size) + F.lit(size - 1))).alias("we"),
+                       F.col("t.tweet_id").alias("tweet_id"), (-F.col("t.neg")).alias("popularity"))
+
+
 # Piece sizes (in panes) of the window cover: single panes, minutes, ten minutes.
 COVER_LEVELS = (1, 6, 60)
 
@@ -164,6 +188,8 @@ def popularity_history_from_panes(pane_rows: DataFrame, k: int = TOP_K, pane_sec
     n = window_seconds // pane_seconds
     pane_max = pane_rows.groupBy("pane", "tweet_id").agg(F.max("popularity").alias("popularity"))
     sizes = [lv for lv in levels if lv <= n]
+    top_size = sizes[-1]
+    share = len(sizes) > 1 and n % top_size == 0 and n // top_size >= 2
     parts = []
     for i, lv in enumerate(sizes):
         parent = sizes[i + 1] if i + 1 < len(sizes) else None
@@ -171,8 +197,13 @@ def popularity_history_from_panes(pane_rows: DataFrame, k: int = TOP_K, pane_sec
             pane_max.groupBy(F.floor(F.col("pane") / F.lit(lv)).cast("long").alias("pane"), "tweet_id")
             .agg(F.max("popularity").alias("popularity")))
         top = top_k_per_group(blocks, "pane", "tweet_id", _tweet_order(), k).drop("rank")
-        parts.append(top.select(F.explode(_piece_windows(lv, F.col("pane"), n, parent)).alias("we"),
-                                "tweet_id", "popularity"))
+        if share and parent is None:
+            parts.append(_shared_top_blocks(top, top_size, n, k))
+            continue
+        shared_parent = share and parent == top_size
+        parts.append(top.select(
+            F.explode(_piece_windows(lv, F.col("pane"), n, parent, shared_parent)).alias("we"),
+            "tweet_id", "popularity"))
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
