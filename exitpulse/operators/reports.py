@@ -167,3 +167,27 @@ REPORT_CENSUS_SQL = (
 
 STORE_TOTALS_SQL = ("SELECT (SELECT count(*) FROM report_data)::BIGINT AS report_rows, "
                     "(SELECT count(*) FROM tweet_store)::BIGINT AS tweet_rows")
+
+
+def country_totals(report: DataFrame, keywords: DataFrame, as_of=None) -> DataFrame:
+    """Whole-series vote totals per dictionary label from raw rows (up to
+    ``as_of`` when given), with each label's share of all votes; 0 for a
+    label without votes. The headline numbers behind the dashboard's chart."""
+    rows = report.where(F.col("granularity") == RAW)
+    if as_of is not None:
+        rows = rows.where(F.col("ts") <= as_timestamp(as_of))
+    sums = rows.groupBy("country").agg(F.sum("count").alias("votes"))
+    filled = labels(keywords).join(sums, "country", "left") \
+        .select("country", F.coalesce("votes", F.lit(0)).cast("long").alias("votes"))
+    total = F.sum("votes").over(Window.partitionBy(F.lit(0)))
+    # The window holds one row per dictionary label only.
+    return filled.select("country", "votes", F.when(total != 0, F.col("votes") / total)
+                         .otherwise(F.lit(0.0)).cast("double").alias("share"))
+
+
+COUNTRY_TOTALS_SQL = (
+    "WITH s AS (SELECT country, sum(count) AS v FROM report_data WHERE granularity = 'MILLISECOND' "
+    "GROUP BY country), l AS (SELECT DISTINCT country FROM country_keywords WHERE country IS NOT NULL), "
+    "f AS (SELECT l.country, coalesce(s.v, 0)::BIGINT AS votes FROM l LEFT JOIN s USING (country)) "
+    "SELECT country, votes, CASE WHEN sum(votes) OVER () <> 0 THEN votes / sum(votes) OVER () "
+    "ELSE 0.0 END AS share FROM f")

@@ -303,3 +303,8 @@ def rollup_incremental(spark: SparkSession, root: str, granularity: str = "HOUR"
 def rollup_merge(spark: SparkSession, root: str, as_of: str = D.AS_OF, tz: str = "UTC") -> DataFrame:
     r = Tables(spark, root).report_data()
     return rollup.rollup_merge(r, rollup.rollup_hourly(r, as_of, tz), "HOUR")
+
+
+def country_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.country_totals(t.report_data(), t.country_keywords())

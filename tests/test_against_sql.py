@@ -54,6 +54,7 @@ CASES = {
     "stacked_series": (reads.stacked_series, reports.STACKED_SERIES_SQL),
     "report_census": (reads.report_census, reports.REPORT_CENSUS_SQL),
     "store_totals": (reads.store_totals, reports.STORE_TOTALS_SQL),
+    "country_totals": (reads.country_totals, reports.COUNTRY_TOTALS_SQL),
     "rollup_hourly": (reads.rollup_hourly, rollup.ROLLUP_HOURLY_SQL),
     "rollup_daily": (reads.rollup_daily, rollup.ROLLUP_DAILY_SQL),
     "rollup_high_water": (reads.rollup_high_water, rollup.ROLLUP_HIGH_WATER_SQL),
