@@ -70,3 +70,10 @@ def labels(keywords: DataFrame) -> DataFrame:
 def supported_countries(keywords: DataFrame, union_label: str = UNION_LABEL) -> DataFrame:
     """Labels the dashboard charts: every label except the union itself."""
     return labels(keywords).where(F.col("country") != F.lit(union_label))
+
+
+# DuckDB statements stating what the dictionary queries compute (independent checks).
+KEYWORD_LIST_SQL = "SELECT keyword FROM country_keywords"
+
+SUPPORTED_COUNTRIES_SQL = ("SELECT DISTINCT country FROM country_keywords "
+                           "WHERE country IS NOT NULL AND country <> 'EU'")

@@ -2,12 +2,14 @@
 
 import pytest
 
-from exitpulse.operators import favorites, leaderboards, mentions, reports, rollup, statuses, tagging, tweets
+from exitpulse.operators import dictionary, favorites, leaderboards, mentions, reports, rollup, statuses, tagging, tweets
 from exitpulse.plans import jobs, reads, runs
 
 from .helpers import assert_same, duck
 
 CASES = {
+    "keyword_list": (reads.keyword_list, dictionary.KEYWORD_LIST_SQL),
+    "supported_countries": (reads.supported_countries, dictionary.SUPPORTED_COUNTRIES_SQL),
     "tag_countries": (reads.tag_countries, tagging.TAG_COUNTRIES_SQL),
     "track_filter": (reads.track_filter, tagging.TRACK_FILTER_SQL),
     "status_source": (reads.status_source, statuses.STATUS_SOURCE_SQL),
