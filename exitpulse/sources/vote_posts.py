@@ -33,9 +33,12 @@ def classify(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     known = labels(keywords).withColumnRenamed("country", "__label") \
         .withColumn("__known", F.lit(True))
     checked = entries.join(known, entries["v.country"] == known["__label"], "left")
+    # An entry exists when its position does (an empty list yields one row
+    # with no position); a NULL entry has neither a label nor a count.
+    entry = F.col("pos").isNotNull()
     bad = checked.groupBy("post_id").agg(
-        F.max(F.when(F.col("v").isNotNull() & (F.col("__known").isNull()), 1).otherwise(0)).alias("__unknown"),
-        F.max(F.when(F.col("v").isNotNull() & F.col("v.count").isNull(), 1).otherwise(0)).alias("__nullcount"))
+        F.max(F.when(entry & F.col("__known").isNull(), 1).otherwise(0)).alias("__unknown"),
+        F.max(F.when(entry & F.col("v.count").isNull(), 1).otherwise(0)).alias("__nullcount"))
     reason = (F.when(F.col("votes").isNull(), "no_votes")
               .when(F.col("__unknown") > 0, "unknown_label")
               .when(F.col("__nullcount") > 0, "missing_count"))

@@ -188,3 +188,22 @@ def test_stream_histories_equal_batch(spark, sf001):
     panes = sj.LeaderboardPanes(spark, f"{ws.root}/panes")
     assert spark_rows(panes.popularity_history()) == spark_rows(leaderboards.popularity_history(t.statuses()))
     assert spark_rows(panes.user_history()) == spark_rows(leaderboards.user_leaderboard_history(t.statuses()))
+
+
+def test_vote_posts_rules(spark):
+    from exitpulse.sources import vote_posts as vp
+    kw = spark.createDataFrame([("POLAND", "p"), ("SPAIN", "s")], schemas.COUNTRY_KEYWORDS)
+    t = dt.datetime(2025, 10, 20, 10, 0, 0, 500000)
+    posts = spark.createDataFrame([
+        (1, t, [("POLAND", 2), ("SPAIN", -1), ("POLAND", 5)]),   # later entry wins
+        (2, t, [("poland", 1)]),                                # label case matters
+        (3, t, [("SPAIN", None)]),                              # missing count
+        (4, t, []),                                             # accepted, no rows
+        (5, t, None),                                           # no list
+        (6, t, [None, ("SPAIN", 1)]),                           # NULL entry
+        (1, t, [("POLAND", 2), ("SPAIN", -1), ("POLAND", 5)]),   # repeated post
+    ], schemas.VOTE_POSTS)
+    c = vp.classify(posts, kw)
+    rows = sorted((r["post_id"], r["country"], r["count"], r["ts"]) for r in vp.vote_rows(c).collect())
+    assert rows == [(1, "POLAND", 5, dt.datetime(2025, 10, 20, 10)), (1, "SPAIN", -1, dt.datetime(2025, 10, 20, 10))]
+    assert sorted(r["post_id"] for r in vp.quarantine(c).collect()) == [2, 3, 5, 6]
