@@ -82,6 +82,21 @@ def _valid(obj: Column) -> Column:
             & (obj.getField("id_str").isNull() | obj.getField("id_str").rlike(_DIGITS)))
 
 
+# String fields whose JSON type the declared schema cannot enforce (Spark's
+# reader turns any scalar into text for a string field); checked on the
+# payload parsed as a VARIANT.
+STRING_PATHS = ("$.text", "$.user.name", "$.retweeted_status.text", "$.retweeted_status.user.name")
+
+
+def _strings_typed(payload: Column) -> Column:
+    v = F.try_parse_json(payload)
+    ok = F.lit(True)
+    for path in STRING_PATHS:
+        t = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        ok = ok & (t.isNull() | t.isin("STRING", "VOID"))
+    return ok
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse payloads; adds ``status`` (the typed row, NULL when rejected) and ``reason``."""
     p = F.col("payload")
@@ -93,6 +108,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(p.isNull() | (F.trim(p) == ""), "empty")
               .when(~F.trim(p).startswith("{"), "not_an_object")
               .when(obj.getField("_corrupt_record").isNotNull(), "malformed_or_mistyped")
+              .when(~_strings_typed(p), "mistyped")
               .when(obj.getField("limit").isNotNull() | obj.getField("delete").isNotNull(), "control")
               .when(obj.getField("created_at").isNull(), "missing_created_at")
               .when(parse_created_at(obj.getField("created_at")).isNull(), "bad_created_at")

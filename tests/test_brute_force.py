@@ -47,7 +47,7 @@ def _status(o):
         if not isinstance(sid, int) or isinstance(sid, bool):
             return None
     for key, kind in (("favorite_count", "int"), ("retweet_count", "int"), ("favorited", "bool"),
-                      ("retweeted", "bool"), ("id", "int")):
+                      ("retweeted", "bool"), ("id", "int"), ("text", "str")):
         if not _typed(o.get(key), kind):
             return None
     when = dt.datetime.strptime(ca[4:], "%b %d %H:%M:%S %z %Y").astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -57,9 +57,9 @@ def _status(o):
         tags = [h.get("text") for h in ent["hashtags"]]
     user = o.get("user")
     name = user.get("name") if isinstance(user, dict) else None
+    if not _typed(name, "str"):
+        return None
     text = o.get("text")
-    if text is not None and not isinstance(text, str):
-        text = json.dumps(text)
     return (sid, when, text, tags, name, o.get("favorite_count"), o.get("retweet_count"),
             o.get("favorited"), o.get("retweeted"))
 

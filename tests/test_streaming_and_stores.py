@@ -147,7 +147,8 @@ def test_feed_parsing(spark):
     msgs = [(0, good), (1, '{"limit": {"track": 5}}'), (2, '{"delete": {"status": {"id": 1}}}'),
             (3, '{"created_at": "Mon Oct 20 01:55:41 +0000 2025", "id": 5'), (4, ""), (5, None),
             (6, '{"created_at": "Mon Oct 20 01:55:41 +0000 2025", "id": 6, "favorite_count": "5"}'),
-            (7, '{"id": 8, "text": "no time"}'), (8, good)]
+            (7, '{"id": 8, "text": "no time"}'), (8, good),
+            (9, '{"created_at": "Mon Oct 20 01:55:41 +0000 2025", "id": 9, "text": 12}')]
     now = dt.datetime(2025, 10, 20, 2)
     df = spark.createDataFrame([(o, now, p) for o, p in msgs], schemas.STATUS_MESSAGES)
     parsed = feed.parse_messages(df)
@@ -159,7 +160,7 @@ def test_feed_parsing(spark):
     assert r["created_at"] == dt.datetime(2025, 10, 20, 1, 55, 41)
     assert r["retweeted_status"]["status_id"] == 7 and r["retweeted_status"]["user_name"] == "B"
     bad = {x["msg_offset"]: x["reason"] for x in feed.rejected(parsed).collect()}
-    assert set(bad) == {1, 2, 3, 4, 5, 6, 7}
+    assert set(bad) == {1, 2, 3, 4, 5, 6, 7, 9}
 
 
 def test_batch_plans_stay_in_the_jvm(spark, sf001):
