@@ -40,7 +40,7 @@ PAYLOAD = T.StructType(list(_CORE) + [
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
-# Twitter's created_at form, e.g. "Mon Oct 20 01:55:41 +0000 2025". Spark
+# The feed's created_at form, e.g. "Mon Oct 20 01:55:41 +0000 2025". Spark
 # parses the part after the day name; the day name is checked by pattern.
 CREATED_AT_RE = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
                  r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "

@@ -69,7 +69,7 @@ def _ms(spark, millis, fn, tz):
     return df.select(epoch_millis(fn(F.col("ts"), tz))).first()[0]
 
 
-def test_time_bucket_reference_cases(spark):
+def test_time_bucket_known_cases(spark):
     assert _ms(spark, 1514775845000, hour_start, "Europe/Warsaw") == 1514775600000
     assert _ms(spark, 1514775845000, day_start, "Europe/Warsaw") == 1514761200000
     assert _ms(spark, 1514775845000, day_start, "UTC") == 1514764800000
