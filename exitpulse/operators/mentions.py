@@ -120,11 +120,18 @@ def traffic_stats(statuses: DataFrame, keywords: DataFrame, pane_seconds: int =
     max = largest pane count. Computed from the non-empty panes only: the
     number of empty panes follows from the span, so nothing is zero-filled.
     """
-    step = pane_seconds * MICROS_PER_SECOND
     per_pane = country_mentions(statuses, keywords, pane_seconds, inline_limit=inline_limit)
     last = statuses.agg(F.max(F.unix_micros(pane_start(F.col("created_at"), pane_seconds)))).first()[0]
-    if last is None:
-        last = 0
+    return traffic_from_panes(per_pane, last, pane_seconds)
+
+
+def traffic_from_panes(per_pane: DataFrame, last_pane_micros: int | None,
+                       pane_seconds: int = PANE_SECONDS) -> DataFrame:
+    """Traffic statistics from (window_start, country, count) pane counts and
+    the start (epoch microseconds) of the last pane holding any post. Serves
+    the streaming job too, over its per-batch mention partials."""
+    step = pane_seconds * MICROS_PER_SECOND
+    last = last_pane_micros or 0
     stats = per_pane.groupBy(F.col("country").alias("key")).agg(
         F.min("window_start").alias("__first"), F.sum("count").alias("__total"),
         F.max("count").alias("max"))

@@ -21,11 +21,14 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "exitpulse",
                   shuffle_partitions: int | None = None,
+                  max_partition_bytes: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster leave ``master`` as None so spark-submit decides, and size
-    ``shuffle_partitions`` so one shuffle partition holds roughly 128-256 MB.
+    ``shuffle_partitions`` so one shuffle partition holds roughly 128-256 MB
+    (adaptive execution coalesces the surplus); ``max_partition_bytes``
+    (e.g. "256m") sets the size of a scan split.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "exitpulse",
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = str(max_partition_bytes)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

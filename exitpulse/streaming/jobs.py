@@ -86,6 +86,11 @@ class MentionPartials:
         return (self.table.raw().groupBy("window_start", "country")
                 .agg(F.sum("count").cast("long").alias("count")))
 
+    def traffic_stats(self, last_pane_micros: int) -> DataFrame:
+        """Running traffic statistics per label from the partials so far;
+        ``last_pane_micros`` is the start of the newest pane the stream saw."""
+        return mentions.traffic_from_panes(self.totals(), last_pane_micros)
+
 
 def stream_mentions(spark: SparkSession, source: str, keywords: DataFrame, out: str,
                     checkpoint: str, trigger: dict | None = None,

@@ -208,3 +208,15 @@ def test_vote_posts_rules(spark):
     rows = sorted((r["post_id"], r["country"], r["count"], r["ts"]) for r in vp.vote_rows(c).collect())
     assert rows == [(1, "POLAND", 5, dt.datetime(2025, 10, 20, 10)), (1, "SPAIN", -1, dt.datetime(2025, 10, 20, 10))]
     assert sorted(r["post_id"] for r in vp.quarantine(c).collect()) == [2, 3, 5, 6]
+
+
+def test_stream_traffic_equals_batch(spark, sf001):
+    t = Tables(spark, sf001)
+    run = new_run_dir(spark, "test-traffic")
+    q, partials = sj.stream_mentions(spark, t.path("statuses"), t.country_keywords(), f"{run}/out",
+                                     f"{run}/_cp", trigger={"availableNow": True})
+    sj.run_to_end(q)
+    last = t.statuses().agg(F.max(F.unix_micros(
+        F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 10) * 10)))).first()[0]
+    assert spark_rows(partials.traffic_stats(last)) == spark_rows(
+        mentions.traffic_stats(t.statuses(), t.country_keywords()))
