@@ -133,6 +133,17 @@ def _fragments(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             .select("set_id", "n", "text").mapInPandas(run, "set_id long, fragment int, n long, grams array<long>"))
 
 
+def _similar(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` that are links; n-grams are read again only for documents that occur in a pair."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = holders.join(used, "set_id", "left_semi").dropDuplicates(["doc_id"])
+    fragments = staged(_fragments(docs, wanted, words))
+    release(docs.sparkSession)
+    links = staged(count_overlaps(pairs, fragments, percent))
+    release(docs.sparkSession)
+    return links
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word n-grams have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -157,10 +168,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     first = staged(shared.filter("set_id != lead_id").filter(_possible("", "lead_", percent)).select(*pair("set_id", "lead_id")).distinct())
     holders = rows.filter("set_id is not null").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
-    wanted = holders.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["doc_id"])
-    fragments = staged(_fragments(docs, wanted, words))
-    release(spark)
-    links = staged(count_overlaps(first, fragments, percent))
+    links = _similar(docs, holders, first, words, percent)
     groups = components(links)
     # What is left: sets outside the group of the n-gram's lead, against all sets of other groups.
     grouped = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -169,11 +177,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      .select("gram", "set_id", "n", "pos", F.coalesce("component", "set_id").alias("grp"),
                              F.coalesce("lead_group", "lead_id").alias("lead_grp")))
     outside = grouped.filter("grp != lead_grp").select("gram", *[F.col(c).alias(f"o_{c}") for c in ("set_id", "n", "pos", "grp")])
-    second = (outside.join(grouped, "gram")
+    second = staged(outside.join(grouped, "gram")
               .filter((F.col("o_grp") != F.col("grp")) & _possible("o_", "", percent))
               .select(*pair("o_set_id", "set_id")).distinct().join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(count_overlaps(staged(second), fragments, percent))
-    groups = components(links)
+    if not second.isEmpty():
+        links = links.unionByName(_similar(docs, holders, second, words, percent))
+        groups = components(links)
     smallest = (holders.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("grp")))
     named = smallest.groupBy("grp").agg(F.min("doc_id").alias("component_id"))
