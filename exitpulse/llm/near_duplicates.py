@@ -10,6 +10,10 @@ Equal sets count as one. Where many sets share such an n-gram, each is first
 compared with the set that has the fewest rarer ones, which joins the bulk of a
 group of copies at once; after that only sets of different groups meet. No
 link between different texts is lost, and no group is written out as pairs.
+
+Two exact bounds spare most counting. Every n-gram flips one bit of its set's
+sketch, so two sets differ in at least as many n-grams as their sketches in bits;
+and a pair whose first fragment already misses too many is dropped there.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from .words import mix, slices, split_words, stream, windows
 #: Frequent n-grams that the global order puts last; their number is the size of the broadcast.
 FREQUENT = 1 << 17
 FRAGMENTS = 8
+#: 64-bit numbers in a parity sketch.
+SKETCH = 16
 
 
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,23 +82,26 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: pd.DataFram
             first = np.concatenate([[0], np.cumsum(n)])
             some = n > 0
             ids = np.zeros(len(pdf), np.uint64)
+            none = np.zeros(0, np.int64)
             if len(h):
                 ids[some] = mix(np.add.reduceat(mix(h + np.uint64(7)), first[:-1][some]) ^ n[some].astype(np.uint64))
                 at = np.minimum(np.searchsorted(known, h), max(len(known) - 1, 0))
                 often = np.where(known[at] == h, count[at], 0) if len(known) else np.zeros(len(h), np.int64)
-                h = h[np.lexsort((h, often, doc))].view(np.int64)
+                front_first = h[np.lexsort((h, often, doc))].view(np.int64)
+            bits = np.bincount(doc * 64 * SKETCH + (h >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=len(pdf) * 64 * SKETCH)
+            sketch = np.packbits((bits & 1).astype(np.uint8).reshape(len(pdf), -1), axis=1).view(np.int64)
             # A partner shares at least percent / 100 of this set, so one of the others' complement plus one.
             front = n - (percent * n + 99) // 100 + 1
             keys = []
             for i, (s, a, f, m) in enumerate(zip(ids.tolist(), first[:-1].tolist(), front.tolist(), n.tolist(), strict=True)):
                 # Rows with one set need its n-grams once per task.
-                keys.append(h[a:a + f] if m and s not in seen else h[:0])
+                keys.append(front_first[a:a + f] if m and s not in seen else none)
                 seen.add(s)
             yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "set_id": pd.array(ids.view(np.int64), "Int64"),
-                                "n": n, "front": keys}).assign(set_id=lambda d: d["set_id"].where(d["n"] > 0))
+                                "n": n, "front": keys, "sketch": list(sketch)}).assign(set_id=lambda d: d["set_id"].where(d["n"] > 0))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        run, "doc_id long, set_id long, n long, front array<long>")
+        run, "doc_id long, set_id long, n long, front array<long>, sketch array<long>")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -102,35 +111,57 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (most * 100 >= (n + m - most) * percent)
 
 
+def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
+    return common * 100 >= (n + m - common) * percent
+
+
 def count_overlaps(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets that are similar enough.
+    """The pairs (``a``, ``n_a``, ``b``, ``n_b``: set ids and sizes) that are similar enough.
 
-    ``fragments`` holds each set in parts: ``set_id``, ``fragment``, ``n`` (of
-    the whole set) and ``grams``. Overlaps are counted part by part and summed.
+    ``fragments`` holds each set in parts: ``set_id``, ``fragment`` and
+    ``grams``. Overlaps are counted part by part and summed; a pair that can't
+    reach the similarity after fragment 0 goes no further.
     """
-    left = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common")))
-    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    return total.filter(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
+    n, m = F.col("n_a"), F.col("n_b")
+
+    def partial(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+        left = parts.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+        right = parts.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+        both = pairs.join(left, "a").join(right, ["b", "fragment"])
+        return both.select(*pairs.columns, F.size(F.array_intersect("grams_a", "grams_b")).alias("common"),
+                           F.size("grams_a").alias("part_a"), F.size("grams_b").alias("part_b"))
+
+    begun = partial(pairs, fragments.filter("fragment = 0"))
+    most = F.col("common") + F.least(n - F.col("part_a"), m - F.col("part_b"))
+    left = staged(begun.filter(_enough(most, n, m, percent)).select(*pairs.columns, F.col("common").alias("before")))
+    rest = partial(left, fragments.filter("fragment > 0")).groupBy("a", "b").agg(F.sum("common").alias("after"))
+    return (left.join(rest, ["a", "b"], "left")
+            .filter(_enough(F.col("before") + F.coalesce("after", F.lit(0)), n, m, percent)).select("a", "b"))
+
+
+def _maybe_similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sketches differ in more bits than similar sets may in n-grams."""
+    sketches = rows.filter(F.size("front") > 0).select("set_id", "sketch").dropDuplicates(["set_id"])
+    both = (pairs.join(sketches.select(F.col("set_id").alias("a"), F.col("sketch").alias("x")), "a")
+            .join(sketches.select(F.col("set_id").alias("b"), F.col("sketch").alias("y")), "b"))
+    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    # Of n + m n-grams in all, the common ones count twice.
+    return both.filter(_enough(F.floor((F.col("n_a") + F.col("n_b") - differ) / 2), F.col("n_a"), F.col("n_b"), percent)).select(*pairs.columns)
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """N-gram sets, cut along the order of their hashes, of the documents in ``wanted`` (doc_id, set_id, n)."""
+    """N-gram sets, cut along the order of their hashes, of the documents in ``wanted`` (doc_id, set_id)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in slices(batches):
             doc, h = shingle_sets(pdf["text"].tolist(), words)
             part = doc * FRAGMENTS + (h >> np.uint64(64 - FRAGMENTS.bit_length() + 1)).astype(np.int64)
-            edge = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
-            which = part[edge[:-1]] if len(part) else part
-            owner = which // FRAGMENTS
+            edge = np.searchsorted(part, np.arange(len(pdf) * FRAGMENTS + 1)).tolist()
             h = h.view(np.int64)
-            yield pd.DataFrame({"set_id": pdf["set_id"].to_numpy()[owner], "fragment": which % FRAGMENTS, "n": pdf["n"].to_numpy()[owner],
-                                "grams": [h[a:b] for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True)][:len(which)]})
+            yield pd.DataFrame({"set_id": np.repeat(pdf["set_id"].to_numpy(), FRAGMENTS), "fragment": np.tile(np.arange(FRAGMENTS), len(pdf)),
+                                "grams": [h[a:b] for a, b in zip(edge, edge[1:], strict=False)]})
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-            .select("set_id", "n", "text").mapInPandas(run, "set_id long, fragment int, n long, grams array<long>"))
+            .select("set_id", "text").mapInPandas(run, "set_id long, fragment int, grams array<long>"))
 
 
 def _similar(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -165,10 +196,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     .filter("other != least").select("gram", "set_id", "n", "pos", F.col("lead.set_id").alias("lead_id"),
                                                      F.col("lead.n").alias("lead_n"), F.col("lead.pos").alias("lead_pos")).distinct())
     release(spark)
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    first = staged(shared.filter("set_id != lead_id").filter(_possible("", "lead_", percent)).select(*pair("set_id", "lead_id")).distinct())
+
+    def pair(x: str, n: str, y: str, m: str) -> list[Column]:
+        one, two = (F.struct(F.col(i).alias("id"), F.col(k).alias("n")) for i, k in ((x, n), (y, m)))
+        low, high = F.least(one, two), F.greatest(one, two)
+        return [low["id"].alias("a"), low["n"].alias("n_a"), high["id"].alias("b"), high["n"].alias("n_b")]
+
+    first = staged(shared.filter("set_id != lead_id").filter(_possible("", "lead_", percent))
+                   .select(*pair("set_id", "n", "lead_id", "lead_n")).distinct())
     holders = rows.filter("set_id is not null").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
-    links = _similar(docs, holders, first, words, percent)
+    links = _similar(docs, holders, staged(_maybe_similar(first, rows, percent)), words, percent)
     groups = components(links)
     # What is left: sets outside the group of the n-gram's lead, against all sets of other groups.
     grouped = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -179,7 +216,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     outside = grouped.filter("grp != lead_grp").select("gram", *[F.col(c).alias(f"o_{c}") for c in ("set_id", "n", "pos", "grp")])
     second = staged(outside.join(grouped, "gram")
               .filter((F.col("o_grp") != F.col("grp")) & _possible("o_", "", percent))
-              .select(*pair("o_set_id", "set_id")).distinct().join(first, ["a", "b"], "left_anti"))
+              .select(*pair("o_set_id", "o_n", "set_id", "n")).distinct().join(first, ["a", "b"], "left_anti"))
+    second = staged(_maybe_similar(second, rows, percent))
     if not second.isEmpty():
         links = links.unionByName(_similar(docs, holders, second, words, percent))
         groups = components(links)
