@@ -57,6 +57,8 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def codewords(n: int, seed: int = 11) -> np.ndarray:
     """Signs per language: all different splits for up to six languages, else the best-spread of seeded random codes."""
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= 6:
         places = [[1 if i == 0 or not (split >> (i - 1)) & 1 else -1 for i in range(n)] for split in range(1, 2 ** max(n - 1, 0))]
         return np.array(places, float).reshape(-1, n).T

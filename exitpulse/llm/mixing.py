@@ -20,7 +20,7 @@ from .staging import staged, table, word_count
 
 BLOCK_WORDS = 64
 #: Documents per shard, on average.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 2_000
 
 
 def apportion(parts: DataFrame, by: list[str], seats: str, weight: str, order: str) -> DataFrame:

@@ -30,7 +30,7 @@ from .staging import release, small_batches, staged, table
 from .words import mix, slices, split_words, stream, windows
 
 #: Frequent n-grams that the global order puts last; their number is the size of the broadcast.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 18
 FRAGMENTS = 8
 #: 64-bit numbers in a parity sketch.
 SKETCH = 16
@@ -62,7 +62,7 @@ def frequent_shingles(docs: DataFrame, words: int, most: int = FREQUENT) -> pd.D
         for pdf in slices(batches):
             _, h = shingle_sets(pdf["text"].tolist(), words)
             h, n = np.unique(h, return_counts=True)
-            yield pd.DataFrame({"h": h[n > 2].view(np.int64), "n": n[n > 2]})
+            yield pd.DataFrame({"h": h[n > 1].view(np.int64), "n": n[n > 1]})
 
     return (docs.select("text").mapInPandas(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "h").limit(most).toPandas())
