@@ -1,8 +1,7 @@
 """The country dictionary: (country, keyword) pairs.
 
-The dictionary is a small dimension that callers may replace. Operators that
-compile it into column expressions collect it to the driver only after
-checking its size (:func:`load_dictionary`).
+The dictionary is a small fixed dimension that callers may replace. Operators
+compile it into column expressions (:func:`load_dictionary`).
 """
 
 from __future__ import annotations
@@ -16,14 +15,6 @@ from ..functions.text import fold_py
 
 UNION_LABEL = "EU"
 
-# Largest dictionary compiled into per-row expressions; a larger one is
-# matched by an equi-join on substrings instead (see operators.tagging).
-INLINE_KEYWORD_LIMIT = 2000
-
-
-class DictionaryTooLarge(ValueError):
-    pass
-
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -36,15 +27,13 @@ class Dictionary:
         return tuple(sorted({k for _, ks in self.keywords for k in ks}))
 
 
-def load_dictionary(keywords: DataFrame, limit: int = INLINE_KEYWORD_LIMIT) -> Dictionary:
-    """Collect the dictionary, refusing more than ``limit`` rows.
+def load_dictionary(keywords: DataFrame) -> Dictionary:
+    """Collect the dictionary, a fixed table of a few dozen rows.
 
     Empty and NULL keywords are dropped (they match nothing); keywords are
     case-folded; a label with no usable keyword still counts as a label.
     """
-    rows = keywords.select("country", "keyword").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise DictionaryTooLarge(f"dictionary has more than {limit} rows")
+    rows = keywords.select("country", "keyword").collect()
     by_label: dict[str, set[str]] = {}
     for r in rows:
         if r["country"] is None:

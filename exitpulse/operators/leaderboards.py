@@ -148,7 +148,7 @@ def _shared_top_blocks(top: DataFrame, size: int, n: int, k: int) -> DataFrame:
                                 .alias("E"), "tweet_id", "popularity")
                      .groupBy("E", "tweet_id").agg(F.max("popularity").alias("popularity")))
     best = per_end_block.groupBy("E").agg(F.slice(F.array_sort(F.collect_list(F.struct(
-        (-F.col("popularity")).alias("neg"), F.col("tweet_id").alias("tweet_id")))), 1, k).alias("top"))
+        F.col("popularity").isNull().alias("none"), (-F.col("popularity")).alias("neg"), F.col("tweet_id").alias("tweet_id")))), 1, k).alias("top"))
     rows = best.select("E", F.explode("top").alias("t"))
     return rows.select(F.explode(F.sequence(F.col("E") * F.lit(size),
                                             F.col("E") * F.lit(size) + F.lit(size - 1))).alias("we"),
@@ -211,7 +211,7 @@ def popularity_history_from_panes(pane_rows: DataFrame, k: int = TOP_K, pane_sec
     # At most k * pieces candidates per window: rank them inside one hash
     # aggregate instead of sorting all windows' candidates.
     best = per_window.groupBy("we").agg(F.slice(F.array_sort(F.collect_list(F.struct(
-        (-F.col("popularity")).alias("neg"), F.col("tweet_id").alias("tweet_id")))), 1, k).alias("top"))
+        F.col("popularity").isNull().alias("none"), (-F.col("popularity")).alias("neg"), F.col("tweet_id").alias("tweet_id")))), 1, k).alias("top"))
     ranked = best.select("we", F.posexplode("top").alias("pos", "t")).select(
         "we", (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.tweet_id").alias("tweet_id"),
         (-F.col("t.neg")).alias("popularity"))

@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import PANE_SECONDS, MICROS_PER_SECOND, hour_start, pane_start
-from .dictionary import INLINE_KEYWORD_LIMIT, UNION_LABEL, supported_countries
+from .dictionary import UNION_LABEL, supported_countries
 from .tagging import with_countries
 
 
-def tagged_originals(statuses: DataFrame, keywords: DataFrame,
-                     inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+def tagged_originals(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Original posts (repeats kept) with created_at and their matched labels."""
     originals = statuses.where(F.col("retweeted_status").isNull()) \
         .select("created_at", "text", "hashtags")
-    return with_countries(originals, keywords, inline_limit=inline_limit) \
+    return with_countries(originals, keywords) \
         .select("created_at", "countries")
 
 
@@ -44,15 +43,14 @@ def mentions_from_tagged(tagged: DataFrame, pane_seconds: int = PANE_SECONDS) ->
 
 def country_mentions(statuses: DataFrame, keywords: DataFrame,
                      pane_seconds: int = PANE_SECONDS, eu_total: bool = False,
-                     union_label: str = UNION_LABEL,
-                     inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+                     union_label: str = UNION_LABEL) -> DataFrame:
     """Original posts per label in each epoch-aligned pane (default 10 s).
 
     A post counts once for each label it matches. With ``eu_total`` the union
     label additionally counts every original post in the pane (the formula as
     first written, in which a post tagged with the union counts twice).
     """
-    t = tagged_originals(statuses, keywords, inline_limit) \
+    t = tagged_originals(statuses, keywords) \
         .withColumn("window_start", pane_start(F.col("created_at"), pane_seconds))
     mentions = mentions_from_tagged(t, pane_seconds)
     if not eu_total:
@@ -66,14 +64,13 @@ def country_mentions(statuses: DataFrame, keywords: DataFrame,
 
 
 def hourly_mentions(statuses: DataFrame, keywords: DataFrame, tz: str = "UTC",
-                    union_label: str = UNION_LABEL,
-                    inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+                    union_label: str = UNION_LABEL) -> DataFrame:
     """Original posts mentioning each charted country per local hour (union left out).
 
     The restriction to charted labels is a semi-join; adaptive execution
     broadcasts the label side once its measured size is known to be small.
     """
-    t = tagged_originals(statuses, keywords, inline_limit)
+    t = tagged_originals(statuses, keywords)
     counts = (explode_labels(t.withColumn("hour", hour_start(F.col("created_at"), tz)), "hour")
               .where(F.col("country") != F.lit(union_label))
               .groupBy("country", "hour").agg(F.count(F.lit(1)).alias("mentions")))
@@ -111,8 +108,7 @@ def batch_counts(statuses: DataFrame, pane_seconds: int = PANE_SECONDS) -> DataF
             .select("window_start", F.coalesce("statuses", F.lit(0)).cast("long").alias("statuses")))
 
 
-def traffic_stats(statuses: DataFrame, keywords: DataFrame, pane_seconds: int = PANE_SECONDS,
-                  inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+def traffic_stats(statuses: DataFrame, keywords: DataFrame, pane_seconds: int = PANE_SECONDS) -> DataFrame:
     """Running traffic statistics per label, over panes from the label's first
     non-empty pane through the last pane holding any post.
 
@@ -120,7 +116,7 @@ def traffic_stats(statuses: DataFrame, keywords: DataFrame, pane_seconds: int =
     max = largest pane count. Computed from the non-empty panes only: the
     number of empty panes follows from the span, so nothing is zero-filled.
     """
-    per_pane = country_mentions(statuses, keywords, pane_seconds, inline_limit=inline_limit)
+    per_pane = country_mentions(statuses, keywords, pane_seconds)
     last = statuses.agg(F.max(F.unix_micros(pane_start(F.col("created_at"), pane_seconds)))).first()[0]
     return traffic_from_panes(per_pane, last, pane_seconds)
 

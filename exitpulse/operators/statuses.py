@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import STATUS_FIELDS
-from .dictionary import INLINE_KEYWORD_LIMIT
 from .tagging import empty_to_null, with_countries
 
 
@@ -53,14 +52,13 @@ def gated_favorites(fav: Column, favorited: Column, retweeted: Column) -> Column
     return F.when(flag, fav).otherwise(F.lit(0)).cast("int")
 
 
-def build_tweet(statuses: DataFrame, keywords: DataFrame,
-                inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+def build_tweet(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Compact store records of original posts (repeats kept); countries
     sorted, an empty array when none."""
     originals = statuses.where(F.col("retweeted_status").isNull()).select(
         "status_id", "created_at", "text", "hashtags", "favorite_count",
         "is_favorited", "is_retweeted")
-    return records_from_tagged(with_countries(originals, keywords, inline_limit=inline_limit))
+    return records_from_tagged(with_countries(originals, keywords))
 
 
 def records_from_tagged(tagged: DataFrame) -> DataFrame:

@@ -4,11 +4,8 @@ A label matches a post when one of its keywords is a case-insensitive
 substring of the post's text, or of its hashtags joined with ','. There are no
 word boundaries, so a keyword containing another label's keyword tags both.
 
-Small dictionaries (the normal case: a few dozen keywords) are compiled into
-one ``contains`` test per keyword, evaluated inside whole-stage codegen with
-no shuffle. A dictionary above the inline limit is matched by an equi-join of
-distinct haystack substrings against the keywords, which scales with both
-sides and broadcasts nothing.
+The dictionary is a small fixed table. It is compiled into one ``contains``
+test per keyword, evaluated inside whole-stage codegen with no shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold, joined_hashtags
-from .dictionary import INLINE_KEYWORD_LIMIT, Dictionary, DictionaryTooLarge, load_dictionary
+from .dictionary import Dictionary, load_dictionary
 
 _TEXT = "__fold_text"
 _TAGS = "__fold_tags"
@@ -29,7 +26,9 @@ def _label_condition(keywords: tuple[str, ...], text: Column, tags: Column) -> C
     tests = [text.contains(F.lit(k)) | tags.contains(F.lit(k)) for k in keywords]
     if not tests:
         return None
-    return reduce(lambda a, b: a | b, tests)
+    while len(tests) > 1:  # in pairs, so that the expression stays shallow
+        tests = [reduce(lambda a, b: a | b, tests[i:i + 2]) for i in range(0, len(tests), 2)]
+    return tests[0]
 
 
 def countries_expr(d: Dictionary, text: Column, tags: Column) -> Column:
@@ -47,13 +46,9 @@ def countries_expr(d: Dictionary, text: Column, tags: Column) -> Column:
 
 
 def with_countries(statuses: DataFrame, keywords: DataFrame, out: str = "countries",
-                   text_col: str = "text", hashtags_col: str = "hashtags",
-                   inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+                   text_col: str = "text", hashtags_col: str = "hashtags") -> DataFrame:
     """Add ``out``: the sorted distinct labels a row matches, an empty array when none."""
-    try:
-        d = load_dictionary(keywords, inline_limit)
-    except DictionaryTooLarge:
-        return _with_countries_join(statuses, keywords, out, text_col, hashtags_col)
+    d = load_dictionary(keywords)
     # Fold once into helper columns; the per-keyword tests then read them
     # (the optimizer keeps the fold in its own projection because it is
     # referenced many times).
@@ -62,88 +57,38 @@ def with_countries(statuses: DataFrame, keywords: DataFrame, out: str = "countri
     return folded.withColumn(out, countries_expr(d, F.col(_TEXT), F.col(_TAGS))).drop(_TEXT, _TAGS)
 
 
-def _with_countries_join(statuses: DataFrame, keywords: DataFrame, out: str,
-                         text_col: str, hashtags_col: str) -> DataFrame:
-    """Large-dictionary path: join distinct haystack substrings with keywords.
-
-    Each distinct folded haystack (text and joined hashtags separately) is cut
-    into its substrings of every keyword length, equi-joined with the folded
-    keywords, and the matched labels are joined back on the haystack value.
-    """
-    kw = (keywords.where(F.col("keyword").isNotNull() & F.col("country").isNotNull())
-          .select("country", fold(F.col("keyword")).alias("kw"))
-          .where(F.length("kw") > 0).distinct())
-    lengths = [r[0] for r in kw.select(F.length("kw")).distinct().collect()]
-    base = statuses.withColumn(_TEXT, fold(F.col(text_col))) \
-        .withColumn(_TAGS, fold(joined_hashtags(F.col(hashtags_col))))
-
-    def matched(col: str, name: str) -> DataFrame:
-        hay = base.select(F.col(col).alias("hay")).where(F.col("hay").isNotNull()).distinct()
-        parts = []
-        for n in lengths:
-            parts.append(hay.where(F.length("hay") >= n).select(
-                "hay", F.explode(F.sequence(F.lit(1), F.length("hay") - n + 1)).alias("pos"),
-                F.lit(n).alias("n")))
-        if not parts:
-            return hay.select("hay", F.array().cast("array<string>").alias(name)).limit(0)
-        subs = reduce(DataFrame.unionByName, parts).select(
-            "hay", F.expr("substring(hay, pos, n)").alias("kw"))
-        return (subs.join(kw, "kw").groupBy("hay")
-                .agg(F.collect_set("country").alias(name)))
-
-    t = matched(_TEXT, "__c_text").withColumnRenamed("hay", _TEXT)
-    g = matched(_TAGS, "__c_tags").withColumnRenamed("hay", _TAGS)
-    joined = base.join(t, _TEXT, "left").join(g, _TAGS, "left")
-    merged = F.array_sort(F.array_distinct(F.concat(
-        F.coalesce("__c_text", F.array().cast("array<string>")),
-        F.coalesce("__c_tags", F.array().cast("array<string>")))))
-    return joined.withColumn(out, merged).drop(_TEXT, _TAGS, "__c_text", "__c_tags")
-
-
 def empty_to_null(arr: Column) -> Column:
     """An empty array becomes NULL; a non-empty one is kept."""
     return F.when(F.size(arr) > 0, arr)
 
 
-def tag_countries(statuses: DataFrame, keywords: DataFrame,
-                  inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+def tag_countries(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per post: status_id and its matched labels (NULL when none).
 
     A retweet is tagged on its own text and hashtags.
     """
-    tagged = with_countries(statuses.select("status_id", "text", "hashtags"), keywords,
-                            inline_limit=inline_limit)
+    tagged = with_countries(statuses.select("status_id", "text", "hashtags"), keywords)
     return tagged.select("status_id", empty_to_null(F.col("countries")).alias("countries"))
 
 
 # Separators for whole-term matching: anything that is not a Unicode letter or
-# digit. Underscore is a separator too.
-_NON_TERM = r"[^\p{L}\p{N}]+"
+# decimal digit. Underscore is a separator too.
+_NON_TERM = r"[^\p{L}\p{Nd}]+"
 
 
-def track_filter(statuses: DataFrame, keywords: DataFrame,
-                 inline_limit: int = INLINE_KEYWORD_LIMIT) -> DataFrame:
+def track_filter(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
     """Keep posts that carry a dictionary keyword as a whole term.
 
     Terms are maximal runs of letters and digits in the text, plus every
     hashtag taken whole; a term equal to a keyword ignoring case admits the
-    post. The keyword set is small and compiled into an ``arrays_overlap``
-    literal, above the inline limit a semi-join on terms is used instead.
+    post. The keywords are compiled into an ``arrays_overlap`` literal.
     """
-    text_terms = F.split(fold(F.coalesce(F.col("text"), F.lit(""))), _NON_TERM)
+    # Split first: folding may turn a mark between terms into a letter.
+    text_terms = F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), _NON_TERM), lambda t: fold(t))
     tag_terms = F.transform(F.coalesce(F.col("hashtags"), F.array().cast("array<string>")),
                             lambda h: fold(h))
     terms = F.concat(text_terms, tag_terms)
-    try:
-        d = load_dictionary(keywords, inline_limit)
-    except DictionaryTooLarge:
-        kw = (keywords.where(F.col("keyword").isNotNull())
-              .select(fold(F.col("keyword")).alias("__term"))
-              .where(F.length("__term") > 0).distinct())
-        keyed = statuses.withColumn("__row", F.monotonically_increasing_id())
-        hits = (keyed.select("__row", F.explode(terms).alias("__term"))
-                .join(kw, "__term", "left_semi").select("__row").distinct())
-        return keyed.join(hits, "__row", "left_semi").drop("__row")
+    d = load_dictionary(keywords)
     kws = d.folded_keywords()
     if not kws:
         return statuses.limit(0)

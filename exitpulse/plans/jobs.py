@@ -82,7 +82,7 @@ def upsert_tweets(ws: Workspace, statuses: DataFrame, keywords: DataFrame) -> No
     old = stored.join(new.select("status_id"), "status_id", "left_semi").select("doc_id", "status_id")
     keep_id = old.groupBy("status_id").agg(F.min("doc_id").alias("doc_id"))
     joined = new.join(keep_id, "status_id", "left")
-    fresh = TweetStore.new_doc_ids(joined.where(F.col("doc_id").isNull()).drop("doc_id"), "upsert")
+    fresh = TweetStore.new_doc_ids(joined.where(F.col("doc_id").isNull()).drop("doc_id"), "upsert", "status_id")
     updated = materialise(joined.where(F.col("doc_id").isNotNull()).unionByName(fresh)
                           .select(*TWEET_FIELDS))
     removed = materialise(old.select("doc_id"))

@@ -82,10 +82,18 @@ def _valid(obj: Column) -> Column:
             & (obj.getField("id_str").isNull() | obj.getField("id_str").rlike(_DIGITS)))
 
 
+def _well_formed(obj: Column) -> Column:
+    """A nested status: its id and creation time may be absent, but not malformed."""
+    created, id_str = obj.getField("created_at"), obj.getField("id_str")
+    return (obj.isNotNull() & (created.isNull() | parse_created_at(created).isNotNull())
+            & (id_str.isNull() | _status_id(obj).isNotNull()))
+
+
 # String fields whose JSON type the declared schema cannot enforce (Spark's
 # reader turns any scalar into text for a string field); checked on the
 # payload parsed as a VARIANT.
-STRING_PATHS = ("$.text", "$.user.name", "$.retweeted_status.text", "$.retweeted_status.user.name")
+STRING_PATHS = ("$.text", "$.user.name", "$.id_str", "$.retweeted_status.text", "$.retweeted_status.user.name",
+                "$.retweeted_status.id_str")
 
 
 def _strings_typed(payload: Column) -> Column:
@@ -105,15 +113,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     obj = F.col("__j")
     rt = obj.getField("retweeted_status")
     has_rt = F.get_json_object(p, "$.retweeted_status").isNotNull()
-    reason = (F.when(p.isNull() | (F.trim(p) == ""), "empty")
-              .when(~F.trim(p).startswith("{"), "not_an_object")
+    reason = (F.when(p.isNull() | ~p.rlike(r"\S"), "empty")
+              .when(~p.rlike(r"\A\s*\{"), "not_an_object")
               .when(obj.getField("_corrupt_record").isNotNull(), "malformed_or_mistyped")
+              .when(~p.rlike(r"\}\s*\z"), "text_after_object")
               .when(~_strings_typed(p), "mistyped")
               .when(obj.getField("limit").isNotNull() | obj.getField("delete").isNotNull(), "control")
               .when(obj.getField("created_at").isNull(), "missing_created_at")
               .when(parse_created_at(obj.getField("created_at")).isNull(), "bad_created_at")
               .when(~_valid(obj), "missing_id")
-              .when(has_rt & ~_valid(rt), "bad_retweeted_status"))
+              .when(has_rt & ~_well_formed(rt), "bad_retweeted_status"))
     status = F.struct(*_status_struct(obj), F.when(
         rt.isNotNull(), F.struct(*_status_struct(rt))).alias("retweeted_status"))
     return parsed.withColumn("reason", reason).withColumn(

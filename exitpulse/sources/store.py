@@ -73,20 +73,36 @@ class PartitionedTable:
          .partitionBy(*self.key_names, "batch").parquet(self.path))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        """Write ``rows`` (data and key columns) as batch ``batch``; a retry replaces it."""
+        """Write ``rows`` (data and key columns) as batch ``batch``; a retry replaces it.
+
+        Partitions of this batch that a rewrite has merged since are left out:
+        their rows are in the merged partition already.
+        """
+        glob = "/".join(["*"] * len(self.key_names) + [f"batch={batch}"])
+        try:
+            own = self.spark.read.schema(self.full_schema).option("basePath", self.path).parquet(f"{self.path}/{glob}")
+            merged = own.where(F.col(self.marker).isNull()).select(*self.key_names).distinct()
+            if not merged.isEmpty():
+                rows = semi_join_keys(rows, merged, self.key_names, "left_anti")
+        except AnalysisException:  # nothing of this batch is stored
+            pass
         self._write(rows.withColumn("batch", F.lit(str(batch))))
 
-    def rewrite(self, content: DataFrame, touched: DataFrame) -> str:
+    def snapshot(self) -> DataFrame:
+        """All files stored now, marker rows included; batches written later don't appear in it."""
+        return self.spark.read.schema(self.full_schema).parquet(self.path)
+
+    def rewrite(self, content: DataFrame, touched: DataFrame, seen: DataFrame | None = None) -> str:
         """Replace the key partitions listed in ``touched`` with ``content``.
 
         ``content`` must hold the complete new rows of those partitions and
-        must not depend lazily on this table (checkpoint it first).
+        must not depend lazily on this table (checkpoint it first). ``seen`` is
+        the snapshot that it was made from: only batches in it are superseded.
         Returns the batch id of the consolidated partitions.
         """
         batch = "r" + uuid.uuid4().hex[:16]
         old_parts = semi_join_keys(
-            self.spark.read.schema(self.full_schema).parquet(self.path)
-            .select(*self.key_names, "batch").distinct(),
+            (seen if seen is not None else self.snapshot()).select(*self.key_names, "batch").distinct(),
             touched.select(*self.key_names).distinct(), self.key_names)
         null_data = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.data.fields]
         markers = old_parts.select(*null_data, *self.key_names, "batch")
@@ -95,7 +111,7 @@ class PartitionedTable:
         return batch
 
 
-def semi_join_keys(left: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
+def semi_join_keys(left: DataFrame, keys: DataFrame, names: list[str], how: str = "left_semi") -> DataFrame:
     """Rows of ``left`` whose ``names`` match a row of ``keys``; NULL matches NULL
     (rows without a date live in the default partition)."""
     if not names:
@@ -105,7 +121,7 @@ def semi_join_keys(left: DataFrame, keys: DataFrame, names: list[str]) -> DataFr
     for n in names:
         c = left[n].eqNullSafe(k[f"__k_{n}"])
         cond = c if cond is None else cond & c
-    return left.join(k, cond, "left_semi")
+    return left.join(k, cond, how)
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -139,15 +155,16 @@ class TweetStore:
         self.table.write_batch(self._with_day(records.select(*schemas.TWEET_FIELDS)), batch)
 
     @staticmethod
-    def new_doc_ids(records: DataFrame, batch: str) -> DataFrame:
+    def new_doc_ids(records: DataFrame, batch: str, key: str | None = None) -> DataFrame:
         """Give new records deterministic 24-hex document ids.
 
         The first 8 hex digits are the seconds of ``received_at``; the rest is
         a hash of the batch id and the row's position in the batch, so a
-        retried batch reproduces the same ids.
+        retried batch reproduces the same ids. ``key`` names a column that is
+        unique among all records written this way and takes the position's place.
         """
         secs = F.coalesce(F.unix_seconds("received_at"), F.lit(0))
-        tail = F.lower(F.lpad(F.hex(F.xxhash64(F.lit(str(batch)), F.monotonically_increasing_id())), 16, "0"))
+        tail = F.lower(F.lpad(F.hex(F.xxhash64(F.lit(str(batch)), F.col(key) if key else F.monotonically_increasing_id())), 16, "0"))
         return records.withColumn("doc_id", F.concat(F.lower(F.lpad(F.hex(secs), 8, "0")), tail))
 
     def append(self, records: DataFrame, batch: str) -> None:
@@ -160,7 +177,8 @@ class TweetStore:
 
         Only the UTC days that hold a touched record are rewritten.
         """
-        cur = self.table.raw().select(*schemas.TWEET_FIELDS, "day")
+        seen = self.table.snapshot()
+        cur = seen.where(F.col(self.table.marker).isNotNull()).select(*schemas.TWEET_FIELDS, "day")
         upd = self._with_day(updated.select(*schemas.TWEET_FIELDS))
         gone = upd.select("doc_id")
         if removed_ids is not None:
@@ -169,7 +187,7 @@ class TweetStore:
         touched = touched_old.unionByName(upd.select("day")).distinct()
         keep = semi_join_keys(cur, touched, ["day"]).join(gone, "doc_id", "left_anti")
         content = materialise(keep.unionByName(upd))
-        self.table.rewrite(content, materialise(touched))
+        self.table.rewrite(content, materialise(touched), seen)
 
 
 class VoteTable:

@@ -30,12 +30,14 @@ def _typed(v, kind):
     return True
 
 
-def _status(o):
-    """The nine status fields of a JSON object, or None when it is not a valid status."""
+def _status(o, nested=False):
+    """The nine status fields of a JSON object, or None when it is not a valid status.
+
+    Only the message itself needs an id and a creation time, not the post nested in it."""
     if not isinstance(o, dict):
         return None
     ca = o.get("created_at")
-    if not isinstance(ca, str) or not CREATED.match(ca):
+    if not (nested and ca is None) and (not isinstance(ca, str) or not CREATED.match(ca)):
         return None
     id_str = o.get("id_str")
     if id_str is not None:
@@ -44,13 +46,13 @@ def _status(o):
         sid = int(id_str)
     else:
         sid = o.get("id")
-        if not isinstance(sid, int) or isinstance(sid, bool):
+        if not (nested and sid is None) and (not isinstance(sid, int) or isinstance(sid, bool)):
             return None
     for key, kind in (("favorite_count", "int"), ("retweet_count", "int"), ("favorited", "bool"),
                       ("retweeted", "bool"), ("id", "int"), ("text", "str")):
         if not _typed(o.get(key), kind):
             return None
-    when = dt.datetime.strptime(ca[4:], "%b %d %H:%M:%S %z %Y").astimezone(dt.timezone.utc).replace(tzinfo=None)
+    when = None if ca is None else dt.datetime.strptime(ca[4:], "%b %d %H:%M:%S %z %Y").astimezone(dt.timezone.utc).replace(tzinfo=None)
     ent = o.get("entities")
     tags = None
     if isinstance(ent, dict) and ent.get("hashtags") is not None:
@@ -82,7 +84,7 @@ def _expected_ingest(root):
             continue
         rt = None
         if o.get("retweeted_status") is not None:
-            rt = _status(o["retweeted_status"])
+            rt = _status(o["retweeted_status"], nested=True)
             if rt is None:
                 continue
         out.append(norm((r["msg_offset"],) + st + (rt,)))

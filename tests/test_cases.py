@@ -48,13 +48,20 @@ def test_tagging_edge_cases(spark):
         ["CZECH_REPUBLIC", "GERMANY", "HUNGARY", "POLAND", "SLOVAKIA"], ["POLAND"], None]
 
 
-def test_large_dictionary_path_agrees(spark):
+def test_large_dictionary_is_matched_the_same_way(spark):
     rows = [("abc_polexit_abc", None), ("see tags", ["Frexit"]), ("VİSEGRADEXIT", None),
             ("x", ["bre", "xit"]), (None, None), ("lithuexit and spexit", ["grexit"])]
     posts = _posts(spark, rows)
-    inline = tagging.with_countries(posts, _kw(spark)).orderBy("status_id").collect()
-    joined = tagging.with_countries(posts, _kw(spark), inline_limit=1).orderBy("status_id").collect()
-    assert [r["countries"] for r in inline] == [r["countries"] for r in joined]
+    # Made-up keywords that no post holds.
+    more = spark.range(2500).selectExpr("'EU' AS country", "concat('unusedterm', id) AS keyword")
+    small = tagging.with_countries(posts, _kw(spark)).orderBy("status_id").collect()
+    large = tagging.with_countries(posts, _kw(spark).select("country", "keyword").unionByName(more)).orderBy("status_id").collect()
+    assert [r["countries"] for r in small] == [r["countries"] for r in large]
+
+
+def test_track_filter_splits_at_marks_that_are_no_digits(spark):
+    got = tagging.track_filter(_posts(spark, [("polexit½", None), ("polexit\u0345 x", None), ("polexit7", None)]), _kw(spark)).collect()
+    assert sorted(r["status_id"] for r in got) == [0, 1]
 
 
 def test_track_filter_whole_terms(spark):
