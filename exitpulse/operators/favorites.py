@@ -79,11 +79,10 @@ def refresh_votes(changes: DataFrame, keywords: DataFrame, as_of) -> DataFrame:
                          F.col("votes").alias("count"), F.lit(RAW).alias("granularity"))
 
 
-def refreshed_records(changes: DataFrame) -> DataFrame:
-    """The changed store records carrying their new favourite count."""
-    return changes.select("doc_id", "status_id", "received_at",
-                          F.col("new_count").cast("int").alias("favorite_count"),
-                          "favorite_count_lambda", "countries")
+def raised_records(store: DataFrame, counts: DataFrame) -> DataFrame:
+    """The store records named in ``counts`` (doc_id, new_count) with their favourite count raised to it."""
+    return store.join(counts, "doc_id").withColumn(
+        "favorite_count", F.greatest("favorite_count", F.col("new_count").cast("int"))).select(*store.columns)
 
 
 # DuckDB statements stating what the refresh steps compute (independent checks).

@@ -2,15 +2,13 @@
 
 Every job takes its stores as arguments; :class:`Workspace` opens a set of
 stores in one folder (on a cluster, under the shared checkpoint folder). Jobs
-that write two tables from one computation (the favourite refresh) first
-materialise that computation with a reliable checkpoint, so both writes see
-the same rows even though the first write changes the inputs.
+that write several tables from one computation (the favourite refresh, posted
+votes) first save its result in the run log: all writes see the same rows, and
+a run that was stopped between two writes is completed at the next start.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,8 @@ from ..functions.time import PANE_SECONDS
 from ..operators import favorites, leaderboards, mentions, rollup, tweets
 from ..operators.ordering import number_rows
 from ..operators import statuses as st
-from ..schemas import RAW, REPORT_FIELDS, TWEET_FIELDS
+from ..schemas import RAW, REPORT_FIELDS, TWEET_FIELDS, VOTE_POSTS
+from ..sources.runs import RunLog
 from ..sources.store import PartitionedTable, TweetStore, VoteTable, materialise
 from ..sources import vote_posts as vp
 from ..session import apply_job_conf
@@ -34,6 +33,7 @@ class Workspace:
         self.root = root.rstrip("/")
         self.tweet_store = TweetStore(spark, f"{self.root}/tweet_store")
         self.votes = VoteTable(spark, f"{self.root}/report_data")
+        self.runs = RunLog(spark, f"{self.root}/runs")
         self.post_ledger = PartitionedTable(
             spark, f"{self.root}/vote_post_ledger",
             T.StructType([T.StructField("post_id", T.LongType())]), [], marker="post_id")
@@ -41,6 +41,7 @@ class Workspace:
             spark, f"{self.root}/vote_post_quarantine",
             T.StructType([T.StructField("post_id", T.LongType()),
                           T.StructField("posted_at", T.TimestampType()),
+                          VOTE_POSTS["votes"],
                           T.StructField("reason", T.StringType())]), [], marker="post_id")
 
     def seed(self, tweet_store: DataFrame | None = None, report_data: DataFrame | None = None) -> "Workspace":
@@ -123,15 +124,27 @@ def favorite_refresh(ws: Workspace, snapshot: DataFrame, keywords: DataFrame, as
     """The hourly refresh: store favourite rises and credit them as votes.
 
     Returns the vote rows appended (one per dictionary label, zeros included).
+    A refresh that was stopped halfway is completed first.
     """
+    for run in ws.runs.unfinished("refresh"):
+        _write_refresh(ws, run)
     changes = materialise(favorites.refresh_changes(ws.tweet_store.read(), snapshot, as_of, cap))
-    updated = favorites.refreshed_records(changes)
     # Other stored repeats of a changed status collapse into the updated record.
     repeats = ws.tweet_store.read().join(changes.select("status_id"), "status_id", "left_semi") \
         .join(changes.select("doc_id"), "doc_id", "left_anti").select("doc_id")
-    ws.tweet_store.replace(updated, materialise(repeats))
-    votes = materialise(favorites.refresh_votes(changes, keywords, as_of))
-    ws.votes.append(votes, "refresh-" + uuid.uuid4().hex[:12])
+    run = ws.runs.open("refresh", counts=changes.select("doc_id", "new_count"), repeats=repeats,
+                       votes=favorites.refresh_votes(changes, keywords, as_of))
+    return _write_refresh(ws, run)
+
+
+def _write_refresh(ws: Workspace, run: str) -> DataFrame:
+    """Write a saved refresh; writing it twice changes nothing more."""
+    # Records are read anew: other jobs may have changed them since a stopped run.
+    raised = favorites.raised_records(ws.tweet_store.read(), ws.runs.saved(run, "counts"))
+    ws.tweet_store.replace(materialise(raised), ws.runs.saved(run, "repeats"))
+    votes = ws.runs.saved(run, "votes")
+    ws.votes.append(votes, run)
+    ws.runs.close(run)
     return votes
 
 
@@ -168,21 +181,26 @@ def upsert_daily(ws: Workspace, as_of=None, tz: str = "UTC") -> DataFrame:
 def ingest_vote_posts(ws: Workspace, posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Append accepted vote posts as raw rows and quarantine rejected ones.
 
-    Posts already ingested (by post_id) are skipped. The write's batch id is
-    derived from the set of new post ids, so a retry after a failure replaces
-    its own partial output.
+    Posts already ingested (by post_id) are skipped. An ingestion that was
+    stopped halfway is completed first, so its posts are in the ledger before
+    new ones are picked.
     """
     ws.post_ledger.create()
     ws.post_quarantine.create()
-    done = ws.post_ledger.raw().select("post_id")
-    fresh = posts.join(done, "post_id", "left_anti")
-    classified = materialise(vp.classify(fresh, keywords))
-    sig = classified.agg(F.coalesce(F.sum(F.xxhash64("post_id") % 1000000007), F.lit(0))).first()[0]
-    batch = f"posts-{int(sig)}"
-    rows = materialise(vp.vote_rows(classified))
-    ws.votes.append(rows.select("country", "ts", "count", "granularity"), batch)
-    ws.post_quarantine.write_batch(vp.quarantine(classified).drop("votes"), batch)
-    ws.post_ledger.write_batch(classified.select("post_id"), batch)
+    for run in ws.runs.unfinished("posts"):
+        _write_posts(ws, run)
+    fresh = posts.join(ws.post_ledger.raw().select("post_id"), "post_id", "left_anti")
+    return _write_posts(ws, ws.runs.open("posts", classified=vp.classify(fresh, keywords)))
+
+
+def _write_posts(ws: Workspace, run: str) -> DataFrame:
+    """Write saved posts; writing them twice changes nothing more."""
+    classified = ws.runs.saved(run, "classified")
+    rows = vp.vote_rows(classified)
+    ws.votes.append(rows.select("country", "ts", "count", "granularity"), run)
+    ws.post_quarantine.write_batch(vp.quarantine(classified), run)
+    ws.post_ledger.write_batch(classified.select("post_id"), run)
+    ws.runs.close(run)
     return rows
 
 

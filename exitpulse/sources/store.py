@@ -15,16 +15,20 @@ folder, cutting the lineage to the old files.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.time import DAY_MICROS
 
+#: Ids of mention votes start here; those of all other vote rows stay below.
+MENTION_IDS = 1 << 62
+
 
 def utc_day(ts) -> "F.Column":
     """UTC calendar date of a timestamp, independent of the session zone."""
@@ -61,6 +65,15 @@ class PartitionedTable:
         return (self.spark.read.schema(self.full_schema).option("basePath", self.path)
                 .parquet(f"{self.path}/{glob}").where(F.col(self.marker).isNotNull()))
 
+    def read_days(self, days: list[dt.date]) -> DataFrame:
+        """Rows of some days of a table whose first key is ``day``, listing only those days' folders.
+
+        At least one of the days must be stored.
+        """
+        named = ",".join(sorted(d.isoformat() for d in days))
+        return (self.spark.read.schema(self.full_schema).option("basePath", self.path)
+                .parquet(f"{self.path}/day={{{named}}}").where(F.col(self.marker).isNotNull()))
+
     def create(self) -> None:
         """Create the table (idempotent: appending no rows only marks the folder)."""
         empty = self.spark.createDataFrame([], self.full_schema)
@@ -217,7 +230,7 @@ class VoteTable:
         """The next free id: one scan of the id column on first use, then
         advanced by each append from the batch it wrote."""
         if self._next is None:
-            m = self.table.raw().agg(F.max("id")).first()[0]
+            m = self.table.raw().where(F.col("id") < MENTION_IDS).agg(F.max("id")).first()[0]
             self._next = 0 if m is None else int(m) + 1
         return self._next
 
@@ -240,6 +253,23 @@ class VoteTable:
         if m is not None:
             self._next = max(self._next or 0, int(m) + 1)
 
+    def replace_mentions(self, rows: DataFrame) -> None:
+        """Store mention votes (country, ts, count) that are complete for every hour they touch.
+
+        An hour is one folder and is replaced whole, so a bucket has one row per
+        label however often it is revised. Ids are made from the bucket and the
+        label's place in it: they can't meet those of jobs that write meanwhile.
+        """
+        place = F.row_number().over(Window.partitionBy("ts").orderBy("country"))
+        hour = F.floor(F.unix_seconds("ts") / 3600).cast("string")
+        numbered = (rows.withColumn("id", F.lit(MENTION_IDS) + F.shiftleft(F.unix_seconds("ts"), 20) + place)
+                    .withColumn("granularity", F.lit(schemas.RAW)).withColumn("batch", F.concat(F.lit("mentions-"), hour)))
+        self.table._write(self._with_day(numbered).repartition("day", "batch"))
+
+    def mentions(self) -> DataFrame:
+        """The rows stored by :meth:`replace_mentions`."""
+        return self.table.raw().where(F.col("batch").startswith("mentions-")).select(*schemas.REPORT_FIELDS)
+
     def replace_buckets(self, fresh: DataFrame, granularity: str) -> None:
         """Upsert rollup buckets: every stored row of a fresh (country, ts) at
         ``granularity`` is replaced by the fresh row; new buckets are inserted."""
@@ -255,6 +285,6 @@ class VoteTable:
         new_rows = self._with_ids(fresh.select("country", "ts", "count", "granularity", "day"))
         content = materialise(keep.unionByName(new_rows))
         self.table.rewrite(content, touched)
-        m = content.agg(F.max("id")).first()[0]
+        m = content.where(F.col("id") < MENTION_IDS).agg(F.max("id")).first()[0]
         if m is not None:
             self._next = max(self._next or 0, int(m) + 1)

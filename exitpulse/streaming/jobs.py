@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from typing import Callable
 
@@ -78,8 +79,23 @@ class MentionPartials:
 
     def write(self, batch_df: DataFrame, keywords: DataFrame, batch_id: int,
               pane_seconds: int = PANE_SECONDS) -> None:
-        m = mentions.country_mentions(batch_df, keywords, pane_seconds)
-        self.table.write_batch(m.withColumn("day", utc_day(F.col("window_start"))), f"b{batch_id}")
+        self.add(mentions.country_mentions(batch_df, keywords, pane_seconds), batch_id)
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        self.table.write_batch(counts.withColumn("day", utc_day(F.col("window_start"))), f"b{batch_id}")
+
+    def revised(self, counts: DataFrame) -> DataFrame | None:
+        """Final counts of every hour that ``counts`` touches, from all batches; None if it is empty.
+
+        Only the folders of the touched days are listed and read.
+        """
+        days = [r.day for r in counts.select(utc_day(F.col("window_start")).alias("day")).distinct().collect()]
+        if not days:
+            return None
+        hour = F.floor(F.unix_seconds("window_start") / 3600).alias("hour")
+        stored = self.table.read_days(days).select("window_start", "country", "count", hour)
+        return (stored.join(counts.select(hour).distinct(), "hour", "left_semi")
+                .groupBy("window_start", "country").agg(F.sum("count").cast("long").alias("count")))
 
     def totals(self) -> DataFrame:
         """Final counts: partials summed per (pane start, label)."""
@@ -146,17 +162,18 @@ class LeaderboardPanes:
               window_seconds: int = WINDOW_SECONDS) -> dict[str, DataFrame]:
         """``tweets`` and ``users`` for the window of panes [end - n, end).
 
-        Filtered at read time (day partitions are pruned), so rows expire even
-        when the stream is idle.
+        Filtered at read time, so rows expire even when the stream is idle.
+        Only the window's days are listed; the last one must hold rows.
         """
         n = window_seconds // pane_seconds
         lo, hi = end_pane - n, end_pane
-        day_lo = F.date_from_unix_date(F.lit(int(lo * pane_seconds // 86400)))
+        first, last = (int(p * pane_seconds // 86400) for p in (lo, hi - 1))
+        days = [dt.date(1970, 1, 1) + dt.timedelta(days=d) for d in range(first, last + 1)]
 
-        def rng(df: DataFrame) -> DataFrame:
-            return df.where((F.col("day") >= day_lo) & (F.col("pane") >= lo) & (F.col("pane") < hi))
-        tweets = rng(self.posts.raw()).groupBy("tweet_id").agg(F.max("popularity").alias("popularity"))
-        users = rng(self.users.raw()).groupBy("user").agg(F.sum("c").cast("long").alias("tweet_count"))
+        def rng(table: PartitionedTable) -> DataFrame:
+            return table.read_days(days).where((F.col("pane") >= lo) & (F.col("pane") < hi))
+        tweets = rng(self.posts).groupBy("tweet_id").agg(F.max("popularity").alias("popularity"))
+        users = rng(self.users).groupBy("user").agg(F.sum("c").cast("long").alias("tweet_count"))
         return {"tweets": tweets, "users": users}
 
     def popularity_history(self, k: int = 20) -> DataFrame:
@@ -195,8 +212,9 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
                   global_views: bool = True) -> StreamingQuery:
     """The streaming job: one source fanned out to every output per micro-batch.
 
-    Each batch is persisted once, then: mention votes are appended to the
-    vote table, one store record per original post is appended to the tweet
+    Each batch is persisted once, then: its mention counts are added to the
+    partial counts and the hours they touch are replaced in the vote table (one
+    row per bucket and label, whatever the batches), one store record per original post is appended to the tweet
     store, pane partials for the leaderboards and per-pane batch counts are
     written, and the ``tweets``/``users`` views are republished for the
     newest 60-minute window. All writes are keyed by the batch id.
@@ -204,6 +222,7 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
     kw = keywords.cache()
     panes = LeaderboardPanes(spark, f"{ws.root}/panes")
     counts = BatchCounts(spark, f"{ws.root}/batch_counts")
+    partials = MentionPartials(spark, f"{ws.root}/mention_partials")
 
     # Newest pane seen so far: read from the pane table once (after a
     # restart), then advanced from each batch without rescanning history.
@@ -217,10 +236,12 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
                 "status_id", "created_at", "text", "hashtags", "favorite_count",
                 "is_favorited", "is_retweeted"), kw).drop("text", "hashtags").persist()
         try:
-            votes = mentions.mentions_from_tagged(tagged).select(
-                "country", F.col("window_start").alias("ts"), "count",
-                F.lit(schemas.RAW).alias("granularity"))
-            ws.votes.append(votes, f"m{batch_id}")
+            found = mentions.mentions_from_tagged(tagged).persist()
+            partials.add(found, batch_id)
+            revised = partials.revised(found)
+            if revised is not None:
+                ws.votes.replace_mentions(revised.withColumnRenamed("window_start", "ts"))
+            found.unpersist()
             ws.tweet_store.append(tweet_documents(records_from_tagged(tagged)), f"s{batch_id}")
             c = counts.write(b, batch_id)
             panes.write(b, batch_id)
@@ -247,10 +268,8 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
 
 
 def fanout_votes(ws: Workspace) -> DataFrame:
-    """Mention votes written by the fan-out, merged per (country, bucket)."""
-    raw = ws.votes.read().where(F.col("granularity") == schemas.RAW)
-    return (raw.groupBy("country", "ts").agg(F.sum("count").cast("long").alias("count"))
-            .withColumn("granularity", F.lit(schemas.RAW)))
+    """The mention votes that the fan-out stored: one row per bucket and label."""
+    return ws.votes.mentions().drop("id")
 
 
 # -- feed ingestion --------------------------------------------------------------------

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from exitpulse import schemas
@@ -10,6 +11,7 @@ from exitpulse.operators import leaderboards
 from exitpulse.plans import jobs
 from exitpulse.session import new_run_dir
 from exitpulse.sources import feed
+from exitpulse.streaming import jobs as sj
 
 NOW = dt.datetime(2025, 10, 21, 12, 0, 0)
 
@@ -71,3 +73,56 @@ def test_messages_at_the_edge_of_validity(spark):
     assert sorted(r.msg_offset for r in feed.accepted(parsed).collect()) == [0, 1]
     nested = feed.accepted(parsed).where(F.col("msg_offset") == 1).first().retweeted_status
     assert (nested.status_id, nested.created_at, nested.text) == (None, None, "only text")
+
+
+def _stop(*args, **kwargs):
+    raise RuntimeError("stopped")
+
+
+def test_refresh_stopped_between_its_writes_loses_no_vote(spark, monkeypatch):
+    ws = jobs.Workspace(spark, new_run_dir(spark, "test-stopped-refresh")).seed()
+    jobs.append_tweets(ws, _posts(spark, [1, 2]), _keywords(spark), "b1")  # stored with a count of 0
+    snapshot = spark.createDataFrame([(1, 10), (2, 3)], schemas.FAVORITE_SNAPSHOT)
+    with monkeypatch.context() as m:
+        m.setattr(ws.votes, "append", _stop)
+        with pytest.raises(RuntimeError):
+            jobs.favorite_refresh(ws, snapshot, _keywords(spark), "2025-10-21 13:00:00")
+    again = jobs.favorite_refresh(ws, snapshot, _keywords(spark), "2025-10-21 14:00:00")
+    assert [r["count"] for r in again.collect()] == [0]
+    assert sorted(r["count"] for r in ws.votes.read().collect()) == [0, 13]
+    assert sorted(r.favorite_count for r in ws.tweet_store.read().collect()) == [3, 10]
+
+
+def test_posted_votes_count_once_after_a_stop(spark, monkeypatch):
+    ws = jobs.Workspace(spark, new_run_dir(spark, "test-stopped-posts")).seed()
+    one, two, bad = (1, NOW, [("POLAND", 2)]), (2, NOW, [("POLAND", 5)]), (3, NOW, [("ATLANTIS", 1)])
+    with monkeypatch.context() as m:
+        m.setattr(ws.post_ledger, "write_batch", _stop)
+        with pytest.raises(RuntimeError):
+            jobs.ingest_vote_posts(ws, spark.createDataFrame([one], schemas.VOTE_POSTS), _keywords(spark))
+    for _ in range(2):
+        jobs.ingest_vote_posts(ws, spark.createDataFrame([one, two, bad], schemas.VOTE_POSTS), _keywords(spark))
+    assert sorted(r["count"] for r in ws.votes.read().collect()) == [2, 5]
+    assert [(r.post_id, r.votes[0].country) for r in ws.post_quarantine.raw().collect()] == [(3, "ATLANTIS")]
+
+
+def test_posts_get_separate_batches(spark):
+    # The short sums of these two ids' hashes are equal.
+    ws = jobs.Workspace(spark, new_run_dir(spark, "test-post-batches")).seed()
+    for i in (28664, 231264):
+        jobs.ingest_vote_posts(ws, spark.createDataFrame([(i, NOW, [("POLAND", 1)])], schemas.VOTE_POSTS), _keywords(spark))
+    assert ws.votes.read().count() == 2
+
+
+def test_stream_stores_one_row_per_bucket_beside_other_votes(spark):
+    run = new_run_dir(spark, "test-buckets")
+    for i in (1, 2, 3):
+        _posts(spark, [i]).coalesce(1).write.mode("append").parquet(f"{run}/posts")
+    ws = jobs.Workspace(spark, run).seed()
+    jobs.ingest_vote_posts(ws, spark.createDataFrame([(1, NOW, [("POLAND", 50)])], schemas.VOTE_POSTS), _keywords(spark))
+    sj.run_to_end(sj.stream_fanout(spark, f"{run}/posts", _keywords(spark), ws, f"{run}/_cp",
+                                   trigger={"availableNow": True}, max_files_per_trigger=1))
+    jobs.append_votes(ws, sj.fanout_votes(ws), "later")
+    assert [(r.country, r.ts, r["count"]) for r in sj.fanout_votes(ws).collect()] == [("POLAND", NOW, 3)]
+    ids = [r.id for r in ws.votes.read().collect()]
+    assert len(ids) == len(set(ids)) == 3
