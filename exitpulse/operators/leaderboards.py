@@ -105,11 +105,6 @@ def top_k_per_group(df: DataFrame, group: str, item: str, order: list[Column], k
     return first.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)
 
 
-def _pane_windows(pane: Column, panes_per_window: int) -> Column:
-    """Indices of the window ends whose window holds ``pane``."""
-    return F.explode(F.sequence(pane + 1, pane + panes_per_window))
-
-
 def _piece_windows(level: int, block: Column, n: int, parent: int | None,
                    shared_parent: bool = False) -> Column:
     """Window ends (in pane units) whose canonical cover uses this piece.
