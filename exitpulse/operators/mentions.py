@@ -7,7 +7,7 @@ the shuffle, so a label holding a third of all rows does not skew a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import PANE_SECONDS, MICROS_PER_SECOND, hour_start, pane_start
@@ -15,12 +15,12 @@ from .dictionary import UNION_LABEL, supported_countries
 from .tagging import with_countries
 
 
-def tagged_originals(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Original posts (repeats kept) with created_at and their matched labels."""
+def tagged_originals(statuses: DataFrame, keywords: DataFrame, *keep: str) -> DataFrame:
+    """Original posts (repeats kept) with created_at, the columns ``keep`` and their matched labels."""
     originals = statuses.where(F.col("retweeted_status").isNull()) \
-        .select("created_at", "text", "hashtags")
+        .select("created_at", "text", "hashtags", *keep)
     return with_countries(originals, keywords) \
-        .select("created_at", "countries")
+        .select("created_at", *keep, "countries")
 
 
 def explode_labels(tagged: DataFrame, *keep: str) -> DataFrame:
@@ -77,6 +77,30 @@ def hourly_mentions(statuses: DataFrame, keywords: DataFrame, tz: str = "UTC",
     return counts.join(supported_countries(keywords, union_label), "country", "left_semi")
 
 
+def mention_surges(statuses: DataFrame, keywords: DataFrame, hours: int = 24, deviations: int = 3,
+                   union_label: str = UNION_LABEL) -> DataFrame:
+    """UTC hours whose mentions exceed the mean of the ``hours`` before by over ``deviations`` standard deviations.
+
+    Hours without mentions count as 0. An hour is judged only if posts reach
+    back ``hours`` before it. The comparison is made in whole numbers, both
+    sides times ``hours`` and squared, so rounding can't turn equality into a surge.
+    """
+    counts = hourly_mentions(statuses, keywords, "UTC", union_label)
+    before = Window.partitionBy("country").orderBy(F.unix_seconds("hour")).rangeBetween(-hours * 3600, -1)
+    exact = F.col("mentions").cast("decimal(18,0)")
+    total = F.coalesce(F.sum("mentions").over(before), F.lit(0)).cast("decimal(18,0)")
+    squares = F.coalesce(F.sum(exact * exact).over(before), F.lit(0)).cast("decimal(38,0)")
+    judged = counts.withColumn("total", total).withColumn("squares", squares) \
+        .withColumn("above", (exact * hours - F.col("total")).cast("decimal(18,0)")) \
+        .withColumn("spread", F.col("squares") * hours - F.col("total") * F.col("total"))
+    first = statuses.agg(F.min("created_at").alias("t")).first()["t"]
+    start = F.unix_seconds(hour_start(F.lit(first).cast("timestamp"))) + hours * 3600
+    return (judged.where((F.col("above") > 0) & (F.col("above") * F.col("above") > F.col("spread") * deviations ** 2)
+                         & (F.unix_seconds("hour") >= start))
+            .select("country", "hour", "mentions", (F.col("total").cast("double") / hours).alias("mean"),
+                    (F.sqrt(F.col("spread").cast("double")) / hours).alias("deviation")))
+
+
 def _pane_spine(lo_hi: DataFrame, pane_seconds: int) -> DataFrame:
     """Every pane start between the bounds of a one-row (lo, hi) frame.
 
@@ -138,25 +162,26 @@ def traffic_from_panes(per_pane: DataFrame, last_pane_micros: int | None,
 
 
 # DuckDB statements stating what the counts compute (independent checks).
-def _tagged_originals_sql() -> str:
+def tagged_originals_sql(*keep: str, source: str = "statuses") -> str:
     from .tagging import FOLD_SQL, KEYWORDS_CTE_SQL
+    cols = ", ".join(["created_at", *keep])
     return (
-        "s AS (SELECT row_number() OVER () AS rid, created_at, "
+        "s AS (SELECT row_number() OVER () AS rid, " + cols + ", "
         + FOLD_SQL.format(x="text") + " AS t, "
         + FOLD_SQL.format(x="array_to_string(hashtags, ',')") + " AS h "
-        "FROM statuses WHERE retweeted_status IS NULL), " + KEYWORDS_CTE_SQL + ", "
-        "m AS (SELECT DISTINCT s.rid, s.created_at, kw.country FROM s JOIN kw "
+        "FROM " + source + " WHERE retweeted_status IS NULL), " + KEYWORDS_CTE_SQL + ", "
+        "m AS (SELECT DISTINCT rid, " + cols + ", country FROM s JOIN kw "
         "ON contains(s.t, kw.k) OR contains(s.h, kw.k))")
 
 
 _PANE_SQL = "to_timestamp(floor(epoch({x}) / 10) * 10) AT TIME ZONE 'UTC'"
 
 COUNTRY_MENTIONS_SQL = (
-    "WITH " + _tagged_originals_sql() + " SELECT " + _PANE_SQL.format(x="created_at")
+    "WITH " + tagged_originals_sql() + " SELECT " + _PANE_SQL.format(x="created_at")
     + " AS window_start, country, count(*)::BIGINT AS count FROM m GROUP BY ALL")
 
 EU_TOTAL_SQL = (
-    "WITH " + _tagged_originals_sql() + ", "
+    "WITH " + tagged_originals_sql() + ", "
     "cm AS (SELECT " + _PANE_SQL.format(x="created_at") + " AS window_start, country, count(*) AS n "
     "FROM m GROUP BY ALL), "
     "o AS (SELECT " + _PANE_SQL.format(x="created_at") + " AS window_start, 'EU' AS country, count(*) AS n "
@@ -165,9 +190,23 @@ EU_TOTAL_SQL = (
     "(SELECT * FROM cm UNION ALL SELECT * FROM o) GROUP BY ALL")
 
 HOURLY_MENTIONS_SQL = (
-    "WITH " + _tagged_originals_sql() + " SELECT country, date_trunc('hour', created_at AT TIME ZONE 'UTC') "
+    "WITH " + tagged_originals_sql() + " SELECT country, date_trunc('hour', created_at AT TIME ZONE 'UTC') "
     "AS hour, count(*)::BIGINT AS mentions FROM m WHERE country <> 'EU' GROUP BY ALL")
 
+MENTION_SURGES_SQL = (
+    "WITH h AS (" + HOURLY_MENTIONS_SQL + "), "
+    "j AS (SELECT a.country, a.hour, a.mentions, coalesce(sum(b.mentions), 0)::BIGINT AS s, "
+    "coalesce(sum(b.mentions * b.mentions), 0)::BIGINT AS q FROM h a LEFT JOIN h b ON b.country = a.country "
+    "AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 24 HOUR GROUP BY ALL) "
+    "SELECT country, hour, mentions, s / 24 AS mean, sqrt(24 * q - s * s) / 24 AS deviation FROM j "
+    "WHERE 24 * mentions > s AND (24 * mentions - s) * (24 * mentions - s) > 9 * (24 * q - s * s) "
+    "AND hour - INTERVAL 24 HOUR >= (SELECT date_trunc('hour', min(created_at) AT TIME ZONE 'UTC') FROM statuses)")
+
+RESTARTED_MENTIONS_SQL = (
+    "WITH " + tagged_originals_sql(source="(" + " UNION ALL ".join(f"SELECT * FROM arrivals_{i}" for i in (1, 2, 3, 4)) + ")")
+    + " SELECT country, " + _PANE_SQL.format(x="created_at") + " AS ts, count(*)::BIGINT AS count, "
+    "'MILLISECOND' AS granularity FROM m GROUP BY ALL")
+
 BATCH_COUNTS_SQL = (
     "WITH c AS (SELECT " + _PANE_SQL.format(x="created_at") + " AS ws, count(*) AS n FROM statuses GROUP BY 1), "
     "b AS (SELECT min(ws) AS lo, max(ws) AS hi FROM c), "
@@ -175,7 +214,7 @@ BATCH_COUNTS_SQL = (
     "SELECT sp.window_start, coalesce(c.n, 0)::BIGINT AS statuses FROM sp LEFT JOIN c ON sp.window_start = c.ws")
 
 TRAFFIC_STATS_SQL = (
-    "WITH " + _tagged_originals_sql() + ", "
+    "WITH " + tagged_originals_sql() + ", "
     "p AS (SELECT floor(epoch(created_at) / 10)::BIGINT AS pane, country, count(*) AS c FROM m GROUP BY ALL), "
     "last AS (SELECT max(floor(epoch(created_at) / 10))::BIGINT AS lp FROM statuses), "
     "k AS (SELECT country, min(pane) AS fp, sum(c) AS tot, max(c) AS mx FROM p GROUP BY country) "

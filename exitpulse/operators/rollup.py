@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import as_timestamp, bucket_start
-from ..schemas import RAW
+from ..schemas import DAY, HOUR, RAW
 from .dictionary import labels
 
 EPOCH = "1970-01-01 00:00:00"
@@ -81,6 +81,29 @@ def rollup_merge(stored: DataFrame, fresh: DataFrame, granularity: str = "HOUR")
         fresh.select("country", "ts", "count", F.lit(g).alias("granularity")))
 
 
+def rollup_audit(report: DataFrame, as_of=None, tz: str = "UTC") -> DataFrame:
+    """Stored hourly and daily totals that disagree with the raw votes for good.
+
+    Scheduled rollups rewrite only a country's newest bucket and later ones, so
+    all buckets before it are compared with a fresh rollup. ``fault`` is
+    'missing' (nothing stored), 'orphan' (no raw votes), 'repeated' (several
+    rows stored) or 'wrong' (another total).
+    """
+    checked = []
+    for g in (HOUR, DAY):
+        stored = report.where(F.col("granularity") == g).groupBy("country", "ts").agg(
+            F.count(F.lit(1)).alias("stored_rows"), F.sum("count").alias("stored"))
+        newest = stored.groupBy("country").agg(F.max("ts").alias("newest"))
+        fresh = rollup(report, g, as_of, tz).select("country", "ts", F.col("count").alias("expected"))
+        checked.append(stored.join(fresh, ["country", "ts"], "full").join(newest, "country")
+                       .where(F.col("ts") < F.col("newest")).withColumn("granularity", F.lit(g)))
+    rows = F.coalesce("stored_rows", F.lit(0)).cast("long")
+    fault = (F.when(rows == 0, "missing").when(F.col("expected").isNull(), "orphan")
+             .when(rows > 1, "repeated").when(F.col("stored") != F.col("expected"), "wrong"))
+    return (checked[0].unionByName(checked[1]).withColumn("fault", fault).where(F.col("fault").isNotNull())
+            .select("country", "granularity", "ts", rows.alias("stored_rows"), "stored", "expected", "fault"))
+
+
 # DuckDB statements stating what the rollups compute (independent checks), in
 # UTC at the default report time 2025-11-02 22:00 UTC.
 _AS_OF_SQL = "TIMESTAMPTZ '2025-11-02 22:00:00+00'"
@@ -133,3 +156,18 @@ DAILY_ROLLUP_JOB_SQL = _merge_sql(_incremental_sql("day", "DAY", "TIMESTAMPTZ '2
 REPORT_UPSERT_SQL = (
     "SELECT country, ts AT TIME ZONE 'UTC' AS ts, count, granularity FROM report_data "
     "WHERE granularity <> 'DAY' UNION ALL SELECT * FROM (" + _merge_sql(ROLLUP_DAILY_SQL, "DAY") + ")")
+
+
+def _audit_sql(unit: str, g: str) -> str:
+    return (
+        "SELECT country, '" + g + "' AS granularity, ts, coalesce(stored_rows, 0) AS stored_rows, stored, expected, "
+        "CASE WHEN stored_rows IS NULL THEN 'missing' WHEN expected IS NULL THEN 'orphan' "
+        "WHEN stored_rows > 1 THEN 'repeated' ELSE 'wrong' END AS fault FROM "
+        "(SELECT country, ts AT TIME ZONE 'UTC' AS ts, count(*) AS stored_rows, sum(count)::BIGINT AS stored FROM report_data "
+        "WHERE granularity = '" + g + "' GROUP BY ALL) FULL JOIN "
+        "(SELECT country, ts, count AS expected FROM (" + _rollup_sql(unit, g) + ")) USING (country, ts) "
+        "WHERE ts < (SELECT max(r.ts AT TIME ZONE 'UTC') FROM report_data r WHERE r.granularity = '" + g + "' "
+        "AND r.country = country) AND NOT coalesce(stored_rows = 1 AND stored = expected, false)")
+
+
+ROLLUP_AUDIT_SQL = _audit_sql("hour", "HOUR") + " UNION ALL " + _audit_sql("day", "DAY")

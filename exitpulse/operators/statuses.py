@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import STATUS_FIELDS
-from .tagging import empty_to_null, with_countries
+from .tagging import FOLD_SQL, KEYWORDS_CTE_SQL, empty_to_null, with_countries
 
 
 def originals_only(statuses: DataFrame) -> DataFrame:
@@ -72,6 +72,19 @@ def records_from_tagged(tagged: DataFrame) -> DataFrame:
         "countries")
 
 
+def delivered_countries(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per post the labels that any of its deliveries matches, sorted, NULL when none.
+
+    A post is delivered as an original and inside each of its retweets; every
+    delivery is tagged on its own text and hashtags.
+    """
+    own = F.when(F.col("retweeted_status").isNull(), F.struct("status_id", "text", "hashtags"))
+    rt = F.struct(*[F.col("retweeted_status").getField(c).alias(c) for c in ("status_id", "text", "hashtags")])
+    posts = statuses.select(F.coalesce(own, rt).alias("p")).select("p.*").where(F.col("status_id").isNotNull())
+    each = with_countries(posts, keywords).select("status_id", F.explode_outer("countries").alias("country"))
+    return each.groupBy("status_id").agg(empty_to_null(F.array_sort(F.collect_set("country"))).alias("countries"))
+
+
 def tweet_documents(built: DataFrame) -> DataFrame:
     """Stored form of built records: an empty country set becomes NULL."""
     return built.withColumn("countries", empty_to_null(F.array_sort(F.array_distinct("countries"))))
@@ -103,7 +116,6 @@ POPULARITY_SQL = (
 
 
 def _built_sql() -> str:
-    from .tagging import FOLD_SQL, KEYWORDS_CTE_SQL
     return (
         "WITH s AS (SELECT row_number() OVER () AS rid, status_id, created_at, favorite_count, "
         "is_favorited, is_retweeted, " + FOLD_SQL.format(x="text") + " AS t, "
@@ -120,3 +132,17 @@ def _built_sql() -> str:
 BUILD_TWEET_SQL = _built_sql().format(countries="coalesce(m.c, [])")
 
 TWEET_DOCUMENTS_SQL = _built_sql().format(countries="m.c")
+
+RETAGGED_STORE_SQL = (
+    "WITH s AS (SELECT row_number() OVER () AS rid, status_id, " + FOLD_SQL.format(x="text") + " AS t, "
+    + FOLD_SQL.format(x="array_to_string(hashtags, ',')") + " AS h FROM "
+    "(SELECT status_id, text, hashtags FROM statuses WHERE retweeted_status IS NULL UNION ALL "
+    "SELECT retweeted_status.status_id, retweeted_status.text, retweeted_status.hashtags FROM statuses "
+    "WHERE retweeted_status IS NOT NULL)), " + KEYWORDS_CTE_SQL + ", "
+    "n AS (SELECT status_id, coalesce(list_sort(list_distinct(list(country))), []) AS labels FROM s "
+    "LEFT JOIN kw ON contains(t, k) OR contains(h, k) WHERE status_id IS NOT NULL GROUP BY 1), "
+    "j AS (SELECT w.*, labels, labels IS NOT NULL AND labels <> "
+    "list_sort(list_distinct(list_filter(coalesce(countries, []), lambda x: x IS NOT NULL))) AS changed "
+    "FROM tweet_store w LEFT JOIN n USING (status_id)) "
+    "SELECT doc_id, status_id, received_at AT TIME ZONE 'UTC' AS received_at, favorite_count, favorite_count_lambda, "
+    "CASE WHEN NOT changed THEN countries WHEN len(labels) > 0 THEN labels END AS countries, changed FROM j")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -122,6 +122,20 @@ def tweet_store_page(store: DataFrame, page_no: int = 3, size: int = 100) -> Dat
     return page(store, order, page_no, size).select("pos", *TWEET_FIELDS)
 
 
+def retagged(store: DataFrame, found: DataFrame) -> DataFrame:
+    """Stored records whose set of countries differs from the one in ``found`` (status_id, countries), updated.
+
+    Order, repeats and NULL entries don't count; NULL equals an empty list.
+    """
+    def as_set(c: Column) -> Column:
+        none = F.array(F.lit(None).cast("string"))
+        return F.array_sort(F.array_except(F.coalesce(c, F.array().cast("array<string>")), none))
+
+    new = found.select("status_id", F.col("countries").alias("__new"))
+    return (store.join(new, "status_id").where(as_set(F.col("countries")) != as_set(F.col("__new")))
+            .withColumn("countries", F.col("__new")).select(*store.columns))
+
+
 def status_lookup(store: DataFrame, statuses: DataFrame) -> DataFrame:
     """Resolve each stored status id against the post stream.
 

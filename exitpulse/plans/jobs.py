@@ -118,6 +118,20 @@ def lambda_sweep(ws: Workspace, snapshot: DataFrame, as_of, size: int = 100) ->
     return looked.select("doc_id", "status_id", "snapshot_count", "favorite_count_lambda")
 
 
+def retag(ws: Workspace, statuses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Tag the stored records anew from all deliveries of their posts; returns the store with ``changed``.
+
+    A record without a delivery keeps its countries. Only days that hold a
+    changed record are rewritten, and a second run changes nothing.
+    """
+    stored = ws.tweet_store.read()
+    changes = materialise(tweets.retagged(stored, st.delivered_countries(statuses, keywords)))
+    if not changes.isEmpty():
+        ws.tweet_store.replace(changes)
+    marks = changes.select("doc_id", F.lit(True).alias("changed"))
+    return ws.tweet_store.read().join(marks, "doc_id", "left").withColumn("changed", F.coalesce("changed", F.lit(False)))
+
+
 # -- favourite refresh -------------------------------------------------------
 def favorite_refresh(ws: Workspace, snapshot: DataFrame, keywords: DataFrame, as_of,
                      cap: int | None = 30000) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dictionary, favorites, leaderboards, mentions, reports, rollup
+from ..operators import authors, dictionary, favorites, keywords, leaderboards, mentions, reports, rollup
 from ..operators import statuses as st
 from ..operators import tagging, tweets
 from ..functions.time import day_start, hour_start
@@ -308,3 +308,32 @@ def rollup_merge(spark: SparkSession, root: str, as_of: str = D.AS_OF, tz: str =
 def country_totals(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.country_totals(t.report_data(), t.country_keywords())
+
+
+def rollup_audit(spark: SparkSession, root: str, as_of: str = D.AS_OF, tz: str = "UTC") -> DataFrame:
+    return rollup.rollup_audit(Tables(spark, root).report_data(), as_of, tz)
+
+
+# -- insight into authors and keywords ---------------------------------------
+def mention_surges(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return mentions.mention_surges(t.statuses(), t.country_keywords())
+
+
+def mention_voices(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return authors.mention_voices(t.statuses(), t.country_keywords())
+
+
+def keyword_yield(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return keywords.keyword_yield(t.statuses(), t.country_keywords())
+
+
+def keyword_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return keywords.keyword_candidates(t.statuses(), t.country_keywords())
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    return authors.author_influence(Tables(spark, root).statuses())

@@ -57,6 +57,12 @@ def tweet_store_delete(spark: SparkSession, root: str) -> DataFrame:
     return ws.tweet_store.read()
 
 
+def store_retag(spark: SparkSession, root: str) -> DataFrame:
+    """Tag the stored records anew with the current dictionary."""
+    t = Tables(spark, root)
+    return jobs.retag(_ws(spark, "store-retag", t, tweets=True), t.statuses(), t.country_keywords())
+
+
 def lambda_increment(spark: SparkSession, root: str, as_of: str = D.AS_OF, size: int = 100) -> DataFrame:
     t = Tables(spark, root)
     ws = _ws(spark, "lambda-increment", t, tweets=True)
@@ -164,6 +170,21 @@ def stream_fanout(spark: SparkSession, root: str) -> DataFrame:
     return sj.fanout_votes(ws)
 
 
+def restarted_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mention votes of a stream that is stopped and restarted after each of its four tables.
+
+    Every start offers all tables that have arrived so far; those read before add nothing.
+    """
+    t = Tables(spark, root)
+    run, cp = _stream_dirs(spark, "stream-restarts")
+    ws = jobs.Workspace(spark, run).seed()
+    for last in range(1, 5):
+        arrived = ",".join(str(i) for i in range(1, last + 1))
+        sj.run_to_end(sj.stream_votes(spark, t.path(f"arrivals_{{{arrived}}}"), t.country_keywords(), ws, cp,
+                                      trigger={"availableNow": True}))
+    return sj.fanout_votes(ws)
+
+
 def status_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw feed as a stream to the end; returns the parsed statuses."""
     t = Tables(spark, root)

@@ -127,6 +127,33 @@ def stream_mentions(spark: SparkSession, source: str, keywords: DataFrame, out:
     return q, partials
 
 
+def _store_mentions(ws: Workspace, partials: MentionPartials, counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's counts and store the final votes of every hour that it touches."""
+    found = counts.persist()
+    partials.add(found, batch_id)
+    revised = partials.revised(found)
+    if revised is not None:
+        ws.votes.replace_mentions(revised.withColumnRenamed("window_start", "ts"))
+    found.unpersist()
+
+
+def stream_votes(spark: SparkSession, source: str, keywords: DataFrame, ws: Workspace, checkpoint: str,
+                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream that keeps only the mention votes of the vote table up to date.
+
+    It may be stopped at any time: started again with the same ``checkpoint``, it
+    skips files that it has read, and a batch that is repeated replaces its own counts.
+    """
+    kw = keywords.cache()
+    partials = MentionPartials(spark, f"{ws.root}/mention_partials")
+
+    def each(batch_df: DataFrame, batch_id: int) -> None:
+        _store_mentions(ws, partials, mentions.country_mentions(batch_df, kw), batch_id)
+
+    src = read_stream(spark, source, schemas.STATUSES, max_files_per_trigger)
+    return _start(src, each, checkpoint, trigger or {"processingTime": "10 seconds"})
+
+
 # -- fan-out -----------------------------------------------------------------------
 class LeaderboardPanes:
     """Per-batch pane partials for the leaderboards: max popularity per
@@ -236,12 +263,7 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
                 "status_id", "created_at", "text", "hashtags", "favorite_count",
                 "is_favorited", "is_retweeted"), kw).drop("text", "hashtags").persist()
         try:
-            found = mentions.mentions_from_tagged(tagged).persist()
-            partials.add(found, batch_id)
-            revised = partials.revised(found)
-            if revised is not None:
-                ws.votes.replace_mentions(revised.withColumnRenamed("window_start", "ts"))
-            found.unpersist()
+            _store_mentions(ws, partials, mentions.mentions_from_tagged(tagged), batch_id)
             ws.tweet_store.append(tweet_documents(records_from_tagged(tagged)), f"s{batch_id}")
             c = counts.write(b, batch_id)
             panes.write(b, batch_id)

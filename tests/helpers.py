@@ -6,7 +6,8 @@ import datetime as dt
 import math
 
 TABLES = ("statuses", "status_messages", "country_keywords", "tweet_store",
-          "favorite_snapshot", "report_data", "vote_posts")
+          "favorite_snapshot", "report_data", "vote_posts",
+          "arrivals_1", "arrivals_2", "arrivals_3", "arrivals_4")
 
 
 def duck(root: str):
