@@ -207,12 +207,33 @@ def changed_parts(old: str | None, new: str | None, cells: int = CELLS) -> tuple
         cells *= 2
 
 
+def _prints(texts: pd.Series) -> list[str]:
+    return [x for part in slices(iter([texts.to_frame("text")])) for x in fingerprints_of(part["text"].tolist())]
+
+
+def _likeness(a: list[str], b: list[str], rows: int = 1000) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *[likeness_of(a[i:i + rows], b[i:i + rows]) for i in range(0, len(a), rows)]])
+
+
 @F.pandas_udf(T.StringType())
 def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Fingerprint of a text column; a null text counts as empty."""
     for batch in texts:
-        parts = [fingerprints_of(s["text"].tolist()) for s in slices(iter([batch.to_frame("text")]))]
-        yield pd.Series([x for p in parts for x in p], dtype=object)
+        yield pd.Series(_prints(batch), dtype=object)
+
+
+@F.pandas_udf(T.StructType().add("prints", T.ArrayType(T.StringType())).add("likeness", T.ArrayType(T.DoubleType())))
+def fingerprints_of_versions(versions: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """Fingerprints of two or more text columns, and the likeness of the first column's to each other one's.
+
+    One Python worker does both steps, so fingerprints are made once and texts
+    are handed over once. A null text counts as empty.
+    """
+    for texts in versions:
+        prints = [_prints(t) for t in texts]
+        near = [_likeness(prints[0], p) for p in prints[1:]]
+        yield pd.DataFrame({"prints": [list(p) for p in zip(*prints, strict=True)],
+                            "likeness": [list(n) for n in zip(*near, strict=True)]})
 
 
 @F.pandas_udf(T.DoubleType())
@@ -221,7 +242,5 @@ def likeness(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series
     for a, b in pairs:
         out = np.full(len(a), np.nan)
         known = (a.notna() & b.notna()).to_numpy()
-        for part in np.array_split(np.flatnonzero(known), max(1, known.sum() // 1000)):
-            if len(part):
-                out[part] = likeness_of(a.iloc[part].tolist(), b.iloc[part].tolist())
+        out[known] = _likeness(a[known].tolist(), b[known].tolist())
         yield pd.Series(out).where(known, None)
