@@ -3,7 +3,8 @@
 The rows are sorted (range-partitioned) and tagged with
 ``monotonically_increasing_id``, which grows with the row's place inside its
 partition and with the partition's place in the sort. That tagged copy is
-staged once (so every later read sees the same ids), the rows per partition
+checkpointed (so every later read sees the same ids, and Spark removes it once
+the result is out of use), the rows per partition
 are counted (one row per partition), and each row's position is its
 partition's offset plus its place in the partition. Everything runs in the JVM.
 """
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -24,9 +27,9 @@ def number_rows(df: DataFrame, order: list[Column] | None, name: str = "pos", st
     With ``order`` None the rows keep the order the plan already produces
     (e.g. a query ending in ORDER BY).
     """
-    from ..sources.store import materialise
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order) if order else df
-    tagged = materialise(ordered.withColumn("__mono", F.monotonically_increasing_id()))
+    tagged = ordered.withColumn("__mono", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("__mono"), 33)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: the window over all of them is small.

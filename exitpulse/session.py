@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive query execution
-# (coalescing small shuffles, splitting skewed joins), and no web UI.
+# (coalescing small shuffles, splitting skewed joins), checkpoints removed once
+# they are out of use, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,12 +1,17 @@
-"""Keyword yield and author influence against brute-force versions. All posts are made up."""
+"""Keyword yield and author influence against brute-force versions; numbered rows. All posts are made up."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from exitpulse import schemas
 from exitpulse.operators import authors, keywords
+from exitpulse.operators.ordering import number_rows
 from exitpulse.plans import reads
+from exitpulse.session import checkpoint_root
 
 NOW = dt.datetime(2025, 10, 21, 12, 0, 0)
 PAIRS = [("SPAIN", "spxodus"), ("POLAND", "pxodus"), ("POLAND", "polexit"), ("POLAND", "PolExit"), ("EU", "aa"), ("EU", "aaa"), ("FRANCE", "fr+")]
@@ -64,5 +69,14 @@ def test_author_influence(spark, sf001):
     assert sum(value.values()) == pytest.approx(1)
 
 
+def test_numbered_reports_leave_no_staging_folders(spark, sf001):
+    root = Path(urlparse(checkpoint_root(spark)).path).parent
+    before = set(root.rglob("stage-*"))
+    rows = [r.pos for r in number_rows(spark.range(1000, numPartitions=7), [F.desc("id")]).orderBy(F.desc("id")).collect()]
+    assert rows == list(range(1, 1001))
+    assert reads.full_report(spark, sf001).count() > 0
+    assert set(root.rglob("stage-*")) == before
+
+
 def test_author_influence_without_links(spark):
     assert authors.author_influence(_posts(spark, [("x", None)])).count() == 0
