@@ -38,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and place every document in sequences of 4096 tokens."""
-    return pack(staged(pieces(docs)))
+    """Tokenise and place every document in sequences of 4096 tokens; ``ids`` holds each piece's tokens."""
+    return pack(staged(pieces(docs, with_ids=True)))
 
 
 STAGES = [
