@@ -22,11 +22,17 @@ KEY_SETTING = "exitpulse.pseudonym.key"
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]{0,62}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = r"(?:(?<![0-9+])\+?1[ .-]?)?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9./])[0-9]{2}([./])[0-9]{2}\1[0-9]{4}(?![0-9])"
-ANY = "|".join((EMAIL, IPV4, PHONE, SSN, DATE, CARD))
+DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9./])[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4}(?![0-9])"
+_OTHERS = "|".join((EMAIL, IPV4, PHONE, SSN, DATE))
+#: Groups of digits up to the next value of another kind; a card number may stand anywhere among them.
+DIGITS = rf"(?<![0-9])[0-9](?:[0-9]|[ -](?!{_OTHERS})[0-9]){{12,}}+"
+ANY = f"{_OTHERS}|{DIGITS}"
+#: Cards have groups of three digits or more, but for the last; tables of short numbers don't.
+_CARD_GROUPS = "^[ -]?[0-9]{3,}(?:[ -][0-9]{3,})*(?:[ -][0-9]+)?$"
+#: Usual ways to write a card number.
+_CARD_SHAPE = r"^[2-6](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})$"
 
 #: Dates are permuted among these days: 365 * 200 from 1900-01-01.
 _FIRST_DAY, _YEARS = "1900-01-01", 200
@@ -81,7 +87,43 @@ def _card(key: str, value: Column) -> Column:
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new = F.transform(F.array(permuted_digits(key, "card", body)), lambda b: F.concat(
         b, F.pmod(10 - _luhn_sum(b, 0) % 10, F.lit(10)).cast("string")))[0]
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, _refill(value, new)).otherwise(value)
+    return _refill(value, new)
+
+
+def _cards(key: str, value: Column) -> Column:
+    """Replace the card numbers among groups of digits; returns a struct of ``text`` and their number ``n``.
+
+    Every run of whole groups with 13 to 19 digits and a valid check digit may be
+    one. Groups of one or two digits count only in the longest run from the start,
+    or most tables of numbers would hold a card by chance. Where runs overlap, one
+    written like a card goes first, then the longest.
+    """
+    def runs(groups: Column) -> Column:
+        def ending(i: Column) -> Column:
+            last = F.sequence(i, F.least(i + 18, F.size(groups)))
+            texts = F.transform(last, lambda j: F.struct(j.alias("last"), F.array_join(F.slice(groups, i, j - i + 1), "").alias("raw")))
+            sized = F.filter(texts, lambda r: F.length(_digits(r["raw"])).between(13, 19))
+            likely = F.filter(sized, lambda r: r["raw"].rlike(_CARD_GROUPS) | ((i == 1) & (r["last"] == F.array_max(sized["last"]))))
+            return F.transform(F.filter(likely, lambda r: _luhn_sum(_digits(r["raw"]), 1) % 10 == 0), lambda r: F.struct(
+                (~F.ltrim(F.lit(" -"), r["raw"]).rlike(_CARD_SHAPE)).alias("odd"), (-F.length(_digits(r["raw"]))).alias("short"),
+                i.alias("first"), r["last"].alias("last"), r["raw"].alias("raw")))
+        return F.array_sort(F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), ending)))
+
+    def chosen(groups: Column) -> Column:
+        none = F.expr("cast(array() as array<struct<odd:boolean,short:int,first:int,last:int,raw:string>>)")
+        return F.aggregate(runs(groups), none, lambda taken, r: F.when(
+            F.exists(taken, lambda t: (t["first"] <= r["last"]) & (r["first"] <= t["last"])), taken).otherwise(F.concat(taken, F.array(r))))
+
+    def written(groups: Column, cards: Column) -> Column:
+        def group(g: Column, i: Column) -> Column:
+            own = F.filter(cards, lambda c: (c["first"] <= i + 1) & (i + 1 <= c["last"]))
+            return F.when(F.size(own) == 0, g).when(own[0]["first"] == i + 1, _card(key, own[0]["raw"])).otherwise("")
+        return F.struct(F.array_join(F.transform(groups, group), "").alias("text"), F.size(cards).alias("n"))
+
+    # One-element transforms: each step is evaluated once.
+    split = F.array(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0)))
+    return F.transform(F.transform(split, lambda g: F.struct(g.alias("groups"), chosen(g).alias("cards"))),
+                       lambda x: written(x["groups"], x["cards"]))[0]
 
 
 def _phone(key: str, value: Column) -> Column:
@@ -119,12 +161,13 @@ def _email(key: str, value: Column) -> Column:
 
 
 def pseudonym(key: str, value: Column) -> Column:
-    """The replacement of one match of ``ANY``; a value that isn't valid stays."""
+    """The replacement of one match of ``ANY``: ``text``, and the number ``n`` of values replaced; what isn't valid stays."""
     whole = lambda p: value.rlike(f"^(?:{p})$")
-    return (F.when(value.contains("@"), _email(key, value)).when(whole(IPV4), _ip(key, value))
-            .when(whole(PHONE), _phone(key, value))
-            .when(whole(SSN), _refill(value, permuted_digits(key, "ssn", _digits(value))))
-            .when(whole(DATE), _date(key, value)).otherwise(_card(key, value)))
+    one = lambda new: F.transform(F.array(new), lambda t: F.struct(t.alias("text"), (t != value).cast("int").alias("n")))[0]
+    return (F.when(value.contains("@"), one(_email(key, value))).when(whole(IPV4), one(_ip(key, value)))
+            .when(whole(PHONE), one(_phone(key, value)))
+            .when(whole(SSN), one(_refill(value, permuted_digits(key, "ssn", _digits(value)))))
+            .when(whole(DATE), one(_date(key, value))).otherwise(_cards(key, value)))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
@@ -140,9 +183,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     old = docs.withColumn("__found", found).withColumn(
         "__new", F.when(F.size("__found") > 0, F.transform("__found", lambda v: pseudonym(key, v))))
     if count:
-        changed = F.size(F.filter(F.zip_with("__found", "__new", lambda a, b: a != b), lambda x: x))
+        changed = F.aggregate("__new", F.lit(0), lambda n, v: n + v["n"])
         old = old.withColumn(count, F.when(F.col("__new").isNotNull(), changed).otherwise(0).cast("int"))
-    joined = F.array_join(F.zip_with(F.split(t, ANY, -1), "__new", lambda s, v: F.concat(s, F.coalesce(v, F.lit("")))), "")
+    joined = F.array_join(F.zip_with(F.split(t, ANY, -1), "__new", lambda s, v: F.concat(s, F.coalesce(v["text"], F.lit("")))), "")
     return old.withColumn(text, F.when(F.col("__new").isNotNull(), joined).otherwise(t)).drop("__found", "__new")
 
 
