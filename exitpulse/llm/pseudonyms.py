@@ -36,6 +36,8 @@ _CARD_SHAPE = r"^[2-6](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,
 
 #: Dates are permuted among these days: 365 * 200 from 1900-01-01.
 _FIRST_DAY, _YEARS = "1900-01-01", 200
+#: Most further permutations of a month-first date; two in five results need another one.
+_STEPS = 60
 
 
 def feistel(key: str, kind: str, left: Column, right: Column, a: int | Column, b: int | Column) -> Column:
@@ -140,17 +142,27 @@ def _ip(key: str, value: Column) -> Column:
     return F.when(F.greatest(*map(part, range(4))) <= 255, new).otherwise(value)
 
 
-def _date_as(key: str, value: Column, pattern: str) -> Column:
+def _date_as(key: str, value: Column, pattern: str, least_day: int = 1) -> Column:
+    """Permute the dates whose day of the month is ``least_day`` or more among themselves."""
     first = F.lit(_FIRST_DAY).cast("date")
+
+    def permuted(day: Column) -> Column:
+        pair = feistel(key, "date", F.floor(day / _YEARS), day % _YEARS, 365, _YEARS)
+        return F.transform(F.array(pair), lambda p: (p["x"] * _YEARS + p["y"]).cast("int"))[0]
+
     day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
-    pair = feistel(key, "date", F.floor(day / _YEARS), day % _YEARS, 365, _YEARS)
-    new = F.transform(F.array(pair), lambda p: F.date_format(
-        F.date_add(first, (p["x"] * _YEARS + p["y"]).cast("int")), pattern))[0]
-    return F.when((day >= 0) & (day < 365 * _YEARS), new).otherwise(value)
+    new = permuted(day)
+    if least_day > 1:  # permute on until the result is one of these dates
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS)), new, lambda d, _: F.when(
+            F.dayofmonth(F.date_add(first, d)) < least_day, permuted(d)).otherwise(d))
+    return F.when((day >= 0) & (day < 365 * _YEARS), F.date_format(F.date_add(first, new), pattern)).otherwise(value)
 
 
 def _date(key: str, value: Column) -> Column:
+    # With slashes the day goes first; only a day above 12 in second place tells that the month does.
+    month_first = F.substring(value, 4, 2).cast("int") > 12
     return (F.when(value.contains("-"), _date_as(key, value, "yyyy-MM-dd"))
+            .when(value.contains("/") & month_first, _date_as(key, value, "MM/dd/yyyy", 13))
             .when(value.contains("/"), _date_as(key, value, "dd/MM/yyyy"))
             .otherwise(_date_as(key, value, "dd.MM.yyyy")))
 
