@@ -53,6 +53,16 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     return doc[new], h[new]
 
 
+def set_ids(doc: np.ndarray, h: np.ndarray, docs: int) -> np.ndarray:
+    """One id for each text's n-gram set (as from ``shingle_sets``); 0 for an empty one."""
+    n = np.bincount(doc, minlength=docs)
+    ids = np.zeros(docs, np.uint64)
+    if len(h):
+        some = n > 0
+        ids[some] = mix(np.add.reduceat(mix(h + np.uint64(7)), (np.cumsum(n) - n)[some]) ^ n[some].astype(np.uint64))
+    return ids.view(np.int64)
+
+
 def frequent_shingles(docs: DataFrame, words: int, most: int = FREQUENT) -> pd.DataFrame:
     """The ``most`` most frequent n-grams (``h``, ``n``), counted where a slice of the table repeats them.
 
@@ -80,11 +90,9 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: pd.DataFram
             doc, h = shingle_sets(pdf["text"].tolist(), words)
             n = np.bincount(doc, minlength=len(pdf))
             first = np.concatenate([[0], np.cumsum(n)])
-            some = n > 0
-            ids = np.zeros(len(pdf), np.uint64)
+            ids = set_ids(doc, h, len(pdf))
             none = np.zeros(0, np.int64)
             if len(h):
-                ids[some] = mix(np.add.reduceat(mix(h + np.uint64(7)), first[:-1][some]) ^ n[some].astype(np.uint64))
                 at = np.minimum(np.searchsorted(known, h), max(len(known) - 1, 0))
                 often = np.where(known[at] == h, count[at], 0) if len(known) else np.zeros(len(h), np.int64)
                 front_first = h[np.lexsort((h, often, doc))].view(np.int64)
@@ -97,7 +105,7 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: pd.DataFram
                 # Rows with one set need its n-grams once per task.
                 keys.append(front_first[a:a + f] if m and s not in seen else none)
                 seen.add(s)
-            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "set_id": pd.array(ids.view(np.int64), "Int64"),
+            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "set_id": pd.array(ids, "Int64"),
                                 "n": n, "front": keys, "sketch": list(sketch)}).assign(set_id=lambda d: d["set_id"].where(d["n"] > 0))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
@@ -120,7 +128,8 @@ def count_overlaps(pairs: DataFrame, fragments: DataFrame, percent: int) -> Data
 
     ``fragments`` holds each set in parts: ``set_id``, ``fragment`` and
     ``grams``. Overlaps are counted part by part and summed; a pair that can't
-    reach the similarity after fragment 0 goes no further.
+    reach the similarity after fragment 0 goes no further. A part may be there
+    more than once and counts once.
     """
     n, m = F.col("n_a"), F.col("n_b")
 
@@ -128,13 +137,14 @@ def count_overlaps(pairs: DataFrame, fragments: DataFrame, percent: int) -> Data
         left = parts.select(F.col("set_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
         right = parts.select(F.col("set_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
         both = pairs.join(left, "a").join(right, ["b", "fragment"])
-        return both.select(*pairs.columns, F.size(F.array_intersect("grams_a", "grams_b")).alias("common"),
+        return both.select(*pairs.columns, "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"),
                            F.size("grams_a").alias("part_a"), F.size("grams_b").alias("part_b"))
 
     begun = partial(pairs, fragments.filter("fragment = 0"))
     most = F.col("common") + F.least(n - F.col("part_a"), m - F.col("part_b"))
-    left = staged(begun.filter(_enough(most, n, m, percent)).select(*pairs.columns, F.col("common").alias("before")))
-    rest = partial(left, fragments.filter("fragment > 0")).groupBy("a", "b").agg(F.sum("common").alias("after"))
+    left = staged(begun.filter(_enough(most, n, m, percent)).select(*pairs.columns, F.col("common").alias("before")).distinct())
+    once = [F.coalesce(F.max(F.when(F.col("fragment") == i, F.col("common"))), F.lit(0)) for i in range(1, FRAGMENTS)]
+    rest = partial(left, fragments.filter("fragment > 0")).groupBy("a", "b").agg(sum(once, F.lit(0)).alias("after"))
     return (left.join(rest, ["a", "b"], "left")
             .filter(_enough(F.col("before") + F.coalesce("after", F.lit(0)), n, m, percent)).select("a", "b"))
 
@@ -150,15 +160,24 @@ def _maybe_similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """N-gram sets, cut along the order of their hashes, of the documents in ``wanted`` (doc_id, set_id)."""
+    """The n-gram sets in ``wanted`` (doc_id, set_id), cut along the order of their hashes.
+
+    Where rows repeat an id, only texts that have the wanted set count, once per task.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for pdf in slices(batches):
             doc, h = shingle_sets(pdf["text"].tolist(), words)
+            fresh = []
+            for wanted_id, own_id in zip(pdf["set_id"].tolist(), set_ids(doc, h, len(pdf)).tolist(), strict=True):
+                fresh.append(wanted_id == own_id and own_id not in seen)
+                if fresh[-1]:
+                    seen.add(own_id)
             part = doc * FRAGMENTS + (h >> np.uint64(64 - FRAGMENTS.bit_length() + 1)).astype(np.int64)
             edge = np.searchsorted(part, np.arange(len(pdf) * FRAGMENTS + 1)).tolist()
             h = h.view(np.int64)
             yield pd.DataFrame({"set_id": np.repeat(pdf["set_id"].to_numpy(), FRAGMENTS), "fragment": np.tile(np.arange(FRAGMENTS), len(pdf)),
-                                "grams": [h[a:b] for a, b in zip(edge, edge[1:], strict=False)]})
+                                "grams": [h[a:b] for a, b in zip(edge, edge[1:], strict=False)]})[np.repeat(np.array(fresh, bool), FRAGMENTS)]
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
             .select("set_id", "text").mapInPandas(run, "set_id long, fragment int, grams array<long>"))
@@ -167,7 +186,7 @@ def _fragments(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 def _similar(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that are links; n-grams are read again only for documents that occur in a pair."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = holders.join(used, "set_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = holders.join(used, "set_id", "left_semi").select("doc_id", "set_id")
     fragments = staged(_fragments(docs, wanted, words))
     release(docs.sparkSession)
     links = staged(count_overlaps(pairs, fragments, percent))
