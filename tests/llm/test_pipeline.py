@@ -15,3 +15,11 @@ def test_packed_sequences_hold_their_tokens(spark):
     for r in corpus_pipeline.packed(spark, docs, "").orderBy("doc_id", "piece").collect():
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
     assert found == {r.doc_id: [*library.encode(r.text, add_special_tokens=False).ids, 1] for r in docs.collect()}
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    texts = ["the first of some texts here", "a second one that is quite different", "third words about something else", "fourth and last of them all"]
+    ids = [None, None, 7, 7]
+    rows = [(i, t, "en", "a", len(t)) for i, t in zip(ids, texts, strict=True)] + [(9, texts[2], "en", "a", 0), (5, texts[3], "en", "a", 0)]
+    out = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in out) == sorted(zip([0, 0, 7, 5], texts, strict=True))
