@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; bounds a task's memory whatever the batch size.
 SLICE_BYTES = 2_000_000
@@ -60,22 +62,26 @@ class Words:
     first: np.ndarray    #: index of each text's first word (texts + 1 entries)
 
 
-def split_words(texts: Iterable[str | None], fold_case: bool = False) -> Words:
-    """Split and hash; a null text has no words. ``fold_case`` maps A-Z to a-z."""
+def split_words(texts: Iterable[str | None], fold_case: bool = False, inside: np.ndarray | None = None) -> Words:
+    """Split and hash; a null text has no words. ``fold_case`` maps A-Z to a-z.
+
+    ``inside`` says for each of the 256 byte values whether it belongs to a word,
+    where words are others than those between white space; a line break must not.
+    """
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = b"\n".join([*raw, b""])
     if not data:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, none, none.astype(np.uint64), none, np.zeros(1, np.int64))
     b = np.frombuffer(data, np.uint8)
-    inside = ~_SPACE[b]
-    edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    within = (~_SPACE if inside is None else inside)[b]
+    edge = np.flatnonzero(np.diff(within, prepend=False, append=False))
     start, end = edge[::2], edge[1::2]
     ends = np.cumsum([len(r) + 1 for r in raw])
     doc = np.searchsorted(ends, start, side="right")
     if len(start):
         length = end - start
-        at = np.flatnonzero(inside)
+        at = np.flatnonzero(within)
         begin = np.cumsum(length) - length
         place = np.arange(len(at)) - np.repeat(begin, length)
         value = (_BYTE_FOLDED if fold_case else _BYTE)[b[at]] * _places(int(length.max()))[place]
@@ -108,3 +114,13 @@ def slices(batches: Iterator[pd.DataFrame], column: str = "text",
         for a, b in zip(edges, edges[1:], strict=False):
             if b > a:
                 yield pdf.iloc[a:b].reset_index(drop=True)
+
+
+def arrow_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """Cut Arrow batches so that a slice holds about ``limit`` bytes of text, or one longer text."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        edges = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // limit)) + 1), batch.num_rows]
+        for a, b in zip(edges, edges[1:], strict=False):
+            if b > a:
+                yield pa.Table.from_batches([batch.slice(a, b - a)])
