@@ -7,9 +7,10 @@ block length probes it. Around the hits all windows are compared exactly, and
 every one that also starts earlier is removed; neighbouring ones add up to
 maximal repeats.
 
-Documents are dealt into slices of bounded size. A slice sends a hash once
-however often it occurs there, so a passage in a third of all documents costs
-one entry per slice, and only hashes and positions move between the steps.
+Neighbouring documents are stored together as compressed slices of bounded size. A
+slice sends a hash once however often it occurs there, so a passage in a third of all
+documents costs one entry per slice. Slices meet what was found for them in the last
+two steps; otherwise only hashes and positions move.
 """
 
 from __future__ import annotations
@@ -18,21 +19,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .staging import release, staged, table
-from .words import Words, split_words, windows
+from .words import Words, arrow_slices, split_words, windows
 
 WINDOW = 20
 SLICE_BYTES = 3_000_000
 #: Words whose hashes meet in one task.
 BUCKET_WORDS = 4_000_000
+NO_ID = np.iinfo(np.int64).max
 
 
-def _order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Documents of a slice in one fixed order: word positions stand for places from here on."""
-    return pdf.sort_values(["doc_id", "text"], na_position="last", kind="stable", ignore_index=True)
+def _packed(docs: DataFrame, slice_bytes: int) -> DataFrame:
+    """Slices of ``docs``: a number, and the documents as a compressed Arrow stream, smallest ids first.
+
+    The order is fixed here: word positions stand for places from now on.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+        for part in arrow_slices(batches, limit=slice_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=options) as out:
+                out.write_table(part.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+            yield pa.record_batch({"texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(run, "texts binary").select(F.monotonically_increasing_id().alias("slice"), "texts")
+
+
+def _unpacked(texts: bytes) -> tuple[pa.Array, Words]:
+    """Ids and words of a slice."""
+    docs = pa.ipc.open_stream(texts).read_all().combine_chunks()
+    return docs["doc_id"].combine_chunks(), split_words(docs["text"].to_pylist())
 
 
 def _bucket(h: np.ndarray, n: int) -> np.ndarray:
@@ -52,16 +73,16 @@ def _blocks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return h, at, (at - words.first[words.doc[at]]) % size == 0
 
 
-def probes(pdf: pd.DataFrame, size: int, n: int) -> pd.DataFrame:
+def probes(number: int, texts: bytes, size: int, n: int) -> pd.DataFrame:
     """The distinct runs of a slice: 31 bits of each hash, and a bit for reference blocks."""
-    h, _, block = _blocks(split_words(_order(pdf)["text"]), size)
+    h, _, block = _blocks(_unpacked(texts)[1], size)
     short = (h & np.uint64(0x7FFFFFFF)) << np.uint64(1) | block.astype(np.uint64)
     # One number per run: bucket, hash, block bit. Of equal hashes the last is a block if any is.
     whole = np.unique(_bucket(h, n).astype(np.uint64) << np.uint64(32) | short)
     whole = whole[np.append(whole[1:] >> np.uint64(1) != whole[:-1] >> np.uint64(1), True)] if len(whole) else whole
     edge = np.searchsorted(whole >> np.uint64(32), np.arange(n + 1, dtype=np.uint64))
     low = whole.astype(np.uint32)
-    return pd.DataFrame([(b, int(pdf["slice"].iloc[0]), low[edge[b]:edge[b + 1]].tobytes())
+    return pd.DataFrame([(b, number, low[edge[b]:edge[b + 1]].tobytes())
                          for b in np.flatnonzero(np.diff(edge)).tolist()], columns=["bucket", "slice", "hashes"])
 
 
@@ -77,10 +98,9 @@ def hits(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["bucket", "slice", "hashes"])
 
 
-def candidates(pdf: pd.DataFrame, found: pd.DataFrame, window: int, n: int) -> pd.DataFrame:
+def candidates(own: pd.DataFrame, found: pd.DataFrame, window: int, n: int) -> pd.DataFrame:
     """The windows around hits: the first of each kind in this slice, and places that are later ones already."""
-    docs = _order(pdf)
-    words = split_words(docs["text"])
+    doc_ids, words = _unpacked(own["texts"].iloc[0])
     size = window // 2
     h, at, block = _blocks(words, size)
     if not len(h):
@@ -100,8 +120,8 @@ def candidates(pdf: pd.DataFrame, found: pd.DataFrame, window: int, n: int) -> p
     _, first = np.unique(w, return_index=True)
     later = np.ones(len(w), bool)
     later[first] = False
-    ids = docs["doc_id"].fillna(np.iinfo(np.int64).max).to_numpy(np.int64)[words.doc[start]]
-    s = int(docs["slice"].iloc[0])
+    ids = doc_ids.fill_null(NO_ID).to_numpy()[words.doc[start]]
+    s = int(own["slice"].iloc[0])
     rows = [(b, s, w[i].tobytes(), ids[i].tobytes(), start[i].astype(np.uint32).tobytes())
             for b, part in _by_bucket(_bucket(w[first], n), n) for i in [first[part]]]
     if later.any():
@@ -117,20 +137,21 @@ def later_windows(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(pdf):
         h, doc = (np.concatenate([np.frombuffer(x, t) for x in pdf[c]]) for c, t in (("hashes", np.uint64), ("docs", np.int64)))
         place = np.concatenate([np.frombuffer(x, np.uint32) for x in pdf["places"]])
-        order = np.lexsort((place, doc, h))
+        size = pdf["places"].str.len().to_numpy() // 4
+        # Rows that repeat an id may lie in several slices: there the first slice counts as earlier.
+        order = np.lexsort((place, np.repeat(pdf["slice"].to_numpy(), size), doc, h))
         later = np.zeros(len(h), bool)
         later[order[1:]] = h[order[1:]] == h[order[:-1]]
-        ends = np.cumsum(pdf["places"].str.len().to_numpy() // 4)
+        ends = np.cumsum(size)
         rows = [(s, place[a:b][later[a:b]].tobytes()) for s, a, b in zip(pdf["slice"], np.append(0, ends[:-1]), ends, strict=True)
                 if later[a:b].any()]
         out.append(pd.DataFrame(rows, columns=["slice", "places"]))
     return pd.concat(out)
 
 
-def cut(pdf: pd.DataFrame, removed: pd.DataFrame, window: int) -> pd.DataFrame:
+def cut(own: pd.DataFrame, removed: pd.DataFrame, window: int) -> pd.DataFrame:
     """Texts without the words of removed windows."""
-    docs = _order(pdf)
-    words = split_words(docs["text"])
+    doc_ids, words = _unpacked(own["texts"].iloc[0])
     n = len(words.hash)
     step = np.zeros(n + window + 1, np.int64)
     start = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(x, np.uint32) for x in removed["places"]]]).astype(np.int64)
@@ -147,7 +168,7 @@ def cut(pdf: pd.DataFrame, removed: pd.DataFrame, window: int) -> pd.DataFrame:
     text = data[shown].tobytes()
     size = np.concatenate([[0], np.cumsum((words.end - words.start + 1) * keep)])[words.first]
     kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
-    return pd.DataFrame({"doc_id": docs["doc_id"].astype("Int64"), "n_words": words.counts, "n_removed": words.counts - np.diff(kept),
+    return pd.DataFrame({"doc_id": pd.arrays.IntegerArray(doc_ids.fill_null(NO_ID).to_numpy().copy(), doc_ids.is_null().to_numpy(zero_copy_only=False)), "n_words": words.counts, "n_removed": words.counts - np.diff(kept),
                          "kept_text": [text[a:max(a, b - 1)].decode("utf-8", "replace") for a, b in zip(size[:-1].tolist(), size[1:].tolist(), strict=True)]})
 
 
@@ -162,19 +183,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, slice_bytes: int = SLI
     first keeps its words. Other columns are ignored.
     """
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
-    n_slices, n = 1 + size // slice_bytes, 1 + size // (6 * bucket_words)
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(n_slices)).cast("int")))
-    by_slice = texts.groupBy("slice")
-    sent = by_slice.applyInPandas(lambda pdf: probes(pdf, window // 2, n), "bucket int, slice int, hashes binary")
-    found = staged(sent.groupBy("bucket").applyInPandas(lambda pdf: hits(pdf), "bucket int, slice int, hashes binary"))
+    n = 1 + size // (6 * bucket_words)
+    slices = staged(_packed(docs, slice_bytes))
+    by_slice = slices.groupBy("slice")
+
+    def send(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in pdfs:
+            for number, texts in zip(pdf["slice"].tolist(), pdf["texts"], strict=True):
+                yield probes(number, texts, window // 2, n)
+
+    sent = slices.mapInPandas(send, "bucket int, slice long, hashes binary")
+    found = staged(sent.groupBy("bucket").applyInPandas(lambda pdf: hits(pdf), "bucket int, slice long, hashes binary"))
     release(docs.sparkSession)
     around = by_slice.cogroup(found.groupBy("slice")).applyInPandas(
-        lambda pdf, f: candidates(pdf, f, window, n), "bucket int, slice int, hashes binary, docs binary, places binary")
-    removed = staged(around.groupBy("bucket").applyInPandas(lambda pdf: later_windows(pdf), "slice int, places binary"))
+        lambda own, f: candidates(own, f, window, n), "bucket int, slice long, hashes binary, docs binary, places binary")
+    removed = staged(around.groupBy("bucket").applyInPandas(lambda pdf: later_windows(pdf), "slice long, places binary"))
     release(docs.sparkSession)
     return by_slice.cogroup(removed.groupBy("slice")).applyInPandas(
-        lambda pdf, r: cut(pdf, r, window), "doc_id long, n_words long, n_removed long, kept_text string")
+        lambda own, r: cut(own, r, window), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
