@@ -10,7 +10,7 @@ from exitpulse.llm.mixing import resample
 from exitpulse.llm.near_duplicates import near_duplicates
 from exitpulse.llm.packing import pack, pieces
 from exitpulse.llm.pseudonyms import pseudonym_key, pseudonymise
-from exitpulse.llm.staging import staged, table
+from exitpulse.llm.staging import numbered, staged, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group, the one with the smallest id.
 
-    Rows are told apart by a key of their own, so a null or repeated id loses no text.
+    Rows are told apart by their places in the files of ``docs``, so a null or repeated id loses no text.
     """
-    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()))
+    rows = numbered(docs)
     groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words=5, percent=80)
     named = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -26,6 +26,20 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, name: str = "__row") -> DataFrame:
+    """Stored ``rows`` with a number of their own, the same in every pass: their file's, and their place in it.
+
+    ``rows`` must come from Parquet files unchanged, so that no copy is needed.
+    """
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = rows.select(path.alias("__path")).distinct()
+    # One row per file, not per document.
+    files = files.withColumn("__file", F.row_number().over(Window.orderBy("__path")).cast("long"))
+    placed = rows.select("*", path.alias("__path"), place.alias("__place"))
+    return (placed.join(F.broadcast(files), "__path").withColumn(name, F.shiftleft("__file", 40) + F.col("__place"))
+            .drop("__path", "__file", "__place"))
+
+
 def release(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished steps.
 

@@ -4,6 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from exitpulse.llm import tokens
+from exitpulse.llm.staging import staged
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -21,5 +22,5 @@ def test_null_and_repeated_ids_lose_no_text(spark):
     texts = ["the first of some texts here", "a second one that is quite different", "third words about something else", "fourth and last of them all"]
     ids = [None, None, 7, 7]
     rows = [(i, t, "en", "a", len(t)) for i, t in zip(ids, texts, strict=True)] + [(9, texts[2], "en", "a", 0), (5, texts[3], "en", "a", 0)]
-    out = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    out = corpus_pipeline.one_of_each_group(spark, staged(spark.createDataFrame(rows, DOCS).repartition(3)), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in out) == sorted(zip([0, 0, 7, 5], texts, strict=True))
