@@ -28,6 +28,8 @@ from ..functions.time import DAY_MICROS
 
 #: Ids of mention votes start here; those of all other vote rows stay below.
 MENTION_IDS = 1 << 62
+#: The batch that holds a day's mention votes.
+MENTIONS = "mentions"
 
 
 def utc_day(ts) -> "F.Column":
@@ -74,23 +76,41 @@ class PartitionedTable:
         return (self.spark.read.schema(self.full_schema).option("basePath", self.path)
                 .parquet(f"{self.path}/day={{{named}}}").where(F.col(self.marker).isNotNull()))
 
+    def read_places(self, batches: list[str], days: set[dt.date] | None = None) -> DataFrame:
+        """Rows and markers of some batches, listing only their folders; ``days`` names the days to look in, where known."""
+        named = f"batch={{{','.join(batches)}}}"
+        keys = ["*"] * len(self.key_names)
+        if days and self.key_names[:1] == ["day"]:
+            keys[0] = f"day={{{','.join(sorted(d.isoformat() for d in days))}}}"
+        return self.spark.read.schema(self.full_schema).option("basePath", self.path).parquet("/".join([self.path, *keys, named]))
+
+    def markers(self, rows: DataFrame) -> DataFrame:
+        """One marker row for each partition that holds any of ``rows``."""
+        null_data = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.data.fields]
+        return rows.select(*self.key_names, "batch").distinct().select(*null_data, *self.key_names, "batch")
+
     def create(self) -> None:
         """Create the table (idempotent: appending no rows only marks the folder)."""
         empty = self.spark.createDataFrame([], self.full_schema)
         empty.write.mode("append").partitionBy(*self.key_names, "batch").parquet(self.path)
 
     # -- writing ---------------------------------------------------------
-    def _write(self, df: DataFrame) -> None:
+    def write_partitions(self, df: DataFrame) -> None:
+        """Replace exactly the partitions that ``df`` has rows for."""
         (df.select(*[f.name for f in self.full_schema.fields])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.key_names, "batch").parquet(self.path))
 
-    def write_batch(self, rows: DataFrame, batch: str) -> None:
+    def write_batch(self, rows: DataFrame, batch: str, repeated: bool = True) -> None:
         """Write ``rows`` (data and key columns) as batch ``batch``; a retry replaces it.
 
         Partitions of this batch that a rewrite has merged since are left out:
-        their rows are in the merged partition already.
+        their rows are in the merged partition already. Finding them lists the
+        table's folders; a caller that knows the batch to be new says so with ``repeated``.
         """
+        if not repeated:
+            self.write_partitions(rows.withColumn("batch", F.lit(str(batch))))
+            return
         glob = "/".join(["*"] * len(self.key_names) + [f"batch={batch}"])
         try:
             own = self.spark.read.schema(self.full_schema).option("basePath", self.path).parquet(f"{self.path}/{glob}")
@@ -99,7 +119,7 @@ class PartitionedTable:
                 rows = semi_join_keys(rows, merged, self.key_names, "left_anti")
         except AnalysisException:  # nothing of this batch is stored
             pass
-        self._write(rows.withColumn("batch", F.lit(str(batch))))
+        self.write_partitions(rows.withColumn("batch", F.lit(str(batch))))
 
     def snapshot(self) -> DataFrame:
         """All files stored now, marker rows included; batches written later don't appear in it."""
@@ -117,10 +137,8 @@ class PartitionedTable:
         old_parts = semi_join_keys(
             (seen if seen is not None else self.snapshot()).select(*self.key_names, "batch").distinct(),
             touched.select(*self.key_names).distinct(), self.key_names)
-        null_data = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.data.fields]
-        markers = old_parts.select(*null_data, *self.key_names, "batch")
         fresh = content.withColumn("batch", F.lit(batch))
-        self._write(fresh.unionByName(markers))
+        self.write_partitions(fresh.unionByName(self.markers(old_parts)))
         return batch
 
 
@@ -180,10 +198,13 @@ class TweetStore:
         tail = F.lower(F.lpad(F.hex(F.xxhash64(F.lit(str(batch)), F.col(key) if key else F.monotonically_increasing_id())), 16, "0"))
         return records.withColumn("doc_id", F.concat(F.lower(F.lpad(F.hex(secs), 8, "0")), tail))
 
-    def append(self, records: DataFrame, batch: str) -> None:
-        """Append new records (no doc_id yet) as batch ``batch``; idempotent per batch."""
+    def append(self, records: DataFrame, batch: str, repeated: bool = True) -> None:
+        """Append new records (no doc_id yet) as batch ``batch``; idempotent per batch.
+
+        ``repeated`` is false for a batch that can't have been written before.
+        """
         with_ids = self.new_doc_ids(records, batch)
-        self.table.write_batch(self._with_day(with_ids.select(*schemas.TWEET_FIELDS)), batch)
+        self.table.write_batch(self._with_day(with_ids.select(*schemas.TWEET_FIELDS)), batch, repeated)
 
     def replace(self, updated: DataFrame, removed_ids: DataFrame | None = None) -> None:
         """Replace records by doc_id with ``updated`` and drop ``removed_ids`` (doc_id).
@@ -254,21 +275,21 @@ class VoteTable:
             self._next = max(self._next or 0, int(m) + 1)
 
     def replace_mentions(self, rows: DataFrame) -> None:
-        """Store mention votes (country, ts, count) that are complete for every hour they touch.
+        """Store mention votes (country, ts, count) that are complete for every day they touch.
 
-        An hour is one folder and is replaced whole, so a bucket has one row per
-        label however often it is revised. Ids are made from the bucket and the
-        label's place in it: they can't meet those of jobs that write meanwhile.
+        A day is one folder and is replaced whole, so a bucket has one row per
+        label however often it is revised; labels and buckets bound its size, not
+        the posts. Ids are made from the bucket and the label's place in it: they
+        can't meet those of jobs that write meanwhile.
         """
         place = F.row_number().over(Window.partitionBy("ts").orderBy("country"))
-        hour = F.floor(F.unix_seconds("ts") / 3600).cast("string")
         numbered = (rows.withColumn("id", F.lit(MENTION_IDS) + F.shiftleft(F.unix_seconds("ts"), 20) + place)
-                    .withColumn("granularity", F.lit(schemas.RAW)).withColumn("batch", F.concat(F.lit("mentions-"), hour)))
-        self.table._write(self._with_day(numbered).repartition("day", "batch"))
+                    .withColumn("granularity", F.lit(schemas.RAW)).withColumn("batch", F.lit(MENTIONS)))
+        self.table.write_partitions(self._with_day(numbered).repartition("day"))
 
     def mentions(self) -> DataFrame:
         """The rows stored by :meth:`replace_mentions`."""
-        return self.table.raw().where(F.col("batch").startswith("mentions-")).select(*schemas.REPORT_FIELDS)
+        return self.table.raw().where(F.col("batch") == MENTIONS).select(*schemas.REPORT_FIELDS)
 
     def replace_buckets(self, fresh: DataFrame, granularity: str) -> None:
         """Upsert rollup buckets: every stored row of a fresh (country, ts) at

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,7 @@ from ..operators.tagging import with_countries
 from ..plans.jobs import Workspace
 from ..sources import feed
 from ..session import is_local, local_path
+from ..sources.series import BatchSeries
 from ..sources.store import PartitionedTable, utc_day
 from ..sources.tables import check_schema
 
@@ -76,31 +78,31 @@ class MentionPartials:
             T.StructField("country", T.StringType()),
             T.StructField("count", T.LongType())]), _DAY, marker="country")
         self.table.create()
+        self.series = BatchSeries(self.table, lambda rows: rows.groupBy("window_start", "country", "day").agg(F.sum("count").alias("count")))
 
     def write(self, batch_df: DataFrame, keywords: DataFrame, batch_id: int,
               pane_seconds: int = PANE_SECONDS) -> None:
         self.add(mentions.country_mentions(batch_df, keywords, pane_seconds), batch_id)
 
-    def add(self, counts: DataFrame, batch_id: int) -> None:
-        self.table.write_batch(counts.withColumn("day", utc_day(F.col("window_start"))), f"b{batch_id}")
+    def add(self, counts: DataFrame, batch_id: int) -> list[dt.date]:
+        """Add a batch's counts; returns the days that they touch."""
+        dated = counts.withColumn("day", utc_day(F.col("window_start"))).persist()
+        days = [r.day for r in dated.select("day").distinct().collect()]
+        self.series.write(dated, batch_id, days)
+        dated.unpersist()
+        return days
 
-    def revised(self, counts: DataFrame) -> DataFrame | None:
-        """Final counts of every hour that ``counts`` touches, from all batches; None if it is empty.
+    def revised(self, days: list[dt.date]) -> DataFrame:
+        """Final counts of ``days``, at least one of which is stored, from all batches; only their folders are listed."""
+        return self._summed(self.table.read_days(days))
 
-        Only the folders of the touched days are listed and read.
-        """
-        days = [r.day for r in counts.select(utc_day(F.col("window_start")).alias("day")).distinct().collect()]
-        if not days:
-            return None
-        hour = F.floor(F.unix_seconds("window_start") / 3600).alias("hour")
-        stored = self.table.read_days(days).select("window_start", "country", "count", hour)
-        return (stored.join(counts.select(hour).distinct(), "hour", "left_semi")
-                .groupBy("window_start", "country").agg(F.sum("count").cast("long").alias("count")))
+    @staticmethod
+    def _summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "country").agg(F.sum("count").cast("long").alias("count"))
 
     def totals(self) -> DataFrame:
         """Final counts: partials summed per (pane start, label)."""
-        return (self.table.raw().groupBy("window_start", "country")
-                .agg(F.sum("count").cast("long").alias("count")))
+        return self._summed(self.table.raw())
 
     def traffic_stats(self, last_pane_micros: int) -> DataFrame:
         """Running traffic statistics per label from the partials so far;
@@ -128,13 +130,10 @@ def stream_mentions(spark: SparkSession, source: str, keywords: DataFrame, out:
 
 
 def _store_mentions(ws: Workspace, partials: MentionPartials, counts: DataFrame, batch_id: int) -> None:
-    """Add a batch's counts and store the final votes of every hour that it touches."""
-    found = counts.persist()
-    partials.add(found, batch_id)
-    revised = partials.revised(found)
-    if revised is not None:
-        ws.votes.replace_mentions(revised.withColumnRenamed("window_start", "ts"))
-    found.unpersist()
+    """Add a batch's counts and store the final votes of every day that it touches."""
+    days = partials.add(counts, batch_id)
+    if days:
+        ws.votes.replace_mentions(partials.revised(days).withColumnRenamed("window_start", "ts"))
 
 
 def stream_votes(spark: SparkSession, source: str, keywords: DataFrame, ws: Workspace, checkpoint: str,
@@ -168,22 +167,25 @@ class LeaderboardPanes:
             T.StructField("c", T.LongType())]), _DAY, marker="pane")
         self.posts.create()
         self.users.create()
+        self.series = [
+            BatchSeries(self.posts, lambda rows: rows.groupBy("pane", "tweet_id", "day").agg(F.max("popularity").alias("popularity"))),
+            BatchSeries(self.users, lambda rows: rows.groupBy("pane", "user", "day").agg(F.sum("c").alias("c")))]
 
     @staticmethod
     def _day(pane_col: str, pane_seconds: int):
         return F.date_from_unix_date(
             F.floor(F.col(pane_col) * F.lit(pane_seconds) / F.lit(86400)).cast("int"))
 
-    def write(self, batch_df: DataFrame, batch_id: int, pane_seconds: int = PANE_SECONDS) -> None:
+    def write(self, batch_df: DataFrame, batch_id: int, days: list[dt.date], pane_seconds: int = PANE_SECONDS) -> None:
+        """Write the pane partials of a batch, whose posts were delivered on ``days``."""
         r = resolve_retweets(batch_df).select(
             pane_index(F.col("created_at"), pane_seconds).alias("pane"),
             F.col("status_id").cast("string").alias("tweet_id"), F.col("user_name").alias("user"),
-            popularity_expr(F.col("favorite_count"), F.col("retweet_count")).alias("popularity")).cache()
+            popularity_expr(F.col("favorite_count"), F.col("retweet_count")).alias("popularity"))
         posts = r.groupBy("pane", "tweet_id").agg(F.max("popularity").alias("popularity"))
         users = r.groupBy("pane", "user").agg(F.count(F.lit(1)).alias("c"))
-        self.posts.write_batch(posts.withColumn("day", self._day("pane", pane_seconds)), f"b{batch_id}")
-        self.users.write_batch(users.withColumn("day", self._day("pane", pane_seconds)), f"b{batch_id}")
-        r.unpersist()
+        for series, rows in zip(self.series, (posts, users), strict=True):
+            series.write(rows.withColumn("day", self._day("pane", pane_seconds)), batch_id, days)
 
     def views(self, end_pane: int, pane_seconds: int = PANE_SECONDS,
               window_seconds: int = WINDOW_SECONDS) -> dict[str, DataFrame]:
@@ -225,11 +227,12 @@ class BatchCounts:
             T.StructField("window_start", T.TimestampType()),
             T.StructField("statuses", T.LongType())]), _DAY, marker="window_start")
         self.table.create()
+        self.series = BatchSeries(self.table, lambda rows: rows.groupBy("window_start", "day").agg(F.sum("statuses").alias("statuses")))
 
-    def write(self, batch_df: DataFrame, batch_id: int, pane_seconds: int = PANE_SECONDS) -> DataFrame:
+    def write(self, batch_df: DataFrame, batch_id: int, days: list[dt.date], pane_seconds: int = PANE_SECONDS) -> DataFrame:
         c = batch_df.groupBy(pane_start(F.col("created_at"), pane_seconds).alias("window_start")) \
             .agg(F.count(F.lit(1)).alias("statuses"))
-        self.table.write_batch(c.withColumn("day", utc_day(F.col("window_start"))), f"b{batch_id}")
+        self.series.write(c.withColumn("day", utc_day(F.col("window_start"))), batch_id, days)
         return c
 
 
@@ -240,7 +243,7 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
     """The streaming job: one source fanned out to every output per micro-batch.
 
     Each batch is persisted once, then: its mention counts are added to the
-    partial counts and the hours they touch are replaced in the vote table (one
+    partial counts and the days they touch are replaced in the vote table (one
     row per bucket and label, whatever the batches), one store record per original post is appended to the tweet
     store, pane partials for the leaderboards and per-pane batch counts are
     written, and the ``tweets``/``users`` views are republished for the
@@ -254,6 +257,8 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
     # Newest pane seen so far: read from the pane table once (after a
     # restart), then advanced from each batch without rescanning history.
     newest: dict[str, int | None] = {"pane": panes.last_pane()}
+    # Only the first batch after a start can have been written before.
+    started: list[int] = []
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
         b = batch_df.persist()
@@ -263,13 +268,17 @@ def stream_fanout(spark: SparkSession, source: str, keywords: DataFrame, ws: Wor
                 "status_id", "created_at", "text", "hashtags", "favorite_count",
                 "is_favorited", "is_retweeted"), kw).drop("text", "hashtags").persist()
         try:
-            _store_mentions(ws, partials, mentions.mentions_from_tagged(tagged), batch_id)
-            ws.tweet_store.append(tweet_documents(records_from_tagged(tagged)), f"s{batch_id}")
-            c = counts.write(b, batch_id)
-            panes.write(b, batch_id)
-            m = b.agg(F.max(pane_index(F.col("created_at")))).first()[0]
-            if m is not None and (newest["pane"] is None or m > newest["pane"]):
-                newest["pane"] = int(m)
+            seen = b.agg(F.max(pane_index(F.col("created_at"))).alias("pane"), F.collect_set(utc_day(F.col("created_at"))).alias("days")).first()
+            # The outputs don't depend on each other: their jobs share the cluster.
+            with ThreadPoolExecutor(4) as pool:
+                writes = [
+                    pool.submit(_store_mentions, ws, partials, mentions.mentions_from_tagged(tagged), batch_id),
+                    pool.submit(ws.tweet_store.append, tweet_documents(records_from_tagged(tagged)), f"s{batch_id}", repeated=not started),
+                    pool.submit(panes.write, b, batch_id, seen.days), pool.submit(counts.write, b, batch_id, seen.days)]
+            c = [w.result() for w in writes][-1]
+            started.append(batch_id)
+            if seen.pane is not None and (newest["pane"] is None or seen.pane > newest["pane"]):
+                newest["pane"] = int(seen.pane)
             last = newest["pane"]
             if last is not None:
                 views = panes.views(last + 1)
@@ -307,6 +316,7 @@ class IngestTables:
             [], marker="msg_offset")
         self.statuses.create()
         self.quarantine.create()
+        self.series = BatchSeries(self.statuses), BatchSeries(self.quarantine)
 
 
 def stream_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
@@ -318,8 +328,8 @@ def stream_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: s
     def each(batch_df: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_messages(batch_df).persist()
         try:
-            tables.statuses.write_batch(feed.accepted(parsed), f"b{batch_id}")
-            tables.quarantine.write_batch(feed.rejected(parsed), f"b{batch_id}")
+            for series, rows in zip(tables.series, (feed.accepted(parsed), feed.rejected(parsed)), strict=True):
+                series.write(rows, batch_id)
         finally:
             parsed.unpersist()
 
