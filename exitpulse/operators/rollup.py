@@ -58,17 +58,21 @@ def rollup_incremental(report: DataFrame, keywords: DataFrame, granularity: str
                        as_of=None, tz: str = "UTC") -> DataFrame:
     """Buckets from each label's high-water bucket on, recomputed whole.
 
-    The high-water marks are one row per dictionary label; adaptive
-    execution broadcasts them once measured small. Countries outside the
-    dictionary start at the epoch.
+    Countries outside the dictionary start at the epoch.
+    """
+    return rollup_from(report, rollup_high_water(report, keywords, granularity), granularity, as_of, tz)
+
+
+def rollup_from(report: DataFrame, marks: DataFrame, granularity: str, as_of=None, tz: str = "UTC") -> DataFrame:
+    """Buckets from the one that holds each country's ``high_water`` on; countries without a mark start at the epoch.
+
+    The marks are one row per country; adaptive execution broadcasts them once
+    measured small. Older raw rows are dropped before anything is summed.
     """
     g = granularity.upper()
-    marks = rollup_high_water(report, keywords, g).select(
-        "country", bucket_start(F.col("high_water"), g, tz).alias("__start"))
-    fresh = rollup(report, g, as_of, tz)
-    j = fresh.join(marks, "country", "left")
-    start = F.coalesce(F.col("__start"), as_timestamp(EPOCH))
-    return j.where(F.col("ts") >= start).select("country", "ts", "count", "granularity")
+    start = marks.select("country", bucket_start(F.col("high_water"), g, tz).alias("__start"))
+    rows = raw_rows(report, as_of).join(start, "country", "left")
+    return rollup(rows.where(F.col("ts") >= F.coalesce("__start", as_timestamp(EPOCH))), g, None, tz)
 
 
 def rollup_merge(stored: DataFrame, fresh: DataFrame, granularity: str = "HOUR") -> DataFrame:

@@ -9,11 +9,14 @@ a run that was stopped between two writes is completed at the next start.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import PANE_SECONDS
+from ..functions.time import PANE_SECONDS, as_timestamp, bucket_start
 from ..operators import favorites, leaderboards, mentions, rollup, tweets
+from ..operators.dictionary import labels
 from ..operators.ordering import number_rows
 from ..operators import statuses as st
 from ..schemas import RAW, REPORT_FIELDS, TWEET_FIELDS, VOTE_POSTS
@@ -80,20 +83,20 @@ def upsert_tweets(ws: Workspace, statuses: DataFrame, keywords: DataFrame) -> No
         F.array_join("countries", ",").alias("k3"), *[F.col(c) for c in cols])).alias("__n")) \
         .select("status_id", *[F.col("__n").getField(c).alias(c) for c in cols])
     stored = ws.tweet_store.read()
-    old = stored.join(new.select("status_id"), "status_id", "left_semi").select("doc_id", "status_id")
+    old = stored.join(new.select("status_id"), "status_id", "left_semi").select("doc_id", "status_id", "received_at")
     keep_id = old.groupBy("status_id").agg(F.min("doc_id").alias("doc_id"))
     joined = new.join(keep_id, "status_id", "left")
     fresh = TweetStore.new_doc_ids(joined.where(F.col("doc_id").isNull()).drop("doc_id"), "upsert", "status_id")
     updated = materialise(joined.where(F.col("doc_id").isNotNull()).unionByName(fresh)
                           .select(*TWEET_FIELDS))
-    removed = materialise(old.select("doc_id"))
+    removed = materialise(old.select("doc_id", "received_at"))
     ws.tweet_store.replace(updated, removed)
 
 
 def delete_tweets(ws: Workspace, doc_ids: DataFrame) -> None:
     """Delete records by doc_id; absent keys change nothing."""
     empty = ws.tweet_store.read().limit(0)
-    ws.tweet_store.replace(empty, materialise(doc_ids.select("doc_id").distinct()))
+    ws.tweet_store.replace(empty, materialise(ws.tweet_store.located(doc_ids)))
 
 
 def lambda_increment(ws: Workspace, as_of, size: int = 100) -> DataFrame:
@@ -145,7 +148,7 @@ def favorite_refresh(ws: Workspace, snapshot: DataFrame, keywords: DataFrame, as
     changes = materialise(favorites.refresh_changes(ws.tweet_store.read(), snapshot, as_of, cap))
     # Other stored repeats of a changed status collapse into the updated record.
     repeats = ws.tweet_store.read().join(changes.select("status_id"), "status_id", "left_semi") \
-        .join(changes.select("doc_id"), "doc_id", "left_anti").select("doc_id")
+        .join(changes.select("doc_id"), "doc_id", "left_anti").select("doc_id", "received_at")
     run = ws.runs.open("refresh", counts=changes.select("doc_id", "new_count"), repeats=repeats,
                        votes=favorites.refresh_votes(changes, keywords, as_of))
     return _write_refresh(ws, run)
@@ -178,13 +181,23 @@ def append_votes(ws: Workspace, rows: DataFrame, batch: str) -> None:
 def rollup_job(ws: Workspace, keywords: DataFrame, granularity: str, as_of, tz: str = "UTC") -> DataFrame:
     """Recompute buckets from each country's high-water mark and upsert them.
 
-    Returns the rows written.
+    Only days from the earliest mark on are read, once every label of the dictionary
+    has a bucket; a label without one may have votes on any day. Returns the rows written.
     """
-    fresh = materialise(rollup.rollup_incremental(ws.votes.read(), keywords, granularity, as_of, tz))
+    marks = materialise(ws.votes.high_water(granularity.upper()))
+    fresh = materialise(rollup.rollup_from(open_votes(ws, marks, keywords, granularity, as_of, tz), marks, granularity, as_of, tz))
     ws.votes.replace_buckets(fresh, granularity)
     return fresh
 
 
+def open_votes(ws: Workspace, marks: DataFrame, keywords: DataFrame, granularity: str, as_of, tz: str = "UTC") -> DataFrame:
+    """The raw votes that a rollup from ``marks`` needs."""
+    start = F.unix_seconds(bucket_start(F.col("high_water"), granularity, tz))
+    first = labels(keywords).join(marks, "country", "full").agg(F.min(start).alias("start"), F.bool_or(start.isNull()).alias("new")).first()
+    since = None if first.new or first.start is None else dt.datetime.fromtimestamp(first.start, dt.timezone.utc)
+    return ws.votes.raw_votes(since, as_timestamp(as_of))
+
+
 def upsert_daily(ws: Workspace, as_of=None, tz: str = "UTC") -> DataFrame:
     """Replace stored DAY buckets with ones recomputed from raw rows."""
     fresh = materialise(rollup.rollup_daily(ws.votes.read(), as_of, tz))

@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,6 +155,17 @@ def semi_join_keys(left: DataFrame, keys: DataFrame, names: list[str], how: str
     return left.join(k, cond, how)
 
 
+def listed_days(rows: DataFrame) -> list[dt.date | None]:
+    """The distinct values of ``day``: few, however many rows there are."""
+    return [r.day for r in rows.select("day").distinct().collect()]
+
+
+def on_days(days: list[dt.date | None]) -> Column:
+    """Whether a row's ``day`` is one of ``days``, as a condition that selects partitions before they are read."""
+    known = F.col("day").isin([d for d in days if d is not None])
+    return known | F.col("day").isNull() if None in days else known
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet staging table under the session's checkpoint
     folder and read it back: the lineage to the inputs is cut, the copy
@@ -206,22 +217,30 @@ class TweetStore:
         with_ids = self.new_doc_ids(records, batch)
         self.table.write_batch(self._with_day(with_ids.select(*schemas.TWEET_FIELDS)), batch, repeated)
 
-    def replace(self, updated: DataFrame, removed_ids: DataFrame | None = None) -> None:
-        """Replace records by doc_id with ``updated`` and drop ``removed_ids`` (doc_id).
+    def located(self, doc_ids: DataFrame) -> DataFrame:
+        """``doc_id`` and ``received_at`` of the stored records among ``doc_ids``; reads those two columns of all days."""
+        return self.read().select("doc_id", "received_at").join(doc_ids.select("doc_id"), "doc_id", "left_semi")
+
+    def replace(self, updated: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace records by doc_id with ``updated`` and drop ``removed`` (doc_id, received_at as stored).
 
-        Only the UTC days that hold a touched record are rewritten.
+        Only the UTC days that hold a touched record are read and rewritten. A record
+        whose ``received_at`` changes must be in ``removed`` too, or its old day would
+        keep it.
         """
-        seen = self.table.snapshot()
-        cur = seen.where(F.col(self.table.marker).isNotNull()).select(*schemas.TWEET_FIELDS, "day")
         upd = self._with_day(updated.select(*schemas.TWEET_FIELDS))
-        gone = upd.select("doc_id")
-        if removed_ids is not None:
-            gone = gone.unionByName(removed_ids.select("doc_id"))
-        touched_old = cur.join(gone, "doc_id", "left_semi").select("day")
-        touched = touched_old.unionByName(upd.select("day")).distinct()
-        keep = semi_join_keys(cur, touched, ["day"]).join(gone, "doc_id", "left_anti")
+        gone = upd.select("doc_id", "day")
+        if removed is not None:
+            gone = gone.unionByName(self._with_day(removed).select("doc_id", "day"))
+        days = listed_days(gone)
+        if not days:
+            return
+        seen = self.table.snapshot().where(on_days(days))
+        keep = (seen.where(F.col(self.table.marker).isNotNull()).select(*schemas.TWEET_FIELDS, "day")
+                .join(gone.select("doc_id"), "doc_id", "left_anti"))
         content = materialise(keep.unionByName(upd))
-        self.table.rewrite(content, materialise(touched), seen)
+        touched = self.spark.createDataFrame([(d,) for d in days], "day date")
+        self.table.rewrite(content, touched, seen)
 
 
 class VoteTable:
@@ -232,12 +251,39 @@ class VoteTable:
             spark, path, T.StructType([f for f in schemas.REPORT_DATA.fields if f.name != "granularity"]),
             [T.StructField("granularity", T.StringType()), T.StructField("day", T.DateType())],
             marker="id")
+        #: Each country's latest bucket by granularity, as of the last rollup.
+        self.marks = PartitionedTable(spark, f"{path}_marks", T.StructType([
+            T.StructField("country", T.StringType()), T.StructField("high_water", T.TimestampType())]),
+            [T.StructField("granularity", T.StringType())], marker="country")
         self.spark = spark
         self._next: int | None = None
 
     def read(self) -> DataFrame:
         return self.table.raw().select(*schemas.REPORT_FIELDS)
 
+    def raw_votes(self, since: dt.datetime | None, until: Column) -> DataFrame:
+        """Raw rows of the days from ``since`` (a UTC time; None: the first) to ``until``; other days aren't read."""
+        rows = self.table.raw().where((F.col("granularity") == schemas.RAW) & (F.col("day") <= utc_day(until)))
+        if since is not None:
+            rows = rows.where(F.col("day") >= F.lit(since.date()))
+        return rows.select(*schemas.REPORT_FIELDS)
+
+    def high_water(self, granularity: str) -> DataFrame:
+        """Each country's latest stored bucket (country, high_water).
+
+        Stored by every rollup; a table without marks is searched for them. A mark that
+        is too early, after a stop between two writes, costs work and changes nothing.
+        """
+        try:
+            stored = self.marks.read_places(["all"]).where(F.col("granularity") == granularity)
+            if not stored.isEmpty():
+                return stored.select("country", "high_water")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return (self.table.raw().where(F.col("granularity") == granularity)
+                .groupBy("country").agg(F.max("ts").alias("high_water")))
+
     @staticmethod
     def _with_day(df: DataFrame) -> DataFrame:
         return df.withColumn("day", utc_day(F.col("ts")))
@@ -297,15 +343,19 @@ class VoteTable:
         g = granularity.upper()
         fresh = materialise(self._with_day(
             fresh.select("country", "ts", "count").withColumn("granularity", F.lit(g))))
-        cur = self.table.raw().where(F.col("granularity") == g) \
-            .select(*schemas.REPORT_FIELDS, "day")
-        touched = fresh.select("granularity", "day").distinct()
-        keep = semi_join_keys(cur, touched, ["granularity", "day"]) \
-            .join(fresh.select("country", "ts"), ["country", "ts"], "left_anti")
+        days = listed_days(fresh)
+        if not days:
+            return
+        marks = materialise(self.high_water(g).unionByName(fresh.select("country", F.col("ts").alias("high_water")))
+                            .groupBy("country").agg(F.max("high_water").alias("high_water")))
+        seen = self.table.snapshot().where((F.col("granularity") == g) & on_days(days))
+        keep = (seen.where(F.col(self.table.marker).isNotNull()).select(*schemas.REPORT_FIELDS, "day")
+                .join(fresh.select("country", "ts"), ["country", "ts"], "left_anti"))
         # Existing rows keep their ids; fresh rows get new ones after the last id.
         new_rows = self._with_ids(fresh.select("country", "ts", "count", "granularity", "day"))
         content = materialise(keep.unionByName(new_rows))
-        self.table.rewrite(content, touched)
+        self.table.rewrite(content, fresh.select("granularity", "day").distinct(), seen)
+        self.marks.write_partitions(marks.coalesce(1).withColumn("granularity", F.lit(g)).withColumn("batch", F.lit("all")))
         m = content.where(F.col("id") < MENTION_IDS).agg(F.max("id")).first()[0]
         if m is not None:
             self._next = max(self._next or 0, int(m) + 1)
