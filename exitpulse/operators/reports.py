@@ -79,7 +79,7 @@ def report_page(report: DataFrame, country: str, granularity: str, begin, end,
                 page_no: int = 0, size: int = 100) -> DataFrame:
     """One page of a country's rows inside ``[begin, end]`` sorted by ts, id."""
     rows = report_between(report, country, granularity, begin, end)
-    return page(rows, [F.col("ts").asc(), F.col("id").asc()], page_no, size) \
+    return page(rows, "ts", [F.col("id").asc()], page_no, size) \
         .select("pos", *REPORT_FIELDS)
 
 

@@ -106,20 +106,40 @@ def latest_tweets(store: DataFrame) -> DataFrame:
     return newest.unionByName(untagged).select("kind", *TWEET_FIELDS)
 
 
-def page(df: DataFrame, order: list, page_no: int, size: int) -> DataFrame:
-    """Rows at 0-based positions ``page_no*size .. page_no*size+size-1`` of ``order``,
-    with their position as ``pos``. Planned as a top-k of ``(page_no+1)*size``."""
-    lo = int(page_no) * int(size)
-    top = df.orderBy(*order).limit(lo + int(size))
-    ranked = top.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
-    return ranked.where(F.col("pos") >= lo)
+def page(df: DataFrame, time: str, then: list[Column], page_no: int, size: int) -> DataFrame:
+    """Rows at 0-based positions ``page_no*size .. page_no*size+size-1``, with their position as ``pos``.
+
+    Rows are in the order of the timestamp ``time``, nulls last, and of ``then``. The
+    rows of each hour are counted first, which reads one column; then only the hours
+    that hold the page are read and sorted, so a deep page costs what a first one does.
+    """
+    lo, hi = int(page_no) * int(size), (int(page_no) + 1) * int(size)
+    hour = F.floor(F.unix_seconds(time) / 3600)
+    # One row per hour of the table's span.
+    counts = sorted(((r.hour is None, r.hour or 0, r["count"]) for r in df.groupBy(hour.alias("hour")).count().collect()))
+    before, skipped, held = 0, 0, []
+    for missing, number, count in counts:
+        if before + count <= lo:
+            skipped += count
+        elif before < hi:
+            held.append((missing, number))
+        before += count
+    stamped = [n for missing, n in held if not missing]
+    here = F.lit(False)
+    if stamped:
+        here = F.col(time).between(F.timestamp_seconds(F.lit(stamped[0] * 3600)), F.timestamp_micros(F.lit((stamped[-1] + 1) * 3600 * 10**6 - 1)))
+    if len(held) > len(stamped):
+        here = here | F.col(time).isNull()
+    order = [F.col(time).asc_nulls_last(), *then]
+    top = df.where(here).orderBy(*order).limit(hi - skipped)
+    pos = (F.row_number().over(Window.orderBy(*order)) - 1 + skipped).cast("long")
+    return top.withColumn("pos", pos).where(F.col("pos") >= lo)
 
 
 def tweet_store_page(store: DataFrame, page_no: int = 3, size: int = 100) -> DataFrame:
     """One page of records sorted by received_at, status_id (NULLs last), doc_id."""
-    order = [F.col("received_at").asc_nulls_last(), F.col("status_id").asc_nulls_last(),
-             F.col("doc_id").asc()]
-    return page(store, order, page_no, size).select("pos", *TWEET_FIELDS)
+    then = [F.col("status_id").asc_nulls_last(), F.col("doc_id").asc()]
+    return page(store, "received_at", then, page_no, size).select("pos", *TWEET_FIELDS)
 
 
 def retagged(store: DataFrame, found: DataFrame) -> DataFrame:

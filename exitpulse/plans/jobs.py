@@ -160,7 +160,7 @@ def _write_refresh(ws: Workspace, run: str) -> DataFrame:
     raised = favorites.raised_records(ws.tweet_store.read(), ws.runs.saved(run, "counts"))
     ws.tweet_store.replace(materialise(raised), ws.runs.saved(run, "repeats"))
     votes = ws.runs.saved(run, "votes")
-    ws.votes.append(votes, run)
+    ws.votes.append(votes, run, "refresh")
     ws.runs.close(run)
     return votes
 
@@ -224,7 +224,7 @@ def _write_posts(ws: Workspace, run: str) -> DataFrame:
     """Write saved posts; writing them twice changes nothing more."""
     classified = ws.runs.saved(run, "classified")
     rows = vp.vote_rows(classified)
-    ws.votes.append(rows.select("country", "ts", "count", "granularity"), run)
+    ws.votes.append(rows.select("country", "ts", "count", "granularity"), run, "posts")
     ws.post_quarantine.write_batch(vp.quarantine(classified), run)
     ws.post_ledger.write_batch(classified.select("post_id"), run)
     ws.runs.close(run)

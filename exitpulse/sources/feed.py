@@ -96,15 +96,29 @@ STRING_PATHS = ("$.text", "$.user.name", "$.id_str", "$.retweeted_status.text",
                 "$.retweeted_status.id_str")
 
 
+HASHTAG_PATHS = ("$.entities.hashtags", "$.retweeted_status.entities.hashtags")
+
+
 def _strings_typed(payload: Column) -> Column:
+    def text_at(variant: Column, path: str) -> Column:
+        t = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+        return t.isNull() | t.isin("STRING", "VOID")
+
     v = F.try_parse_json(payload)
     ok = F.lit(True)
     for path in STRING_PATHS:
-        t = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-        ok = ok & (t.isNull() | t.isin("STRING", "VOID"))
+        ok = ok & text_at(v, path)
+    for path in HASHTAG_PATHS:
+        tags = F.try_variant_get(v, path, "array<variant>")
+        ok = ok & F.coalesce(F.forall(tags, lambda tag: text_at(tag, "$.text")), F.lit(True))
     return ok
 
 
+def _one_value(payload: Column) -> Column:
+    """Whether a payload is one JSON value with nothing after it: the reader itself stops at the first one's end."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse payloads; adds ``status`` (the typed row, NULL when rejected) and ``reason``."""
     p = F.col("payload")
@@ -116,7 +130,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(p.isNull() | ~p.rlike(r"\S"), "empty")
               .when(~p.rlike(r"\A\s*\{"), "not_an_object")
               .when(obj.getField("_corrupt_record").isNotNull(), "malformed_or_mistyped")
-              .when(~p.rlike(r"\}\s*\z"), "text_after_object")
+              .when(~_one_value(p), "text_after_object")
               .when(~_strings_typed(p), "mistyped")
               .when(obj.getField("limit").isNotNull() | obj.getField("delete").isNotNull(), "control")
               .when(obj.getField("created_at").isNull(), "missing_created_at")

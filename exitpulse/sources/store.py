@@ -28,6 +28,8 @@ from ..functions.time import DAY_MICROS
 
 #: Ids of mention votes start here; those of all other vote rows stay below.
 MENTION_IDS = 1 << 62
+#: Jobs that may write votes at the same time; one run of each at a time.
+WRITERS = ("other", "refresh", "posts", schemas.HOUR, schemas.DAY)
 #: The batch that holds a day's mention votes.
 MENTIONS = "mentions"
 
@@ -301,17 +303,18 @@ class VoteTable:
             self._next = 0 if m is None else int(m) + 1
         return self._next
 
-    def _with_ids(self, rows: DataFrame) -> DataFrame:
-        base = self.next_id()
-        return rows.withColumn("id", F.lit(base) + F.monotonically_increasing_id())
+    def _with_ids(self, rows: DataFrame, writer: str) -> DataFrame:
+        """Ids after the largest stored one. Each writer has its own remainder, so two that start from the same one share no id."""
+        base = -(-self.next_id() // len(WRITERS)) * len(WRITERS) + WRITERS.index(writer)
+        return rows.withColumn("id", F.lit(base) + F.monotonically_increasing_id() * len(WRITERS))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, writer: str = "other") -> None:
         """Append (country, ts, count, granularity) rows as batch ``batch``.
 
         A retry with the same batch id replaces the earlier attempt. Ids
         continue after the largest stored id, in write order.
         """
-        data = self._with_ids(rows.select("country", "ts", "count", "granularity"))
+        data = self._with_ids(rows.select("country", "ts", "count", "granularity"), writer)
         self.table.write_batch(self._with_day(data), str(batch))
         try:
             m = self.table.read_batch(str(batch)).agg(F.max("id")).first()[0]
@@ -352,7 +355,7 @@ class VoteTable:
         keep = (seen.where(F.col(self.table.marker).isNotNull()).select(*schemas.REPORT_FIELDS, "day")
                 .join(fresh.select("country", "ts"), ["country", "ts"], "left_anti"))
         # Existing rows keep their ids; fresh rows get new ones after the last id.
-        new_rows = self._with_ids(fresh.select("country", "ts", "count", "granularity", "day"))
+        new_rows = self._with_ids(fresh.select("country", "ts", "count", "granularity", "day"), g)
         content = materialise(keep.unionByName(new_rows))
         self.table.rewrite(content, fresh.select("granularity", "day").distinct(), seen)
         self.marks.write_partitions(marks.coalesce(1).withColumn("granularity", F.lit(g)).withColumn("batch", F.lit("all")))

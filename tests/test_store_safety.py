@@ -67,7 +67,9 @@ def test_history_ranks_missing_popularity_last(spark):
 def test_messages_at_the_edge_of_validity(spark):
     good = {"id": 5, "created_at": "Mon Oct 20 01:55:41 +0000 2025", "text": "x"}
     payloads = ["\n" + json.dumps(good), json.dumps(good | {"retweeted_status": {"text": "only text"}}),
-                json.dumps(good) + " trailing", json.dumps(good | {"id_str": 5}), "\n"]
+                json.dumps(good) + " trailing", json.dumps(good | {"id_str": 5}), "\n", json.dumps(good) * 2, json.dumps(good) + " junk }",
+                json.dumps(good | {"entities": {"hashtags": [{"text": "x"}, {"text": 5}]}}),
+                json.dumps(good | {"retweeted_status": {"entities": {"hashtags": [{"text": True}]}}})]
     rows = spark.createDataFrame([(i, NOW, p) for i, p in enumerate(payloads)], schemas.STATUS_MESSAGES)
     parsed = feed.parse_messages(rows)
     assert sorted(r.msg_offset for r in feed.accepted(parsed).collect()) == [0, 1]
@@ -75,6 +77,18 @@ def test_messages_at_the_edge_of_validity(spark):
     assert (nested.status_id, nested.created_at, nested.text) == (None, None, "only text")
 
 
+def test_jobs_that_append_at_once_share_no_id(spark):
+    root, kw = new_run_dir(spark, "test-writers"), _keywords(spark)
+    one, two = jobs.Workspace(spark, root).seed(), jobs.Workspace(spark, root)
+    votes = [(1, NOW, [("POLAND", 2)]), (2, NOW, [("POLAND", 5)])]
+    # Both look up the largest stored id before either writes.
+    assert one.votes.next_id() == two.votes.next_id()
+    jobs.ingest_vote_posts(one, spark.createDataFrame(votes, schemas.VOTE_POSTS), kw)
+    jobs.favorite_refresh(two, spark.createDataFrame([], schemas.FAVORITE_SNAPSHOT), kw, NOW)
+    ids = [r.id for r in one.votes.read().collect()]
+    assert len(ids) == len(set(ids)) == 3
+
+
 def _stop(*args, **kwargs):
     raise RuntimeError("stopped")
 
