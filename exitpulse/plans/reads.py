@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import authors, dictionary, favorites, keywords, leaderboards, mentions, reports, rollup
+from ..operators import authors, dictionary, favorites, keywords, lateness, leaderboards, mentions, reports, rollup, spread
 from ..operators import statuses as st
 from ..operators import tagging, tweets
 from ..functions.time import day_start, hour_start
 from ..schemas import RAW
+from ..sources import feed
 from ..sources.tables import Tables
 from . import defaults as D
 
@@ -320,6 +321,16 @@ def mention_surges(spark: SparkSession, root: str) -> DataFrame:
     return mentions.mention_surges(t.statuses(), t.country_keywords())
 
 
+def post_spread(spark: SparkSession, root: str) -> DataFrame:
+    return spread.post_spread(Tables(spark, root).statuses())
+
+
+def late_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and votes that a mention stream would lose for each time it waits for late posts."""
+    t = Tables(spark, root)
+    return lateness.late_losses(feed.status_ingest(t.status_messages()), t.country_keywords())
+
+
 def mention_voices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return authors.mention_voices(t.statuses(), t.country_keywords())

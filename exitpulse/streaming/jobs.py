@@ -129,6 +129,22 @@ def stream_mentions(spark: SparkSession, source: str, keywords: DataFrame, out:
     return q, partials
 
 
+def stream_final_mentions(spark: SparkSession, source: str, keywords: DataFrame, out: str, checkpoint: str, wait: str,
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Write each 10-second bucket's mention counts once, when no post is waited for any more.
+
+    ``wait`` is how much later than the newest post one may come, e.g. "30 minutes"; later
+    ones are dropped, and buckets older than that leave the stream's state, so its size is
+    bounded. ``late_losses`` shows what a wait costs; :func:`stream_mentions` drops nothing.
+    Buckets that are still open stay in the state when the stream stops.
+    """
+    posts = read_stream(spark, source, schemas.STATUSES, max_files_per_trigger).withWatermark("created_at", wait)
+    labels = mentions.explode_labels(mentions.tagged_originals(posts, keywords), "created_at")
+    counts = labels.groupBy(F.window("created_at", f"{PANE_SECONDS} seconds").alias("pane"), "country").agg(F.count(F.lit(1)).alias("count"))
+    return (counts.select(F.col("pane.start").alias("window_start"), "country", "count").writeStream.format("parquet")
+            .option("path", out).option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
 def _store_mentions(ws: Workspace, partials: MentionPartials, counts: DataFrame, batch_id: int) -> None:
     """Add a batch's counts and store the final votes of every day that it touches."""
     days = partials.add(counts, batch_id)

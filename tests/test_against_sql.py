@@ -2,7 +2,7 @@
 
 import pytest
 
-from exitpulse.operators import authors, dictionary, favorites, keywords, leaderboards, mentions, reports, rollup, statuses, tagging, tweets
+from exitpulse.operators import authors, dictionary, favorites, keywords, leaderboards, mentions, reports, rollup, spread, statuses, tagging, tweets
 from exitpulse.plans import jobs, reads, runs
 
 from .helpers import assert_same, duck
@@ -73,6 +73,7 @@ CASES = {
     "favorite_refresh": (runs.favorite_refresh, jobs.FAVORITE_REFRESH_SQL),
     "rollup_audit": (reads.rollup_audit, rollup.ROLLUP_AUDIT_SQL),
     "mention_surges": (reads.mention_surges, mentions.MENTION_SURGES_SQL),
+    "post_spread": (reads.post_spread, spread.POST_SPREAD_SQL),
     "mention_voices": (reads.mention_voices, authors.MENTION_VOICES_SQL),
     "keyword_candidates": (reads.keyword_candidates, keywords.KEYWORD_CANDIDATES_SQL),
     "store_retag": (runs.store_retag, statuses.RETAGGED_STORE_SQL),
@@ -113,7 +114,7 @@ def test_history_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["tag_countries", "country_mentions", "dedupe_tweets",
                                   "favorite_refresh", "tweet_store_upsert", "vote_post_ingest",
                                   "hourly_rollup_job", "status_lookup", "rollup_audit", "mention_surges",
-                                  "mention_voices", "keyword_candidates", "store_retag", "restarted_mentions"])
+                                  "mention_voices", "post_spread", "keyword_candidates", "store_retag", "restarted_mentions"])
 def test_odd_rows(spark, name):
     from .conftest import data_root
     odd = data_root() + "/odd"
