@@ -76,6 +76,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_staging_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for an intermediate result, removed when the session's process ends."""
+    path = new_run_dir(spark, label)
+    staging = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = staging.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Only an existing folder can be marked.
+    files.mkdirs(staging)
+    files.deleteOnExit(staging)
+    return path
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for the few local file-system calls we make."""
     if path.startswith("file://"):

@@ -172,9 +172,9 @@ def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet staging table under the session's checkpoint
     folder and read it back: the lineage to the inputs is cut, the copy
     survives the loss of executors, and later steps read it column-wise."""
-    from ..session import new_run_dir
-    path = new_run_dir(df.sparkSession, "stage")
-    df.write.parquet(path)
+    from ..session import new_staging_dir
+    path = new_staging_dir(df.sparkSession, "stage")
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
