@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from ..session import new_staging_dir
 
 #: One word: a maximal run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,10 +19,11 @@ def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     The result has no lineage to recompute, outlives lost executors, and is
-    computed once however often later steps read it.
+    computed once however often later steps read it. The folder goes when the
+    session's process ends.
     """
-    path = new_run_dir(df.sparkSession, "llm")
-    df.write.parquet(path)
+    path = new_staging_dir(df.sparkSession, "llm")
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
