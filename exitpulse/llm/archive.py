@@ -79,7 +79,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("header").cast("string")
     field = lambda name, value: F.regexp_extract(text, rf"\r\n{name}: {value}\r\n", 1)
     wrong = F.col("payload_digest").isNull() | (F.col("payload_digest") != field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)"))
-    page = lambda name: F.expr(f"try_cast(regexp_extract(cast(header as string), '{name}: <urn:page:([^:]*):', 1) as bigint)")
+    # Only at the start of a line: an address may hold the same words.
+    page = lambda name: F.regexp_extract(text, rf"\r\n{name}: <urn:page:([^:]*):", 1).try_cast("long")
     return (records.join(payloads, "digest", "left")
             .select(page("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
                     F.when(wrong, F.raise_error(F.lit("payload missing or damaged"))).otherwise(F.col("payload_digest")).alias("payload_digest"),

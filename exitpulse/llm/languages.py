@@ -127,7 +127,8 @@ def train(labelled: DataFrame, most: int = TRAIN_TEXTS) -> Model:
     small_batches(labelled.sparkSession)
     usable = labelled.filter("text is not null and lang is not null")
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("__n"))
-    chosen = (usable.join(sizes, "lang")
+    # One row per language, of which the model holds far more: no text is shuffled by its language.
+    chosen = (usable.join(F.broadcast(sizes), "lang")
               .filter(F.pmod(F.xxhash64("id", F.lit(29)), F.lit(1_000_000)) < F.lit(1e6 * most) / F.col("__n"))
               .select("lang", "text"))
 

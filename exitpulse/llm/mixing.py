@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .staging import staged, table, word_count
+from .staging import WORD, staged, table, word_count
 
 BLOCK_WORDS = 64
 #: Documents per shard, on average.
@@ -70,9 +70,9 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
                                  - F.coalesce(F.sum(cap).over(before), F.lit(0.0)))
                      / F.sum("weight").over(onward))
          .withColumn("__open", F.col("__fill") > F.col("__level")))
-    # The level of the first source that does not stop holds for all after it.
+    # The level of the first source that does not stop holds for all after it; all may stop.
     t = t.withColumn("__common", F.min(F.when(F.col("__open"), F.struct("__fill", "no", "__level"))).over(one))
-    return t.withColumn("target", F.when(F.struct("__fill", "no") >= F.struct("__common.__fill", "__common.no"),
+    return t.withColumn("target", F.when(F.col("__common").isNotNull() & (F.struct("__fill", "no") >= F.struct("__common.__fill", "__common.no")),
                                          F.col("weight") * F.col("__common.__level")).otherwise(cap)) \
             .select("source", "source_size", "no", "weight", "target")
 
@@ -133,15 +133,18 @@ def resample(docs: DataFrame, **params) -> DataFrame:
     """The mix as documents: each row of ``docs`` as often as the mix takes it.
 
     A part of a text counts as the whole with the probability of its share,
-    drawn from a hash of the id, so reruns agree. Keeps the columns of ``docs``.
+    drawn from a hash of id and source, so reruns agree. Rows without an id are
+    told apart by their texts; rows of one source that share an id are repeated
+    alike. Keeps the columns of ``docs``.
     """
-    taken = (mix(docs, **params).filter("size > 0")
-             .groupBy(F.col("doc_id").alias("__id"), F.col("size").alias("__size")).agg(F.avg("taken").alias("__taken")))
-    times = F.col("__taken") / F.col("__size")
+    key = F.xxhash64("doc_id", F.col("source").isNull(), "source", F.when(F.col("doc_id").isNull(), F.col("text")))
+    taken = (mix(docs.select(key.alias("doc_id"), "text", "source"), **params).filter("size > 0")
+             .groupBy(F.col("doc_id").alias("__id")).agg((F.sum("taken") / F.sum("size")).alias("__times")))
+    times = F.col("__times")
     draw = F.pmod(_seeded(23, "__id"), F.lit(1_000_000)) / 1e6
     copies = (F.floor(times) + (draw < times - F.floor(times)).cast("int")).cast("int")
-    return (docs.withColumn("__words", word_count(F.col("text")))
-            .join(taken, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__words") == F.col("__size")))
+    return (docs.filter(F.col("text").rlike(WORD)).withColumn("__key", key)
+            .join(taken, F.col("__key") == F.col("__id"))
             .withColumn("__copies", copies).filter("__copies > 0")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*[docs[c] for c in docs.columns]))

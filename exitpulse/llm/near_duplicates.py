@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .staging import release, small_batches, staged, table
-from .words import mix, slices, split_words, stream, windows
+from .staging import flagged_id, release, small_batches, staged, table
+from .words import mix, slices, split_words, stream, windows, with_nulls
 
 #: Frequent n-grams that the global order puts last; their number is the size of the broadcast.
 FREQUENT = 1 << 18
@@ -105,10 +105,10 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: pd.DataFram
                 # Rows with one set need its n-grams once per task.
                 keys.append(front_first[a:a + f] if m and s not in seen else none)
                 seen.add(s)
-            yield pd.DataFrame({"doc_id": pdf["doc_id"].astype("Int64"), "set_id": pd.array(ids, "Int64"),
+            yield pd.DataFrame({"doc_id": with_nulls(pdf["doc_id"], pdf["no_id"]), "set_id": pd.array(ids, "Int64"),
                                 "n": n, "front": keys, "sketch": list(sketch)}).assign(set_id=lambda d: d["set_id"].where(d["n"] > 0))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    return docs.select(*flagged_id(), "text").mapInPandas(
         run, "doc_id long, set_id long, n long, front array<long>, sketch array<long>")
 
 

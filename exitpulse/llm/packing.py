@@ -20,9 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import small_batches, staged, table
+from .staging import flagged_id, small_batches, staged, table
 from .tokens import tokenizer_path, word_tokens
-from .words import slices
+from .words import slices, with_nulls
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -37,7 +37,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if
     asked for, ``ids`` (little-endian unsigned 32-bit). Each document ends with
     ``end_id``; a null or empty text is that id alone. Repeated rows are
-    documents of their own.
+    documents of their own; a null id stays null.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_tokens(tokenizer or tokenizer_path())
@@ -45,17 +45,17 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE
             flat, counts = encoder.encode(pdf["text"].tolist())
             ends = np.cumsum(counts)
             rows = []
-            for doc, a, b in zip(pdf["doc_id"].tolist(), (ends - counts).tolist(), ends.tolist(), strict=True):
+            for doc, none, a, b in zip(pdf["doc_id"].tolist(), pdf["no_id"].tolist(), (ends - counts).tolist(), ends.tolist(), strict=True):
                 ids = np.append(flat[a:b], np.uint32(end_id)).astype("<u4")
                 for n, s in enumerate(range(0, len(ids), length)):
                     raw = ids[s:s + length].tobytes()
-                    rows.append((doc, n, s, len(raw) // 4, zlib.crc32(raw), *([raw] if with_ids else [])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
-            out["doc_id"] = out["doc_id"].astype("Int64")
+                    rows.append((doc, none, n, s, len(raw) // 4, zlib.crc32(raw), *([raw] if with_ids else [])))
+            out = pd.DataFrame(rows, columns=["doc_id", "no_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+            out["doc_id"] = with_nulls(out["doc_id"], out.pop("no_id"))
             yield out
 
     small_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    return docs.select(*flagged_id(), "text").mapInPandas(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
@@ -103,12 +103,13 @@ def pack(parts: DataFrame, length: int = SEQUENCE_TOKENS, max_documents: int | N
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         order = ["length", *[c for c in ("doc_id", "piece", "ids_crc32") if c in pdf]]
         pdf = pdf.sort_values(order, ascending=False, kind="stable")
-        pdf["doc_id"] = pdf["doc_id"].astype("Int64")
+        pdf["doc_id"] = with_nulls(pdf["doc_id"], pdf.pop("no_id"))
         bins, offset = best_fit(pdf["length"].to_numpy(np.int64), capacity, weights)
         return pdf.drop(columns="__group").assign(sequence_id=(bins * groups + key[0]) * 2, offset=offset)
 
     # Even ids are packed sequences, odd ones hold a single piece.
-    packed = (short.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(5)), F.lit(groups)))
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(5)), F.lit(groups)).alias("__group")
+    packed = (short.select(*flagged_id(), *[c for c in short.columns if c != "doc_id"], group)
               .groupBy("__group").applyInPandas(run, schema.replace(":", " ")))
     single = parts.filter(alone).withColumn("sequence_id", F.monotonically_increasing_id() * 2 + 1).withColumn("offset", F.lit(0).cast("long"))
     return packed.unionByName(single)

@@ -59,6 +59,11 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(name, str(rows))
 
 
+def flagged_id() -> list[Column]:
+    """``doc_id`` as a number without nulls, and ``no_id``; ``words.with_nulls`` puts both together again."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id")]
+
+
 def word_count(text: Column) -> Column:
     """Words in a text; null counts as none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

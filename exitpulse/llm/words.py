@@ -104,6 +104,15 @@ def windows(words: Words, size: int, seed: int = 3) -> tuple[np.ndarray, np.ndar
     return mix(total[at]), at
 
 
+def with_nulls(ids: pd.Series, missing: pd.Series) -> pd.Series:
+    """Ids as Spark gets them back, null where ``missing``.
+
+    Pandas turns whole numbers beside a null into floating-point ones, so a null
+    id has to travel as a number and a flag.
+    """
+    return ids.astype("Int64").mask(missing.astype(bool))
+
+
 def slices(batches: Iterator[pd.DataFrame], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pd.DataFrame]:
     """Cut batches so that a slice holds about ``limit`` characters, or one longer text."""
