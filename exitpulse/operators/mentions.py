@@ -150,15 +150,18 @@ def traffic_from_panes(per_pane: DataFrame, last_pane_micros: int | None,
     """Traffic statistics from (window_start, country, count) pane counts and
     the start (epoch microseconds) of the last pane holding any post. Serves
     the streaming job too, over its per-batch mention partials."""
-    step = pane_seconds * MICROS_PER_SECOND
-    last = last_pane_micros or 0
     stats = per_pane.groupBy(F.col("country").alias("key")).agg(
-        F.min("window_start").alias("__first"), F.sum("count").alias("__total"),
-        F.max("count").alias("max"))
-    panes = ((F.lit(last) - F.unix_micros("__first")) / F.lit(step)).cast("long") + 1
-    return (stats.select("key", panes.alias("count"),
-                    (F.col("__total") / panes).cast("double").alias("avg"),
-                    F.col("max").cast("long").alias("max")))
+        F.unix_micros(F.min("window_start")).alias("first"), F.sum("count").alias("total"),
+        F.max("count").alias("largest"))
+    return over_span(stats, last_pane_micros, pane_seconds)
+
+
+def over_span(stats: DataFrame, last_pane_micros: int | None, pane_seconds: int = PANE_SECONDS) -> DataFrame:
+    """Traffic statistics from each key's ``first`` pane (epoch microseconds), ``total`` and ``largest`` count."""
+    step = pane_seconds * MICROS_PER_SECOND
+    panes = ((F.lit(last_pane_micros or 0) - F.col("first")) / F.lit(step)).cast("long") + 1
+    return stats.select("key", panes.alias("count"), (F.col("total") / panes).cast("double").alias("avg"),
+                        F.col("largest").cast("long").alias("max"))
 
 
 # DuckDB statements stating what the counts compute (independent checks).

@@ -16,6 +16,7 @@ from ..schemas import DAY, HOUR, TWEET_FIELDS
 from ..session import new_run_dir
 from ..sources.tables import Tables
 from ..streaming import jobs as sj
+from ..streaming.traffic import stream_traffic
 from . import defaults as D
 from . import jobs
 
@@ -204,6 +205,15 @@ def votes(spark: SparkSession, root: str, as_of: str = D.AS_OF,
     return mention.select(*cols).unionByName(fav.select(*cols))
 
 
+def stream_traffic_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic statistics per label, kept as state of a stream over the post table."""
+    t = Tables(spark, root)
+    run, cp = _stream_dirs(spark, "traffic")
+    q, totals = stream_traffic(spark, t.path("statuses"), t.country_keywords(), f"{run}/traffic", cp, {"availableNow": True})
+    sj.run_to_end(q)
+    return totals.stats()
+
+
 def status_source_stream(spark: SparkSession, root: str) -> DataFrame:
     """Read the post table as a stream into a memory-free Parquet copy and return it."""
     t = Tables(spark, root)

@@ -23,6 +23,7 @@ CASES = {
     "hourly_mentions": (reads.hourly_mentions, mentions.HOURLY_MENTIONS_SQL),
     "batch_counts": (reads.batch_counts, mentions.BATCH_COUNTS_SQL),
     "traffic_stats": (reads.traffic_stats, mentions.TRAFFIC_STATS_SQL),
+    "stream_traffic_stats": (runs.stream_traffic_stats, mentions.TRAFFIC_STATS_SQL),
     "window_popularity": (reads.window_popularity, leaderboards.WINDOW_POPULARITY_SQL),
     "window_user_counts": (reads.window_user_counts, leaderboards.WINDOW_USER_COUNTS_SQL),
     "window_active_users": (reads.window_active_users, leaderboards.WINDOW_ACTIVE_USERS_SQL),
