@@ -29,6 +29,39 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class KnownIds:
+    """Token ids by 64-bit key, all in arrays: a million entries take some 40 MB and leave no trace once dropped."""
+
+    def __init__(self):
+        self.keys, self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.pool, self.filled = np.zeros(4096, np.uint32), 0
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of ``keys`` have no entry."""
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def add(self, keys: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        """Enter distinct new ``keys``; ``ids`` holds ``size`` ids for each, in the same order."""
+        while self.filled + len(ids) > len(self.pool):
+            self.pool = np.concatenate([self.pool, self.pool])
+        self.pool[self.filled:self.filled + len(ids)] = ids
+        begin = self.filled + np.cumsum(size) - size
+        self.filled += len(ids)
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys, self.begin, self.size = (np.insert(old, at, new[order]) for old, new in (
+            (self.keys, keys), (self.begin, begin), (self.size, size)))
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``keys`` in order, and how many each has."""
+        at = np.searchsorted(self.keys, keys)
+        size = self.size[at].astype(np.int64)
+        ends = np.cumsum(size)
+        return self.pool[np.arange(int(size.sum())) + np.repeat(self.begin[at] - ends + size, size)], size
+
+
 class WordTokens:
     """Ids of whole texts under one vocabulary file."""
 
@@ -53,19 +86,18 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.size, self.used = np.zeros(1024, np.int32), 0
-        self.begin, self.pool = np.zeros(1024, np.int64), np.zeros(4096, np.uint32)
-        self.filled = 0
+        self.words, self.pieces = KnownIds(), KnownIds()
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         key = a.astype(np.int64) << 16 | b
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (b >= 0), self.ranks[at], _NO_MERGE)
 
-    def _merge(self, pieces: list[str]) -> list[list[int]]:
-        """Byte-pair merging of many pieces of similar length: always the lowest rank, leftmost first."""
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Byte-pair merging of many pieces of similar length: always the lowest rank, leftmost first.
+
+        Returns the number of ids of each piece, and all ids in order.
+        """
         raw = [p.encode() for p in pieces]
         length = np.array([len(r) for r in raw])
         width = int(length.max()) + 1
@@ -95,56 +127,44 @@ class WordTokens:
             rank[row, at] = self._rank(ids[row, at], ids[row, right])
             left = np.flatnonzero(at > 0)
             rank[left, at[left] - 1] = self._rank(ids[left, at[left] - 1], ids[left, at[left]])
-        return [r[:n] for r, n in zip(done.tolist(), (done >= 0).sum(axis=1).tolist(), strict=True)]
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        plain = [bool(_PLAIN.fullmatch(w)) for w in words]
-        found = _PIECES.findall("\n".join([w.lower() for w, p in zip(words, plain, strict=True) if p] + [""]))
-        new = sorted({p for p in found if p not in self.pieces and p != "\n"}, key=len)
+        return (done >= 0).sum(axis=1), done[done >= 0]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        plain = np.array([bool(_PLAIN.fullmatch(w)) for w in words])
+        found = _PIECES.findall("\n".join([w.lower() for w, p in zip(words, plain.tolist(), strict=True) if p] + [""]))
+        keys = np.fromiter(map(hash, found), np.int64, len(found))
+        between = keys == hash("\n")
+        distinct, first = np.unique(keys, return_index=True)
+        new = first[self.pieces.missing(distinct) & ~between[first]]
+        new = new[np.argsort([len(found[i]) for i in new.tolist()], kind="stable")]
         for a in range(0, len(new), 20_000):
-            self.pieces.update(zip(new[a:a + 20_000], self._merge(new[a:a + 20_000]), strict=True))
-        odd = iter(self.library.encode_batch([w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False))
-        ids, rest = [], iter(found)
-        for p in plain:
-            if p:
-                word: list[int] = []
-                for piece in iter(rest.__next__, "\n"):
-                    word += self.pieces[piece]
-                ids.append(word)
-            else:
-                ids.append(next(odd).ids)
-        flat = np.array([i for w in ids for i in w], np.uint32)
-        size = np.array([len(w) for w in ids], np.int32)
-        while self.used + len(size) > len(self.size):
-            self.size, self.begin = np.concatenate([self.size, self.size]), np.concatenate([self.begin, self.begin])
-        while self.filled + len(flat) > len(self.pool):
-            self.pool = np.concatenate([self.pool, self.pool])
-        self.size[self.used:self.used + len(size)] = size
-        self.begin[self.used:self.used + len(size)] = self.filled + np.cumsum(size) - size
-        self.pool[self.filled:self.filled + len(flat)] = flat
-        self.known.update(zip(hashes, range(self.used, self.used + len(size)), strict=True))
-        self.used, self.filled = self.used + len(size), self.filled + len(flat)
+            some = new[a:a + 20_000]
+            self.pieces.add(keys[some], *self._merge([found[i] for i in some.tolist()]))
+        if plain.any():
+            ids, size = self.pieces.get(keys[~between])
+            # A word's pieces stand before its line break.
+            word = np.cumsum(between)[~between]
+            self.words.add(hashes[plain], np.bincount(word, size, int(plain.sum())).astype(np.int64), ids)
+        if not plain.all():
+            odd = [e.ids for e in self.library.encode_batch([w for w, p in zip(words, plain.tolist(), strict=True) if not p], add_special_tokens=False)]
+            self.words.add(hashes[~plain], np.array([len(i) for i in odd]), np.array([i for ids in odd for i in ids], np.uint32))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (unsigned 32-bit), and the number of ids of each text."""
-        if self.used > CACHE_WORDS:
+        if len(self.words.keys) > CACHE_WORDS:
             self._forget()
         w = split_words(texts)
         if not len(w.hash):
             return np.zeros(0, np.uint32), np.zeros(len(w.counts), np.int64)
-        distinct, first, where = np.unique(w.hash, return_index=True, return_inverse=True)
-        hashes = distinct.tolist()
-        missing = [i for i, h in enumerate(hashes) if h not in self.known]
-        if missing:
+        keys = w.hash.view(np.int64)
+        distinct, first = np.unique(keys, return_index=True)
+        missing = self.words.missing(distinct)
+        if missing.any():
             at = first[missing]
-            self._learn([hashes[i] for i in missing],
-                        [w.data[a:b].decode("utf-8", "replace") for a, b in zip(w.start[at].tolist(), w.end[at].tolist(), strict=True)])
-        entry = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[where]
-        size = self.size[entry].astype(np.int64)
-        ends = np.cumsum(size)
-        place = np.arange(int(ends[-1])) + np.repeat(self.begin[entry] - ends + size, size)
-        until = np.concatenate([[0], ends])[w.first]
-        return self.pool[place], np.diff(until)
+            self._learn(distinct[missing], [w.data[a:b].decode("utf-8", "replace")
+                                            for a, b in zip(w.start[at].tolist(), w.end[at].tolist(), strict=True)])
+        ids, size = self.words.get(keys)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(size)])[w.first])
 
 
 @lru_cache(maxsize=2)

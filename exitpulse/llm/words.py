@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; bounds a task's memory whatever the batch size.
 SLICE_BYTES = 2_000_000
+#: Bytes of words hashed in one step, whose working arrays take some 50 bytes for each.
+HASH_BYTES = 1 << 17
 
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -49,6 +51,23 @@ def _places(n: int) -> np.ndarray:
     return _PLACE
 
 
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Hash the words ``data[start:end]``, about ``HASH_BYTES`` at once or one longer word."""
+    hashed = np.zeros(len(start), np.uint64)
+    if not len(start):
+        return hashed
+    size = end - start
+    places = _places(int(size.max()))
+    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // HASH_BYTES)) + 1).tolist(), len(size)]
+    for i, j in zip(edges, edges[1:], strict=False):
+        length = size[i:j]
+        begin = np.cumsum(length) - length
+        place = np.arange(int(length.sum())) - np.repeat(begin, length)
+        at = np.repeat(start[i:j], length) + place
+        hashed[i:j] = mix(np.add.reduceat(value[data[at]] * places[place], begin))
+    return hashed
+
+
 @dataclass
 class Words:
     """All words of some texts, in order."""
@@ -79,15 +98,7 @@ def split_words(texts: Iterable[str | None], fold_case: bool = False, inside: np
     start, end = edge[::2], edge[1::2]
     ends = np.cumsum([len(r) + 1 for r in raw])
     doc = np.searchsorted(ends, start, side="right")
-    if len(start):
-        length = end - start
-        at = np.flatnonzero(within)
-        begin = np.cumsum(length) - length
-        place = np.arange(len(at)) - np.repeat(begin, length)
-        value = (_BYTE_FOLDED if fold_case else _BYTE)[b[at]] * _places(int(length.max()))[place]
-        hashed = mix(np.add.reduceat(value, begin))
-    else:
-        hashed = np.zeros(0, np.uint64)
+    hashed = _hashes(b, start, end, _BYTE_FOLDED if fold_case else _BYTE)
     counts = np.bincount(doc, minlength=len(raw)).astype(np.int64)
     return Words(data, doc, start, end, hashed, counts, np.concatenate([[0], np.cumsum(counts)]))
 
