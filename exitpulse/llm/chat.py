@@ -1,10 +1,9 @@
 """Chat formatting by prefix-target expansion.
 
-A conversation is written once as marked text. Every assistant turn is an
-example of its own: the text up to that reply is its context and only the reply
-is trainable. Examples of one conversation are prefixes of one another, so they
-are kept as positions in the formatted text, which stays as long as the
-conversation itself; ``example_texts`` writes them out where a trainer wants them.
+A conversation is written once as marked text. Every assistant turn then becomes
+a row of its own: the text up to that reply is its context, and only the reply is
+trainable. Each row holds its whole context, so the examples of a conversation
+grow with the square of its turns; they are made row by row and never meet in memory.
 
 A turn is ``<|turn|>role<|text|>text<|end|>``. Inside roles and texts ``\\`` is
 written ``\\b``, and ``<`` and ``[`` are written ``\\l`` and ``\\k`` where they could
@@ -14,7 +13,7 @@ the output thus starts a two-character code and decoding is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -39,61 +38,63 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``formatted`` (the marked text) and ``examples``: for
     each assistant turn in order the place (from 0) where its trainable reply
-    starts and ends; the example is the text up to that end. Turns go by
-    number, null first; rows with equal numbers go by role and text. A null
-    role or text counts as empty, rows with a null ``conv_id`` form one
-    conversation, and a conversation without an assistant has no examples.
+    starts, and that reply as formatted. Turns go by number, null first; rows
+    with equal numbers go by role and text. A null role or text counts as empty,
+    rows with a null ``conv_id`` form one conversation, and a conversation
+    without an assistant has no examples. Other columns are left out.
     """
-    turns = rows.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
-                                            F.coalesce("text", F.lit("")).alias("text")).alias("t"))
+    role, text = (F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
+    head, body = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)), escape(F.col("text"))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = (rows.select("conv_id", "turn", role, text).withColumn("size", F.length(head) + F.length(body) + len(END))
+              .select("conv_id", "role", F.row_number().over(order).alias("place"), (so_far - len(END) - F.length(body)).cast("int").alias("start"),
+                      head.alias("head"), body.alias("body")))
+    reply = F.when(F.col("role") == "assistant", F.struct("start", F.col("body").alias("reply")))
+    turns = placed.select("conv_id", F.struct("place", F.concat("head", "body", F.lit(END)).alias("marked"), reply.alias("reply")).alias("t"))
     listed = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    pieces = F.transform("turns", lambda t: F.struct(
-        F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT)).alias("head"), escape(t["text"]).alias("body"),
-        (t["role"] == "assistant").alias("reply")))
-    laid = listed.select("conv_id", pieces.alias("pieces"))
-    step = lambda acc, p: F.struct(
-        (acc["at"] + F.length(p["head"]) + F.length(p["body"]) + len(END)).alias("at"),
-        F.when(p["reply"], F.concat(acc["examples"], F.array(F.struct(
-            (acc["at"] + F.length(p["head"])).alias("start"),
-            (acc["at"] + F.length(p["head"]) + F.length(p["body"])).alias("end"))))).otherwise(acc["examples"]).alias("examples"))
-    none = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("examples"))
-    return laid.select(
-        "conv_id",
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("pieces", none, step)["examples"].alias("examples"))
+    return listed.select("conv_id", F.array_join("turns.marked", "").alias("formatted"), F.array_compact("turns.reply").alias("examples"))
+
+
+def _expanded(conversations: DataFrame) -> DataFrame:
+    """One row per trainable reply with ``example``, ``context`` and ``reply``; these are null where a conversation has none."""
+    kept = [c for c in conversations.columns if c not in ("formatted", "examples")]
+    return (conversations.select(*kept, "formatted", F.posexplode_outer("examples").alias("example", "at"))
+            .select(*kept, "example", F.substring("formatted", F.lit(1), F.col("at.start")).alias("context"), F.col("at.reply").alias("reply")))
 
 
 def example_texts(conversations: DataFrame) -> DataFrame:
     """One row per trainable reply: ``conv_id``, ``example`` (from 0), ``context``, ``reply``, both as formatted."""
-    return (conversations.select("conv_id", "formatted", F.posexplode("examples").alias("example", "at"))
-            .select("conv_id", "example", F.substring("formatted", F.lit(1), F.col("at.start")).alias("context"),
-                    F.substring("formatted", F.col("at.start") + 1, F.col("at.end") - F.col("at.start")).alias("reply")))
+    return _expanded(conversations.select("conv_id", "formatted", "examples")).filter("example is not null")
 
 
-def read_back(conversations: DataFrame) -> DataFrame:
-    """Parse formatted conversations again: ``conv_id``, ``turns`` (role, text) and ``replies`` (the trainable texts)."""
-    parts = F.split("formatted", r"<\|turn\|>")
-    marked = F.slice(parts, F.lit(2), F.size(parts) - 1)
+def read_turns(formatted: Column) -> Column:
+    """Parse a formatted conversation again: its turns (``role``, ``text``)."""
+    parts = F.split(formatted, r"<\|turn\|>")
 
     def turn(part):
         halves = F.split(F.regexp_replace(part, r"<\|end\|>$", ""), r"<\|text\|>")
         return F.struct(unescape(halves[0]).alias("role"), unescape(halves[1]).alias("text"))
 
-    replies = F.transform("examples", lambda e: unescape(
-        F.substring(F.col("formatted"), e["start"] + 1, e["end"] - e["start"])))
-    return conversations.select("conv_id", "formatted", F.transform(marked, turn).alias("turns"), replies.alias("replies"))
+    return F.transform(F.slice(parts, F.lit(2), F.size(parts) - 1), turn)
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
-    """Format ``rows`` and describe what the output holds when it is read again.
+    """Format ``rows``, expand them into examples and describe what both hold when they are read again.
 
     Per conversation: ``n_turns``, ``turns_sha256`` (of role, line break, text,
-    line break per turn), ``loss_chars`` and ``loss_sha256`` (of the trainable
-    texts, one after the other) and ``formatted_chars``.
+    line break per turn), ``loss_chars`` and ``loss_sha256`` (of the examples'
+    replies, one after the other), ``formatted_chars``, ``n_examples`` and
+    ``context_bytes`` (of all examples' contexts).
     """
-    back = read_back(format_conversations(rows))
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    loss = F.array_join("replies", "")
-    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
-                       F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
-                       F.length("formatted").cast("long").alias("formatted_chars"))
+    told = (format_conversations(rows).withColumn("turns", read_turns(F.col("formatted")))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars"), "formatted", "examples"))
+    examples = _expanded(told).withColumn("context", F.octet_length("context")).withColumn("reply", unescape(F.col("reply")))
+    whole = examples.groupBy("conv_id", "n_turns", "turns_sha256", "formatted_chars").agg(
+        F.coalesce(F.sum(F.length("reply")), F.lit(0)).alias("loss_chars"),
+        F.sort_array(F.collect_list(F.struct("example", "reply"))).alias("replies"),
+        F.count("example").alias("n_examples"), F.coalesce(F.sum("context"), F.lit(0)).alias("context_bytes"))
+    return whole.select("conv_id", "n_turns", "turns_sha256", "loss_chars", F.sha2(F.array_join("replies.reply", ""), 256).alias("loss_sha256"),
+                        "formatted_chars", "n_examples", "context_bytes")
